@@ -1,0 +1,17 @@
+"""The points in time that the jobs assume unless they are given others.
+
+They are fixed, not taken from the clock, so that a job on the same snapshot gives the same result.
+"""
+
+from datetime import UTC, date, datetime
+
+# When the snapshot of the stored tables was taken, and when its two logs end.
+SNAPSHOT_TIME = datetime(2025, 3, 10, 12, 30, tzinfo=UTC)
+LOG_END = datetime(2025, 3, 11, 18, 30, tzinfo=UTC)
+
+# The last whole week before the snapshot.
+WEEK_START = date(2025, 3, 3)
+WEEK_END = date(2025, 3, 9)
+
+# A day before the snapshot's hour, so that forecasts can be compared with what happened.
+FORECAST_ORIGIN = datetime(2025, 3, 9, 12, tzinfo=UTC)
