@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dewline.operators.registry import device_pairs
 
-# The scan's sketches are merged in this many tasks before one task merges those.
+# The sketches of the scan's tasks are merged into this many, so that no one task reads them all.
 _MERGERS = 64
 
 
@@ -62,21 +62,17 @@ def approx_active_tags(measurements: DataFrame, devices: DataFrame) -> DataFrame
 def approx_flooding_topics(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """The topics that hold at least ``share`` of all messages, with estimated counts.
 
-    A frequent-items sketch overestimates by less than a tenth of ``share``, and never
-    underestimates. So no flooding topic is missed, and none far below the share is reported.
+    The frequent-items sketches are sized so that an estimate is off by less than a twentieth of
+    ``share``, and the bar is lowered by as much. So no flooding topic is missed, and none below
+    nine tenths of the share is reported.
     """
-    tracked = math.ceil(40 / share)
+    size, tracked = messages.count(), math.ceil(100 / share)
     return (
         messages.groupBy(F.spark_partition_id() % _MERGERS)
-        .agg(
-            F.expr("count(*) AS seen"),
-            F.expr(f"approx_top_k_accumulate(topic, {tracked}) AS sketch"),
-        )
-        .agg(
-            F.expr("sum(seen) AS log_messages"),
-            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
-        )
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "log_messages")
-        .where(f"count >= log_messages * {share!r}BD")
-        .selectExpr("item AS topic", "count AS messages", "log_messages")
+        .agg(F.expr(f"approx_top_k(topic, {tracked}, {tracked}) AS frequent"))
+        .selectExpr("inline_outer(frequent) AS (topic, estimate)")
+        .groupBy("topic")
+        .agg(F.expr("sum(estimate) AS messages"))
+        .where(F.col("messages") >= 0.95 * share * size)
+        .selectExpr("*", f"{size}L AS log_messages")
     )

@@ -64,6 +64,8 @@ def stream_excursion_alerts(
         WHEN bad = 0 AND streak >= {strikes} THEN 'cleared' END AS event"""
 
     def apply(rows: DataFrame, batch: Batch) -> None:
+        if streaks.has_applied(batch):
+            return
         timely = rows.where(clock_within(clock_tolerance))
         readings = monitored_temperatures(timely, devices, placements).selectExpr(
             "id",

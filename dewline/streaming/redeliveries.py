@@ -40,7 +40,7 @@ def stream_drop_redeliveries(
     def apply(rows: DataFrame, batch: Batch) -> None:
         rows = rows.selectExpr("*", "sha2(payload, 256) AS digest", "unix_micros(received_at) AS at")
         newest = rows.agg(F.max("at")).first()[0]
-        if newest is None:
+        if newest is None or recent.has_applied(batch):
             return
         parts = recent.parts()
         sightings = rows.unionByName(recent.read(parts), allowMissingColumns=True)

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from dewline.session import build_session
+from dewline.sources.table import Table
+from dewline.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -56,3 +58,24 @@ def set_conf(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def fail_once(monkeypatch):
+    """Makes a table's next commit fail, before or after it takes effect, as a crash would."""
+    commit, armed = Table.commit, {}
+
+    def flaky_commit(table, *arguments, **options):
+        takes_effect = armed.pop(table.folder.path.rpartition("/")[2], None)
+        if takes_effect is not False:
+            commit(table, *arguments, **options)
+        if takes_effect is not None:
+            raise OSError("simulated crash")
+
+    monkeypatch.setattr(Table, "commit", flaky_commit)
+    return lambda table_name, after=False: armed.update({table_name: after})

@@ -2,16 +2,40 @@
 
 import pytest
 
+from dewline.cli import jobs
 from dewline.operators.ordered import BLOCK_ROWS_SETTING
 from tests import stated_jobs
+from tests.awkward_data import write_awkward_dataset
+from tests.rows import write_dataset
+
+
+@pytest.fixture(scope="module")
+def awkward_data(spark, tmp_path_factory):
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module")
+def no_data(spark, tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.mark.parametrize("stated", stated_jobs.ALL, ids=str)
-def test_job_matches_its_statement(spark, medium_data, stated):
+def test_on_the_fleet(spark, medium_data, stated):
     stated.check(spark, medium_data)
 
 
+@pytest.mark.parametrize("stated", stated_jobs.ALL, ids=str)
+def test_on_ties_and_boundaries(spark, awkward_data, stated):
+    stated.check(spark, awkward_data)
+
+
 @pytest.mark.parametrize("stated", stated_jobs.SPLITTING, ids=str)
-def test_splitting_hot_groups_changes_no_result(spark, medium_data, set_conf, stated):
+def test_with_hot_groups_split(spark, awkward_data, set_conf, stated):
     set_conf(BLOCK_ROWS_SETTING, 5)
-    stated.check(spark, medium_data)
+    stated.check(spark, awkward_data)
+
+
+@pytest.mark.parametrize("name", jobs())
+def test_on_empty_tables(spark, no_data, name):
+    reports = {"ingest_counters": 1, "maintain_tables": 4, "publish_views": 6}
+    assert len(jobs()[name](spark, no_data).collect()) == reports.get(name, 0)
