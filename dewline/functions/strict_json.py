@@ -5,15 +5,20 @@ missing number. Variants keep each value's JSON type.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dewline.functions.sql_text import let
 
-# A string without escapes, a number without an exponent, or the empty array.
-_PLAIN_VALUE = r'"[^"\\\x00-\x1f]*+"|-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+|\[\]'
+# Patterns for the commonest spellings of JSON values: no escapes and no exponents.
+PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
+PLAIN_NUMBER = r"-?(?!0\d)\d+(?:\.\d+)?"
+
+# What ``member_texts`` puts first in its result, to say how it read the object.
+BY_PATTERN = "{"
+BY_PARSER = "parsed"
 
 
 def parse_strict(text: str) -> str:
@@ -46,27 +51,29 @@ def members(value: str) -> str:
     return f"try_cast({value} AS MAP<STRING, VARIANT>)"
 
 
-def member_texts(text: str, keys: Sequence[str]) -> Column:
-    """The JSON text of each key's value in the object ``text``, as an array.
+def member_texts(text: str, usual: Mapping[str, str]) -> Column:
+    """The JSON text of some keys' values in the object ``text``, as an array.
 
-    Element 0 is ``{`` and the keys follow from 1 on, with ``''`` for a missing one. The array is
-    empty for JSON that is no object, and null for text that is not JSON.
+    ``usual`` maps each key to a pattern for its usual value. A compact object with only such
+    members, in that order, is cut up by one regular expression at a third of the cost of a parse.
+    All other text takes the full parser.
 
-    Compact objects of plain values that list the keys in the given order are cut up by one
-    pattern, at less than half the cost of a parse. All other text takes the full parser.
+    Element 0 is ``BY_PATTERN`` or ``BY_PARSER``, and the keys follow with ``''`` for a missing one.
+    The array is empty for JSON that is no object, and null for text that is not JSON.
     """
-    pairs = "".join(rf'(?:"{re.escape(key)}":({_PLAIN_VALUE})(?:,(?=")|(?=\}})))?+' for key in keys)
+    pairs = "".join(
+        rf'(?:"{re.escape(key)}":({value})(?:,(?=")|(?=\}})))?+' for key, value in usual.items()
+    )
     pattern = rf"(?s)\A(?:(\{{){pairs}\}}\z|.*)"
-    groups = r"\t".join(f"${number}" for number in range(1, len(keys) + 2))
+    groups = r"\t".join(f"${number}" for number in range(1, len(usual) + 2))
     by_pattern = rf"split(regexp_replace(json, r'{pattern}', '{groups}'), '\t')"
 
     # to_json would put a number too large for a double in quotes, making it a string.
     value_text = """IF(schema_of_variant(member) = 'DOUBLE',
         replace(string(member), 'Infinity', '1e999'), coalesce(to_json(member), ''))"""
-    key_list = ", ".join(f"'{key}'" for key in keys)
-    texts = f"transform(array({key_list}), key -> {let('member', 'found[key]', value_text)})"
-    of_object = let(
-        "found", members("root"), f"IF(found IS NULL, array(), concat(array('{{'), {texts}))"
-    )
-    by_parser = let("root", parse_strict("json"), f"IF(root IS NULL, NULL, {of_object})")
-    return F.expr(let("json", text, let("cut", by_pattern, f"IF(cut[0] = '{{', cut, {by_parser})")))
+    keys = ", ".join(f"'{key}'" for key in usual)
+    texts = f"transform(array({keys}), key -> {let('member', 'found[key]', value_text)})"
+    marked = f"IF(found IS NULL, array(), concat(array('{BY_PARSER}'), {texts}))"
+    of_root = f"IF(root IS NULL, NULL, {let('found', members('root'), marked)})"
+    either = f"IF(cut[0] = '{BY_PATTERN}', cut, {let('root', parse_strict('json'), of_root)})"
+    return F.expr(let("json", text, let("cut", by_pattern, either)))

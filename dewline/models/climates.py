@@ -1,11 +1,14 @@
 """Typical climates among device-days, found without labels."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.models.features import plausible_temperatures
+from dewline.parallel import side_by_side
 from dewline.sources.scratch import materialize
 
 _FEATURES = {
@@ -47,9 +50,7 @@ def cluster_climates(
     if not scaled:
         return days.withColumn("cluster", F.lit(0))
     points = days.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = (
-        KMeans(k=climates, seed=seed, tol=0.01, predictionCol="cluster").fit(points)
-        for seed in range(starts)
-    )
+    trials = (KMeans(k=climates, seed=n, tol=0.01, predictionCol="cluster") for n in range(starts))
+    fits = side_by_side(days.sparkSession, *(partial(trial.fit, points) for trial in trials))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

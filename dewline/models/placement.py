@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.models.features import plausible_temperatures
+from dewline.operators.ordered import block_rows
 from dewline.operators.registry import device_pairs
 from dewline.sources.scratch import materialize
 
@@ -68,7 +69,6 @@ def classify_placement(
                 WHEN right(device_id, 1) IN ('0', '1', '2', '3') THEN 'test'
                 ELSE 'train' END AS split""",
         )
-        .sortWithinPartitions("device_id")
     ).withColumn("features", array_to_vector("climate"))
     scored = _predict(tags).select("device_id", "label", "split", "predicted")
     accuracy = scored.where("split = 'test'").selectExpr("avg(int(predicted = label))").first()[0]
@@ -78,7 +78,8 @@ def classify_placement(
 
 def _predict(tags: DataFrame) -> DataFrame:
     train = tags.where("split = 'train'")
-    classes = sorted(row.label for row in train.select("label").distinct().take(MAX_CLASSES + 1))
+    sizes = dict(train.groupBy("label").count().take(MAX_CLASSES + 1))
+    classes = sorted(sizes)
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"there are more than {MAX_CLASSES} kinds of placement")
     if len(classes) < 2:
@@ -88,5 +89,8 @@ def _predict(tags: DataFrame) -> DataFrame:
         "target", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
     )
     forest = RandomForestClassifier(labelCol="target", numTrees=30, maxDepth=5, seed=1)
-    model = forest.fit(train.select("features", target))
+    # The forest draws its samples by position, so that must depend on the train tags alone.
+    parts = 1 + sum(sizes.values()) // block_rows(tags.sparkSession)
+    ordered = train.repartition(parts, "device_id").sortWithinPartitions("device_id")
+    model = forest.fit(ordered.select("features", target))
     return model.transform(tags).withColumn("predicted", names[F.col("prediction").cast("int")])

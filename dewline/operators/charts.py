@@ -48,7 +48,8 @@ def resample_readings(
     grid = micros(step)
     # Each point answers for the grid times after the point before it, up to its own time.
     since = f"IF(at - previous.at <= {micros(max_gap)}, previous.at + 1, at)"
-    between = "previous.value + (value - previous.value) * (tick - previous.at) / (at - previous.at)"
+    progress = "(tick - previous.at) / (at - previous.at)"
+    between = f"previous.value + (value - previous.value) * {progress}"
     return (
         order.previous(points, "at", "value")
         .selectExpr("*", f"{since} AS since", f"since + pmod(-since, {grid}) AS first_tick")

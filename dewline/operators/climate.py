@@ -64,7 +64,11 @@ def indoor_outdoor_humidity(
         with_metrics(placed, "absolute_humidity")
         .where("absolute_humidity IS NOT NULL")
         .selectExpr(
-            "id", "gateway_id", "ts", "absolute_humidity AS water", "placement = 'outdoor' AS outside"
+            "id",
+            "gateway_id",
+            "ts",
+            "absolute_humidity AS water",
+            "placement = 'outdoor' AS outside",
         )
     )
     newest = highest("IF(outside, struct(ts, id, water), NULL)")

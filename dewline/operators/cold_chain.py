@@ -12,11 +12,13 @@ from dewline.operators.registry import placed_devices
 _HAS_LIMIT = "temperature_low IS NOT NULL OR temperature_high IS NOT NULL"
 
 
-def monitored_temperatures(
-    measurements: DataFrame, devices: DataFrame, placements: DataFrame
-) -> DataFrame:
-    """The temperatures of tags that have a limit, with the limits and the ``side`` they break."""
-    monitored = placed_devices(devices, placements.where(_HAS_LIMIT))
+def monitored_devices(devices: DataFrame, placements: DataFrame) -> DataFrame:
+    """The devices whose tag has a temperature limit, with its limits."""
+    return placed_devices(devices, placements.where(_HAS_LIMIT))
+
+
+def monitored_temperatures(measurements: DataFrame, monitored: DataFrame) -> DataFrame:
+    """The temperatures of monitored devices, with the limits and the ``side`` that they break."""
     return (
         measurements.where("temperature IS NOT NULL")
         .join(monitored, "device_fk")
@@ -41,9 +43,9 @@ def cold_chain_daily_report(
     """
     if last_day < first_day:
         raise ValueError("the report ends before it starts")
-    period = in_period(datetime.combine(first_day, time()), datetime.combine(last_day + DAY, time()))
+    period = in_period(*(datetime.combine(day, time()) for day in (first_day, last_day + DAY)))
     figures = (
-        monitored_temperatures(measurements.where(period), devices, placements)
+        monitored_temperatures(measurements.where(period), monitored_devices(devices, placements))
         .selectExpr(
             "device_id",
             "ts",
@@ -80,7 +82,7 @@ def temperature_excursions(
     measurements: DataFrame, devices: DataFrame, placements: DataFrame, max_gap: timedelta = HOUR
 ) -> DataFrame:
     """Each unbroken episode on one side of a device's limits. A longer gap ends an episode."""
-    rows = monitored_temperatures(measurements, devices, placements)
+    rows = monitored_temperatures(measurements, monitored_devices(devices, placements))
     order = Ordering.fit(measurements)
     continues = (
         f"side = previous.side AND unix_micros(ts) - unix_micros(previous.ts) <= {micros(max_gap)}"

@@ -11,6 +11,7 @@ from dewline.operators.configs import FALLBACK_NAME, check_documents, valid_docu
 from dewline.operators.names import normalize_macs
 from dewline.operators.ordered import Frame, Ordering, total
 from dewline.operators.relational import lookup
+from dewline.sources.scratch import materialize
 
 DEFAULT_REFRESH_MINUTES = 60
 
@@ -46,7 +47,7 @@ def classify_config_requests(requests: DataFrame) -> DataFrame:
 def assign_gateway_configs(
     asking: DataFrame, gateway_names: DataFrame, configs: DataFrame
 ) -> DataFrame:
-    """Add ``config_name`` and ``resolved_by`` to classified requests, or to any rows with a ``mac``.
+    """Add ``config_name`` and ``resolved_by`` to classified requests, or other rows with a ``mac``.
 
     A gateway gets the document named after its label, else after its MAC; a request without a MAC
     gets the one that its path names; and failing that, both get the fallback. Only existence
@@ -117,7 +118,7 @@ def scan_filter_violations(
     )
     text = F.expr("IF(schema_of_variant(element) = 'STRING', string(element), NULL)")
     tag = F.coalesce(normalized_mac("text"), F.lit(""))
-    entries = (
+    entries = materialize(
         lists.withColumn("text", text)
         .select("config_name", "allowing", F.when(F.isnotnull("text"), tag).alias("tag"))
         .distinct()

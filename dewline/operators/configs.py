@@ -20,6 +20,25 @@ _RULE_TYPE = (
     "default_text:string,allowed:array<string>>"
 )
 
+# A root value with nothing in it counts as a broken file.
+_IS_EMPTY = """root_type IN ('unparsable', 'null')
+    OR to_json(root) IN ('false', '""', '0', '0.0', '-0.0')"""
+
+_MISMATCH = """CASE
+    WHEN actual = 'number' AND rule.json_type = 'integer' THEN IF(double(own) % 1 = 0, NULL, 'type')
+    WHEN actual != rule.json_type THEN 'type'
+    WHEN actual = 'string' AND NOT exists(rule.allowed, word -> word <=> string(own)) THEN 'enum'
+    END"""
+_ERROR = f"""CASE WHEN own IS NOT NULL THEN {let("actual", json_type("own"), _MISMATCH)}
+    WHEN rule.required AND scope IS NOT NULL THEN 'required' END"""
+
+
+def _for_each_rule(schema: str, body: str) -> str:
+    """An array of ``body``, which sees each ``rule``, its ``scope`` and the ``own`` value."""
+    scope = f"IF(rule.parent IS NULL, document, {members('document[rule.parent]')})"
+    entry = let("scope", scope, let("own", "scope[rule.key]", body))
+    return f"transform({schema}, rule -> {entry})"
+
 
 def _as_text(value: str, kind: str) -> str:
     """SQL for a variant of the given rule type as a setting's text."""
@@ -61,38 +80,21 @@ def check_documents(configs: DataFrame, rules: DataFrame) -> DataFrame:
     or ``ok``. For a valid document, ``settings`` has one ``(path, value, is_default)`` per rule.
     Unknown keys always pass.
     """
-    scope = f"IF(rule.parent IS NULL, document, {members('document[rule.parent]')})"
-    entry = let("scope", scope, "(rule AS rule, scope IS NOT NULL AS applies, scope[rule.key] AS value)")
-    found = with_computed_once(
-        parse_documents(configs), "found", F.expr(f"transform({_rule_list(rules)}, rule -> {entry})")
-    )
-
-    error = let(
-        "actual",
-        json_type("f.value"),
-        """CASE WHEN actual IS NULL THEN IF(f.applies AND f.rule.required, 'required', NULL)
-            WHEN actual = 'number' AND f.rule.json_type = 'integer'
-                THEN IF(double(f.value) % 1 = 0, NULL, 'type')
-            WHEN actual != f.rule.json_type THEN 'type'
-            WHEN actual = 'string' AND NOT exists(f.rule.allowed, a -> a <=> string(f.value))
-                THEN 'enum' END""",
-    )
-    # Gateways cannot tell an empty root value from a broken file, so it counts as one.
-    is_empty = """root_type IN ('unparsable', 'null')
-        OR to_json(root) IN ('false', '""', '0', '0.0', '-0.0')"""
+    schema = _rule_list(rules)
     errors = f"""IF(document IS NULL,
-        array(('$' AS path, IF({is_empty}, 'invalid_json', 'type') AS error)),
-        filter(transform(found, f -> (f.rule.path AS path, {error} AS error)),
-            e -> e.error IS NOT NULL))"""
-    value = f"""IF(f.applies AND f.value IS NULL,
-        f.rule.default_text, {_as_text("f.value", "f.rule.json_type")})"""
-    return with_computed_once(found, "errors", F.expr(errors)).selectExpr(
-        "* EXCEPT (found)",
+        array(('$' AS path, IF({_IS_EMPTY}, 'invalid_json', 'type') AS error)),
+        filter({_for_each_rule(schema, f"(rule.path AS path, {_ERROR} AS error)")},
+            entry -> entry.error IS NOT NULL))"""
+    setting = f"""(rule.path AS path,
+        CASE WHEN own IS NOT NULL THEN {_as_text("own", "rule.json_type")}
+            WHEN scope IS NOT NULL THEN rule.default_text END AS value,
+        own IS NULL AS is_default)"""
+    return with_computed_once(parse_documents(configs), "errors", F.expr(errors)).selectExpr(
+        "*",
         """CASE WHEN size(errors) = 0 THEN 'ok'
             WHEN errors[0].error = 'invalid_json' THEN 'invalid_json'
             ELSE 'invalid_schema' END AS status""",
-        f"""transform(found, f -> (f.rule.path AS path, {value} AS value,
-            f.value IS NULL AS is_default)) AS settings""",
+        f"{_for_each_rule(schema, setting)} AS settings",
     )
 
 

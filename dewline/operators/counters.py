@@ -16,10 +16,13 @@ def _counters() -> list[Column]:
     ]
 
 
-def ingest_counters(classified: DataFrame) -> DataFrame:
-    """One row with the ``processed``, ``invalid``, ``uncounted`` and total ``messages``."""
-    return classified.agg(*_counters(), F.expr("count(*) AS messages")).selectExpr(
-        "processed", "invalid", "messages - processed - invalid AS uncounted", "messages"
+def ingest_counters(classified: DataFrame, *further: Column) -> DataFrame:
+    """One row: ``processed``, ``invalid``, ``uncounted``, ``messages`` and further aggregates."""
+    return classified.agg(
+        *_counters(),
+        F.expr("count_if(outcome NOT IN ('accepted', 'schema_invalid')) AS uncounted"),
+        F.expr("count(*) AS messages"),
+        *further,
     )
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.functions.strict_json import member_texts
+from dewline.functions.strict_json import PLAIN_STRING, member_texts
 from dewline.functions.times import HOUR, micros, ts_hour
 from dewline.functions.topics import STATUS_SUFFIX, topic_id
 from dewline.operators.ordered import Frame, Ordering, total
@@ -85,13 +85,11 @@ def gateway_clock_offsets(
         F.expr("min(IF(up_to >= coalesce(above, 0), lag_ms, NULL)) AS median_lag_ms"),
         F.expr("min(IF(up_to >= 99 * coalesce(above, 0), lag_ms, NULL)) AS p99_lag_ms"),
     )
+    is_late = f"lag_ms - median_lag_ms > {micros(lateness) // 1000}"
     return (
         lookup(histogram, percentiles, "gateway_id", "inner")
         .groupBy("gateway_id", "median_lag_ms", "p99_lag_ms")
-        .agg(
-            F.expr("sum(count) AS readings"),
-            F.expr(f"sum(IF(lag_ms - median_lag_ms > {micros(lateness) // 1000}, count, 0)) AS late"),
-        )
+        .agg(F.expr("sum(count) AS readings"), F.expr(f"sum(IF({is_late}, count, 0)) AS late"))
         .selectExpr(
             "gateway_id",
             "readings",
@@ -109,8 +107,9 @@ def gateway_outages(messages: DataFrame, settings: IngestSettings = IngestSettin
     reports = messages.where(F.col("topic").rlike(pattern)).withColumn(
         "gateway_id", F.upper(topic_id(1))
     )
+    state = F.get(member_texts(PAYLOAD_TEXT, {"state": PLAIN_STRING}), 1)
     states = (
-        with_computed_once(reports, "state", F.get(member_texts(PAYLOAD_TEXT, ["state"]), 1))
+        with_computed_once(reports, "state", state)
         .where("""state IN ('"online"', '"offline"')""")
         .selectExpr("message_id", "gateway_id", "received_at", """state = '"offline"' AS down""")
     )

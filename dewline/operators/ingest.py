@@ -4,10 +4,12 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dewline.operators.counters import ingest_counters
 from dewline.operators.readings import ingest_messages
 from dewline.operators.registry import resolve_device_keys, upsert_devices
+from dewline.parallel import side_by_side, spread
 from dewline.settings import IngestSettings
 from dewline.sources.names import NameMaps
 from dewline.sources.scratch import cached
@@ -38,14 +40,21 @@ def ingest_batch(
     Devices are registered before their measurements appear. Each table remembers the batch, so
     calling again after a failure at any point completes the rest and repeats nothing.
     """
-    with cached(ingest_messages(messages, names, settings)) as judged:
-        counters = Counters(*ingest_counters(judged).first())
-        if counters.processed:
-            storable = judged.where("reason IS NULL")
-            upsert_devices(warehouse.devices, storable, batch)
-            keyed = resolve_device_keys(storable, warehouse.devices.read())
-            warehouse.measurements.append(keyed.withColumnRenamed("message_id", "id"), batch)
-        if counters.messages:
-            warehouse.quarantine.append(judged.where("reason IS NOT NULL"), batch)
+    with cached(ingest_messages(spread(messages, "message_id"), names, settings)) as judged:
+        *counts, rejected = ingest_counters(judged, F.expr("count(reason) AS rejected")).first()
+        counters = Counters(*counts)
+
+        def store() -> None:
+            if rejected < counters.messages:
+                storable = judged.where("reason IS NULL")
+                upsert_devices(warehouse.devices, storable, batch)
+                keyed = resolve_device_keys(storable, warehouse.devices.read())
+                warehouse.measurements.append(keyed.withColumnRenamed("message_id", "id"), batch)
+
+        def quarantine() -> None:
+            if rejected:
+                warehouse.quarantine.append(judged.where("reason IS NOT NULL"), batch)
+
+        side_by_side(warehouse.spark, store, quarantine)
     log.info("ingested %s: %s", batch, counters)
     return counters

@@ -55,7 +55,7 @@ def upsert_rows(table: Table, rows: DataFrame, key: list[str]) -> int:
     A row must not move to another day, and should be cheap to read more than once.
     """
     days = rows_per_day(rows, table.dated_by)
-    parts = table.parts(days.__contains__)
+    parts = table.parts(lambda day: day in days)
     if days:
         kept = table.read(parts).join(rows, key, "left_anti").select(*table.schema)
         table.replace(parts, kept.union(rows.select(*table.schema)))
@@ -74,9 +74,8 @@ def roll_up_new_days(warehouse: Warehouse, as_of: datetime) -> int:
     """``append_closed_hours`` on just the days that got rows or were open since the last time."""
     raw, marks = warehouse.measurements, warehouse.hourly.version().marks
     current = raw.version()
-    seen = raw.version(marks.get(_RAW_VERSION, 0)).parts
-    open_day = date.fromordinal(marks.get(_OPEN_DAY, 1))
-    days = {part.day for part in current.parts if part not in seen or part.day >= open_day}
+    seen, open_day = marks.get(_RAW_VERSION, 0), date.fromordinal(marks.get(_OPEN_DAY, 1))
+    days = {day for (_, day), added in current.parts.items() if added > seen or day >= open_day}
     return _append_hours(
         raw.read([part for part in current.parts if part.day in days]),
         warehouse.hourly,
@@ -159,24 +158,30 @@ def _expire(table: Table, cutoff: datetime, tiebreak: str, limit: int | None) ->
     parts = table.parts(lambda day: day <= cutoff.date())
     doomed = F.col(table.dated_by) < cutoff
     expired = table.read(parts).where(doomed)
-    found, last_day = expired.selectExpr("count(*)", "max(day)").first()
+    sizes = rows_per_day(expired, table.dated_by)
+    found = sum(sizes.values())
     deleted = found if limit is None else min(found, limit)
     if not deleted:
         return Expiry(table.read([]), 0, found)
-    if deleted < found:
-        doomed, last_day = _oldest(expired, table.dated_by, tiebreak, deleted)
+    quota = deleted
+    for last_day in sorted(sizes):
+        if sizes[last_day] >= quota:
+            break
+        quota -= sizes[last_day]
     boundary = table.read([part for part in parts if part.day == last_day])
+    if deleted < found:
+        doomed = _up_to_row(boundary, table.dated_by, tiebreak, quota)
     table.replace([part for part in parts if part.day <= last_day], boundary.where(~doomed))
     log.info("expired %d rows of %s; %d wait", deleted, table.folder.path, found - deleted)
     return Expiry(expired.where(doomed), deleted, found - deleted)
 
 
-def _oldest(rows: DataFrame, time: str, tiebreak: str, count: int) -> tuple[Column, date]:
-    """A condition that holds for just the ``count`` oldest rows, and the day of the last one."""
-    last = F.expr(f"max(struct(unix_micros({time}), {tiebreak}, day))")
-    at, tie, day = rows.orderBy(time, tiebreak).limit(count).agg(last).first()[0]
+def _up_to_row(rows: DataFrame, time: str, tiebreak: str, rank: int) -> Column:
+    """A condition that holds for the row of that rank in time, and for all older ones."""
+    last = F.expr(f"max(struct(unix_micros({time}), {tiebreak}))")
+    at, tie = rows.orderBy(time, tiebreak).limit(rank).agg(last).first()[0]
     moment = f"timestamp_micros({at})"
-    return F.expr(f"{time} < {moment} OR ({time} = {moment} AND {tiebreak} <= {tie})"), day
+    return F.expr(f"{time} < {moment} OR ({time} = {moment} AND {tiebreak} <= {tie})")
 
 
 def merge_small_parts(table: Table, max_parts_per_day: int = 8) -> int:
@@ -193,18 +198,23 @@ def maintain_tables(warehouse: Warehouse, policy: LifecyclePolicy, as_of: dateti
 
     New hours are committed before any raw row goes, and a step that fails ends the pass.
     """
-    raw, hourly, steps = warehouse.measurements, warehouse.hourly, []
+    raw, hourly = warehouse.measurements, warehouse.hourly
+    steps, sizes = [], {}
+
+    def report(number: int, name: str, table: Table, change: int) -> None:
+        sizes[table] = sizes[table] + change if table in sizes else table.read().count()
+        steps.append(Step(number, name, abs(change), sizes[table]))
+
     if policy.downsample:
-        added = roll_up_new_days(warehouse, as_of)
-        steps.append(Step(1, "append_closed_hours", added, hourly.read().count()))
+        report(1, "append_closed_hours", hourly, roll_up_new_days(warehouse, as_of))
     if policy.downsample and policy.delete_raw:
         raw_days = {part.day for part in raw.parts()}
-        deleted = compact_raw(raw, hourly.read(hourly.parts(raw_days.__contains__)), as_of)
-        steps.append(Step(2, "compact_raw", deleted, raw.read().count()))
+        stored = hourly.read(hourly.parts(lambda day: day in raw_days))
+        report(2, "compact_raw", raw, -compact_raw(raw, stored, as_of))
     if policy.retention:
         expiry = expire_raw(raw, as_of, policy.raw_days, policy.max_expired)
-        steps.append(Step(3, "expire_raw", expiry.deleted, raw.read().count()))
+        report(3, "expire_raw", raw, -expiry.deleted)
     if policy.retention and policy.downsample:
         expiry = expire_hourly(hourly, as_of, policy.hourly_days, policy.max_expired)
-        steps.append(Step(4, "expire_hourly", expiry.deleted, hourly.read().count()))
+        report(4, "expire_hourly", hourly, -expiry.deleted)
     return steps

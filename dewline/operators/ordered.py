@@ -10,7 +10,7 @@ With no hot key, each operation is one ordinary window.
 """
 
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from enum import Enum, auto
 from typing import NamedTuple
 
@@ -78,25 +78,19 @@ class Ordering:
     Its methods leave helper columns behind, so that consecutive calls share one shuffle and sort.
     """
 
-    def __init__(
-        self,
-        key: Sequence[str],
-        subkey: Sequence[str],
-        position: str,
-        tiebreak: str,
-        cuts: _Cuts | None,
-    ):
+    def __init__(self, group: Sequence[str], position: str, tiebreak: str, cuts: _Cuts | None):
         serial = next(_serials)
-        self._group = [*key, *subkey]
+        self._group = list(group)
         self._order = [f"_position{serial}", f"_tiebreak{serial}"]
         self._block = [f"_slot{serial}", f"_shard{serial}"] if cuts else []
         self._helpers = [f"{position} AS {self._order[0]}", f"{tiebreak} AS {self._order[1]}"]
         if cuts:
             slot, shard = self._block
-            is_hot = f"{_key_hash(key)} IN ({', '.join(f'{h}L' for h in cuts.key_hashes)})"
+            at, tie = self._order
+            self._is_hot = _is_among(group, cuts.key_hashes)
             self._helpers += [
-                f"IF({is_hot}, {_slot_among(cuts.positions, self._order[0])}, -1) AS {slot}",
-                f"IF({slot} % 2 = 1, {_slot_among(cuts.tiebreaks, self._order[1])}, 0) AS {shard}",
+                f"IF({self._is_hot}, {_slot_among(cuts.positions, at)}, 0) AS {slot}",
+                f"IF({slot} % 2 = 1, {_slot_among(cuts.tiebreaks, tie)}, 0) AS {shard}",
             ]
 
     @classmethod
@@ -115,9 +109,15 @@ class Ordering:
             key: Columns, never null, within which rows are ordered.
             position: SQL for the whole number by which rows are ordered.
             tiebreak: SQL for a whole number that orders rows of equal position.
-            subkey: Further columns that divide a key, but are too fine to be worth counting.
+            subkey: Further key columns, so fine that they are counted only within hot keys.
         """
-        return cls(key, subkey, position, tiebreak, _find_cuts(rows, key, position, tiebreak))
+        group, hot = [*key, *subkey], _hot_keys(rows, key)
+        if hot and subkey:
+            hot = _hot_keys(rows.where(_is_among(key, hot)), group)
+        if not hot:
+            return cls(group, position, tiebreak, None)
+        cuts = _find_cuts(rows.where(_is_among(group, hot)), hot, position, tiebreak)
+        return cls(group, position, tiebreak, cuts)
 
     def previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, a struct of the preceding row's columns; null on a key's first row."""
@@ -135,9 +135,8 @@ class Ordering:
         self, rows: DataFrame, frame: Frame = Frame.THROUGH_ROW, **folds: Fold
     ) -> DataFrame:
         """Add one column per fold, aggregated over the frame; null where that has no value."""
-        rows = self._with_helpers(rows)
         window = _framed(Window.partitionBy(*self._group, *self._block), self._order, frame)
-        local = rows.withColumns(
+        local = self._spread(rows).withColumns(
             {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
         )
         if not self._block:
@@ -164,10 +163,9 @@ class Ordering:
     def _neighbour(
         self, rows: DataFrame, name: str, columns: Sequence[str], shift: Callable, edge: Callable
     ) -> DataFrame:
-        rows = self._with_helpers(rows)
         values = F.struct(*columns)
         window = Window.partitionBy(*self._group, *self._block).orderBy(*self._order)
-        local = rows.withColumn(name, shift(values).over(window))
+        local = self._spread(rows).withColumn(name, shift(values).over(window))
         if not self._block:
             return local
         edges = self._summarize(rows, edge(values, F.struct(*self._order)).alias("_edge"))
@@ -179,10 +177,19 @@ class Ordering:
         )
 
     def _with_helpers(self, rows: DataFrame) -> DataFrame:
-        return rows if self._order[0] in rows.columns else rows.selectExpr("*", *self._helpers)
+        if self._order[0] in rows.columns:
+            return rows
+        return rows.selectExpr("*", *self._helpers)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Rows with helpers, shuffled by block: a window would settle for a shuffle by key."""
+        placed = self._with_helpers(rows)
+        if placed is rows or not self._block:
+            return placed
+        return placed.repartition(*self._group, *self._block)
 
     def _summarize(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        hot = rows.where(f"{self._block[0]} >= 0")
+        hot = self._with_helpers(rows).where(self._is_hot)
         return hot.groupBy(*self._group, *self._block).agg(*aggregates)
 
     def _carry(self, local: DataFrame, summary: DataFrame, value: Column) -> DataFrame:
@@ -202,32 +209,28 @@ def _framed(window: WindowSpec, order: Sequence[str], frame: Frame) -> WindowSpe
             return window.orderBy(F.desc(order[0])).rangeBetween(_START, -1)
 
 
-def _key_hash(key: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(key)})"
+def _is_among(key: Sequence[str], hashes: Iterable[int]) -> str:
+    return f"xxhash64({', '.join(key)}) IN ({', '.join(f'{value}L' for value in hashes)})"
 
 
-def _find_cuts(rows: DataFrame, key: Sequence[str], position: str, tiebreak: str) -> _Cuts | None:
-    """Quantiles of the hot keys' positions and tiebreaks; None if no key is hot."""
-    size = block_rows(rows.sparkSession)
-    narrow = rows.selectExpr(
-        f"{_key_hash(key)} AS key", f"bigint({position}) AS position", f"bigint({tiebreak}) AS tie"
-    )
-    sizes = narrow.groupBy("key").count().where(f"count > {size}")
-    hot = dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
-    if not hot:
-        return None
-    hot_rows = sum(hot.values())
-    blocks = min(hot_rows // size + 1, _MAX_BLOCKS)
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The row counts of the keys that outgrow a block, by hash."""
+    sizes = rows.groupBy(F.xxhash64(*key)).count().where(f"count > {block_rows(rows.sparkSession)}")
+    return dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+
+
+def _find_cuts(hot_rows: DataFrame, sizes: dict[int, int], position: str, tiebreak: str) -> _Cuts:
+    """Estimated quantiles of the positions and of the tiebreaks, one block apart."""
+    count = sum(sizes.values())
+    blocks = min(count // block_rows(hot_rows.sparkSession) + 1, _MAX_BLOCKS)
     shares = constant([n / blocks for n in range(1, blocks)], "array<double>")
-    positions, tiebreaks = (
-        narrow.where(f"key IN ({', '.join(f'{h}L' for h in hot)})")
-        .sample(min(1.0, blocks * _PROBES_PER_BLOCK / hot_rows), seed=0)
-        .selectExpr(
-            *(f"percentile_approx({c}, {shares}, {10 * blocks})" for c in ("position", "tie"))
-        )
-        .first()
+    quantiles = (
+        f"percentile_approx(bigint({number}), {shares}, {10 * blocks})"
+        for number in (position, tiebreak)
     )
-    return _Cuts(sorted(hot), sorted(set(positions)), sorted(set(tiebreaks)))
+    probes = hot_rows.sample(min(1.0, blocks * _PROBES_PER_BLOCK / count), seed=0)
+    positions, tiebreaks = probes.selectExpr(*quantiles).first()
+    return _Cuts(sorted(sizes), sorted(set(positions)), sorted(set(tiebreaks)))
 
 
 def _slot_among(cuts: Sequence[int], column: str) -> str:

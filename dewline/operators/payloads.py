@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.strict_json import member_texts
+from dewline.functions.sql_text import let
+from dewline.functions.strict_json import BY_PATTERN, PLAIN_NUMBER, PLAIN_STRING, member_texts
 from dewline.functions.topics import STATUS_SUFFIX
 from dewline.operators.relational import with_computed_once
 from dewline.settings import IngestSettings
@@ -33,11 +34,20 @@ FIELDS = {
 
 PAYLOAD_TEXT = "make_valid_utf8(string(payload))"
 
-_MAC = r"\A[0-9A-Fa-f]{2}(?:[:-][0-9A-Fa-f]{2}){5}\z"
+_MAC = r"\p{XDigit}{2}(?:[:-]\p{XDigit}{2}){5}"
 _SPACE = r"[\p{IsWhite_Space}\x{FEFF}]"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _TIME_STRING = rf"\A{_SPACE}*+(?:{_DECIMAL})?{_SPACE}*+\z"
 
+# How gateways spell each kind. All of these are valid, so a payload made of them needs no checks.
+_USUAL = {
+    "number": PLAIN_NUMBER,
+    "string": PLAIN_STRING,
+    "mac": f'"{_MAC}"',
+    "time": rf'{PLAIN_NUMBER}|"\d+"',
+    "array": r"\[\]",
+}
+
 
 def _is_number(text: str) -> str:
     return f"ascii({text}) BETWEEN ascii('-') AND ascii('9')"
@@ -74,8 +84,8 @@ def _error(text: str, kind: str) -> str:
             THEN IF({_unquoted(text)} RLIKE r'{_TIME_STRING}', NULL, 'time')
             WHEN startswith({text}, '[') OR startswith({text}, '{{') THEN 'time' END"""
     if kind == "mac":
-        return f"""CASE WHEN {_is_string(text)}
-            THEN IF({_unquoted(text)} RLIKE r'{_MAC}', NULL, 'pattern')
+        return rf"""CASE WHEN {_is_string(text)}
+            THEN IF({_unquoted(text)} RLIKE r'\A{_MAC}\z', NULL, 'pattern')
             WHEN {text} != '' THEN 'type' END"""
     well_typed = {
         "number": _is_number(text),
@@ -85,6 +95,18 @@ def _error(text: str, kind: str) -> str:
     return f"IF({well_typed[kind]} OR {text} = '', NULL, 'type')"
 
 
+def _violations(texts: str) -> str:
+    errors = ", ".join(
+        f"'{key}:' || {_error(f'members[{position}]', kind)}"
+        for position, (key, (_, kind)) in enumerate(FIELDS.items(), start=1)
+    )
+    # A projection that uses let is compiled apart from its stage, into small methods. As part of
+    # the stage's code, nineteen fields make a method too large for the JVM to optimise.
+    return f"""CASE WHEN get({texts}, 0) = '{BY_PATTERN}' THEN ''
+        WHEN array_size({texts}) = 0 THEN '$:type'
+        WHEN {texts} IS NOT NULL THEN {let("members", texts, f"concat_ws(',', {errors})")} END"""
+
+
 def _gate_outcome(settings: IngestSettings) -> Column:
     topic = F.col("topic")
     return (
@@ -109,24 +131,22 @@ def classify_messages(
     payload's columns mean something only for the last two. ``violations`` lists the broken keys
     as ``key:error`` with commas in between, and is null where no JSON was read.
     """
-    gated = messages.withColumn("_gate", _gate_outcome(settings))
-    parsed = with_computed_once(
-        gated, "_texts", member_texts(f"IF(_gate IS NULL, {PAYLOAD_TEXT}, NULL)", list(FIELDS))
-    )
-    values, errors = [], []
-    for position, (key, (column, kind)) in enumerate(FIELDS.items(), start=1):
-        text = f"get(_texts, {position})"
-        values.append(f"{_value(text, kind)} AS {column}")
-        errors.append(f"'{key}:' || {_error(text, kind)}")
-    violations = f"""CASE WHEN array_size(_texts) > 0 THEN concat_ws(',', {", ".join(errors)})
-        WHEN array_size(_texts) = 0 THEN '$:type' END AS violations"""
+    usual = {key: _USUAL[kind] for key, (_, kind) in FIELDS.items()}
+    texts = member_texts(f"IF(_gate IS NULL, {PAYLOAD_TEXT}, NULL)", usual)
     outcome = """CASE WHEN _gate IS NOT NULL THEN _gate
         WHEN violations IS NULL THEN 'malformed_json'
         WHEN violations != '' THEN 'schema_invalid'
         WHEN substring_index(topic, '/', 2) = topic THEN 'short_topic'
         ELSE 'accepted' END"""
-    judged = with_computed_once(parsed.selectExpr("*", violations), "outcome", F.expr(outcome))
-    return judged.selectExpr("* EXCEPT (_gate, _texts)", *values)
+    values = (
+        f"{_value(f'get(_texts, {position})', kind)} AS {column}"
+        for position, (column, kind) in enumerate(FIELDS.values(), start=1)
+    )
+    gated = messages.withColumn("_gate", _gate_outcome(settings))
+    parsed = with_computed_once(gated, "_texts", texts).selectExpr(
+        "*", *values, f"{_violations('_texts')} AS violations"
+    )
+    return with_computed_once(parsed, "outcome", F.expr(outcome)).drop("_gate", "_texts")
 
 
 def parse_payloads(messages: DataFrame, settings: IngestSettings = IngestSettings()) -> DataFrame:

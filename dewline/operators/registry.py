@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.sources.scratch import materialize
 from dewline.sources.table import Batch, Table
 
 _PAIR = ["_tag", "_gateway"]
@@ -73,5 +74,9 @@ def device_pairs(devices: DataFrame) -> DataFrame:
 
 
 def placed_devices(devices: DataFrame, placements: DataFrame) -> DataFrame:
-    """``device_pairs`` of the listed tags, with their placement and temperature limits."""
-    return device_pairs(devices).join(placements, "device_id")
+    """``device_pairs`` of the listed tags, with their placement and temperature limits.
+
+    The result is computed at once. The optimizer would take a join to be huge, and shuffle all the
+    measurements to meet it.
+    """
+    return materialize(device_pairs(devices).join(placements, "device_id"))

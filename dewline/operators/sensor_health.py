@@ -66,10 +66,11 @@ def temperature_outliers(
         "to_date(ts) AS day",
         "int(rint(double(temperature) * 10000)) AS units",
     )
+    middle = F.expr("percentile(units, 0.5, count)").over(Window.partitionBy(*day))
     usual = (
         rows.groupBy(*day, "units")
         .count()
-        .withColumn("middle", F.expr("percentile(units, 0.5, count)").over(Window.partitionBy(*day)))
+        .withColumn("middle", middle)
         .groupBy(*day, "middle")
         .agg(
             F.expr("percentile(abs(units - middle), 0.5, count) AS spread"),

@@ -18,16 +18,16 @@ def approx_metric_quantiles(
 
     Each is a value that occurs, and its rank is off by at most ``1 / accuracy`` of the samples.
     """
-    values = ", ".join(f"'{m}', double({m})" for m in ("temperature", "humidity", "rssi"))
+    metrics = ("temperature", "humidity", "rssi")
+    figures = ", ".join(
+        f"'{m}', count({m}), percentile_approx(double({m}), array(0.05, 0.5, 0.95), {accuracy})"
+        for m in metrics
+    )
     return (
         measurements.join(device_pairs(devices), "device_fk")
-        .selectExpr("gateway_id", f"stack(3, {values}) AS (metric, value)")
-        .where("value IS NOT NULL")
-        .groupBy("gateway_id", "metric")
-        .agg(
-            F.expr("count(*) AS samples"),
-            F.expr(f"percentile_approx(value, array(0.05, 0.5, 0.95), {accuracy}) AS p"),
-        )
+        .groupBy("gateway_id")
+        .agg(F.expr(f"stack({len(metrics)}, {figures}) AS (metric, samples, p)"))
+        .where("samples > 0")
         .selectExpr("* EXCEPT (p)", "p[0] AS p05", "p[1] AS p50", "p[2] AS p95")
     )
 

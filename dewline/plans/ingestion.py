@@ -48,7 +48,7 @@ def ingest_to_warehouse(spark: SparkSession, data_dir: str, output: str | None =
     """Ingest the log into registry, measurements and quarantine."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, output).import_tables(devices=data.devices)
-    ingest_batch(data.messages, _WHOLE_LOG, data.names, warehouse)
+    ingest_batch(data.log, _WHOLE_LOG, data.names, warehouse)
     return stored_measurements(warehouse)
 
 

@@ -1,6 +1,7 @@
 WITH stems AS (
     SELECT DISTINCT *,
-        if(ends_with(url_segment, '.json'), regexp_replace(url_segment, '\.json', ''), NULL) AS stem,
+        if(ends_with(url_segment, '.json'), regexp_replace(url_segment, '\.json', ''), NULL)
+            AS stem,
         regexp_replace(upper(stem), '[^0-9A-F]', '', 'g') AS digits
     FROM config_requests
 )

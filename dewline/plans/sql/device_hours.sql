@@ -9,7 +9,8 @@ WITH figures AS (
             * 100000)::HUGEINT
             // count(COLUMNS('^(rssi|temperature|humidity|pressure|acceleration_.|battery_.*)$'))
             )::BIGINT * 0.00001 AS "\1",
-        avg(COLUMNS('^(acceleration_total|absolute_humidity|.*_point|.*_deficit)$'))::VARCHAR AS "\1",
+        avg(COLUMNS('^(acceleration_total|absolute_humidity|.*_point|.*_deficit)$'))
+            ::VARCHAR AS "\1",
         min(COLUMNS('^(rssi|temperature|.*humidity|pressure|acceleration_.*|.*_point|.*_deficit)$'))
             ::VARCHAR AS "\1_min",
         max(COLUMNS('^(rssi|temperature|.*humidity|pressure|acceleration_.*|.*_point|.*_deficit)$'))

@@ -9,7 +9,8 @@ WITH points AS (
     SELECT *, (floor(ms / 900000)::BIGINT + unnest(range(5))) * 900000 AS tick FROM points
 )
 SELECT device_fk, epoch_ms(tick) AT TIME ZONE 'UTC' AS grid_ts,
-    if(tick = ms, value, value + (next_value - value) * (tick - ms) / (next_ms - ms)) AS temperature,
+    if(tick = ms, value, value + (next_value - value) * (tick - ms) / (next_ms - ms))
+        AS temperature,
     tick != ms AS interpolated
 FROM ticks
 WHERE tick = ms OR (tick > ms AND tick < next_ms AND next_ms - ms <= 3600000)

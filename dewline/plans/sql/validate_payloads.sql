@@ -9,8 +9,8 @@ SELECT message_id, key, CASE
         AND type NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'type'
     WHEN key IN ('gw_mac', 'id', 'data', 'coords') AND type != 'VARCHAR' THEN 'type'
     WHEN key = 'aoa' AND type != 'ARRAY' THEN 'type'
-    WHEN key = 'gw_mac' AND NOT regexp_full_match(content, '([[:xdigit:]]{2}[:-]){5}[[:xdigit:]]{2}')
-        THEN 'pattern'
+    WHEN key = 'gw_mac'
+        AND NOT regexp_full_match(content, '([[:xdigit:]]{2}[:-]){5}[[:xdigit:]]{2}') THEN 'pattern'
     WHEN key IN ('ts', 'gwts') AND number IS NULL THEN 'time' END AS problem
 FROM payload_members
 WHERE problem IS NOT NULL

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline import schemas
+from dewline.parallel import spread
 from dewline.session import configure
 from dewline.sources.messages import scan_messages
 from dewline.sources.names import NameMaps, read_name_map
@@ -25,15 +26,8 @@ class Dataset:
 
     @property
     def messages(self) -> DataFrame:
-        """The broker log, ready for parsing.
-
-        Parsing costs far more than reading, so a log too small to give most cores a split of
-        their own is spread over them first. A larger log is not shuffled.
-        """
-        log, cores = self.log, self.spark.sparkContext.defaultParallelism
-        if 2 * log.rdd.getNumPartitions() > cores:
-            return log
-        return log.repartition(cores, "message_id")
+        """The broker log, ready for parsing."""
+        return spread(self.log, "message_id")
 
     @property
     def names(self) -> NameMaps:
@@ -64,7 +58,7 @@ class Dataset:
 
     @property
     def configs(self) -> DataFrame:
-        return self._read("gateway_configs", schemas.CONFIGS)
+        return spread(self._read("gateway_configs", schemas.CONFIGS), "name")
 
     @property
     def config_rules(self) -> DataFrame:

@@ -1,10 +1,12 @@
 """The warehouse: everything that the jobs store, under one folder."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline import schemas
+from dewline.parallel import side_by_side
 from dewline.session import configure
 from dewline.sources.exports import LineExport
 from dewline.sources.files import Folder
@@ -48,8 +50,8 @@ class Warehouse:
 
     def import_tables(self, **tables: DataFrame) -> "Warehouse":
         """Load an existing system's rows, by attribute name. Each table is imported only once."""
-        for name, rows in tables.items():
-            getattr(self, name).append(rows, _IMPORT)
+        loads = [(getattr(self, name), rows) for name, rows in tables.items()]
+        side_by_side(self.spark, *(partial(table.append, rows, _IMPORT) for table, rows in loads))
         return self
 
     def unused_folders(self) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.times import HOUR, clock_within
-from dewline.operators.cold_chain import monitored_temperatures
+from dewline.operators.cold_chain import monitored_devices, monitored_temperatures
 from dewline.operators.ordered import Frame, Ordering, highest, total
 from dewline.settings import Trigger
 from dewline.sources.scratch import cached
@@ -60,6 +60,7 @@ def stream_excursion_alerts(
     sums rather than per-key state, so that even one flooding device's batch is shared out.
     """
     events, streaks = events_table(warehouse), warehouse.table("alert_streaks", _STREAKS)
+    monitored = monitored_devices(devices, placements)
     event = f"""CASE WHEN bad = 1 AND streak = {strikes} THEN 'raised'
         WHEN bad = 0 AND streak >= {strikes} THEN 'cleared' END AS event"""
 
@@ -67,7 +68,7 @@ def stream_excursion_alerts(
         if streaks.has_applied(batch):
             return
         timely = rows.where(clock_within(clock_tolerance))
-        readings = monitored_temperatures(timely, devices, placements).selectExpr(
+        readings = monitored_temperatures(timely, monitored).selectExpr(
             "id",
             "device_fk",
             "ts",

@@ -11,7 +11,7 @@ from dewline.operators.rollup import DEVICE_HOUR, hourly_statistics, rollup_inpu
 from dewline.schemas import HOURLY
 from dewline.settings import Trigger
 from dewline.sources.scratch import cached
-from dewline.sources.table import Batch, Table
+from dewline.sources.table import Batch, Table, no_rows
 from dewline.sources.warehouse import Warehouse
 from dewline.streaming.runner import start_stream
 
@@ -51,7 +51,9 @@ def stream_hourly(
         # Counting runs the whole batch, which saves its state even if nothing is appended.
         with cached(rows) as hours:
             if hours.count():
-                table.append(hours, batch)
+                # A stateful stream's session has no adaptive execution to size the files. The
+                # union hands the write to the table's session, which does.
+                table.append(no_rows(table.spark, HOURLY).union(hours), batch)
 
     hours = final_hours(measurements, lateness)
     return start_stream(hours, append, warehouse.checkpoint("final_hours"), trigger)

@@ -38,7 +38,9 @@ def stream_drop_redeliveries(
     kept, recent = kept_table(warehouse), warehouse.table("recent_deliveries", _SIGHTINGS)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        rows = rows.selectExpr("*", "sha2(payload, 256) AS digest", "unix_micros(received_at) AS at")
+        rows = rows.selectExpr(
+            "*", "sha2(payload, 256) AS digest", "unix_micros(received_at) AS at"
+        )
         newest = rows.agg(F.max("at")).first()[0]
         if newest is None or recent.has_applied(batch):
             return

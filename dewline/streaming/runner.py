@@ -31,7 +31,7 @@ def start_stream(
     if trigger.until_caught_up:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{round(trigger.flush_seconds * 1000)} milliseconds")
+        writer = writer.trigger(processingTime=f"{trigger.flush_seconds:.3f} seconds")
     return writer.option("checkpointLocation", checkpoint).start()
 
 

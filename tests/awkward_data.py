@@ -114,7 +114,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
         ],
         gateway_messages=[_message(pick, number) for number in pick.sample(range(900), 900)],
         tag_names=[(2, _TAGS[0], "a, b"), (1, _TAGS[0], "old"), (3, _TAGS[1], "n" * 101)],
-        gateway_names=[(1, _GATEWAYS[0], "Dock"), (2, "aa-02", ""), (3, "?", "x"), (4, "0F", "far")],
+        gateway_names=[(1, _GATEWAYS[0], "Dock"), (2, "aa-02", ""), (3, "?", "x"), (4, "0F", "y")],
         gateway_configs=[
             ("gw_cfg", '{"scan_filter_list":["cc02"],"remote_cfg_refresh_interval_minutes":-1}'),
             ("dock", '{"remote_cfg_refresh_interval_minutes":59.0,"gw_mac":""}'),

@@ -24,7 +24,7 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(
     result: DataFrame, name: str, data_dir: str, free: Iterable[str] = ()
 ) -> None:
-    """The result equals the named statement's in columns, types and rows, ``free`` columns aside."""
+    """The result equals the statement's in columns, types and rows, ``free`` columns aside."""
     assert_same_table(result.drop(*free).toArrow(), run_sql(statement(name), data_dir))
 
 

@@ -38,7 +38,7 @@ def classified(*requests: tuple):
 def test_any_file_name_and_content_survives_the_folder(spark, tmp_path):
     documents = {
         "empty": "",
-        "_under": "﻿{}",
+        "_under": "\ufeff{}",
         ".hidden": "a\r\nb\n",
         "a:b [c]*, %20é.json": "{}",
         "": "null",
@@ -48,7 +48,7 @@ def test_any_file_name_and_content_survives_the_folder(spark, tmp_path):
     (tmp_path / "folder.json").mkdir()
     (tmp_path / "binary.json").write_bytes(b"\xff")
     found = config_folder.scan_gateway_configs(spark, tmp_path.as_uri())
-    assert dict(values(found, "name", "raw")) == {**documents, "binary": "�"}
+    assert dict(values(found, "name", "raw")) == {**documents, "binary": "\ufffd"}
 
 
 def test_audit_lists_every_violation():
@@ -62,7 +62,9 @@ def test_audit_lists_every_violation():
             "transport": "enum",
             "gw_mac": "type",
         },
-        '{"port":1e999,"transport":1,"wifi":[]}': dict.fromkeys(["port", "transport", "wifi"], "type"),
+        '{"port":1e999,"transport":1,"wifi":[]}': dict.fromkeys(
+            ["port", "transport", "wifi"], "type"
+        ),
         '{"wifi":{"hidden":0}}': {"wifi.ssid": "required", "wifi.hidden": "type"},
     }
     found = {text: {} for text in cases}
@@ -127,7 +129,7 @@ def test_the_first_existing_document_is_served_or_its_fault_reported():
             "wrong": '{"port":null}',
         }
     )
-    labels = name_maps(gateways=[("0:1", " Écluse \t1"), ("02", "GW_CFG")]).gateways
+    labels = name_maps(gateways=[("0:1", " Écluse\u00a0\t1"), ("02", "GW_CFG")]).gateways
     cases = {
         ("01", None): ("name", "ok", {"gw_mac": "01", "x": None, "port": 1}),
         ("02", None): ("mac", "ok", {"gw_mac": "02"}),

@@ -11,7 +11,19 @@ from dewline.plans.sql import statement
 from dewline.sources.table import Batch
 from dewline.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_table, run_sql
-from tests.rows import GATEWAY, TAG, TOPIC, at, device, devices, frame, log, name_maps, records, values
+from tests.rows import (
+    GATEWAY,
+    TAG,
+    TOPIC,
+    at,
+    device,
+    devices,
+    frame,
+    log,
+    name_maps,
+    records,
+    values,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 

@@ -43,7 +43,8 @@ def test_means_are_rounded_once_but_the_battery_charge_twice():
     just_under_half = [{"temperature": 0.0001}] * 10_000 + [{"temperature": 0}] * 10_001
     assert only_hour(*just_under_half)["temperature"] == 0
     # The mean charge is 0.004545, which becomes 0.005 and then 0.01.
-    assert only_hour({"battery_voltage": 2.001}, *[{}] * 10)["battery_percentage"] == Decimal("0.01")
+    hour = only_hour({"battery_voltage": 2.001}, *[{}] * 10)
+    assert hour["battery_percentage"] == Decimal("0.01")
 
 
 def test_a_late_row_survives_compaction_and_is_not_rolled_up_alone(warehouse):

@@ -80,7 +80,8 @@ FRAME = "05" + "FF38" + "4E20" + "C350" + "0010FFF003E8" + "9DD6" + "0F" + "0102
 
 def decoded(*texts, **options) -> list[tuple]:
     rows = frame(schemas.ADVERTISEMENTS, [{"rssi": n, "raw_data": t} for n, t in enumerate(texts)])
-    return values(decode_advertisements(rows, **options), "decoded", *schemas.FRAME_METRICS, by="rssi")
+    result = decode_advertisements(rows, **options)
+    return values(result, "decoded", *schemas.FRAME_METRICS, by="rssi")
 
 
 def test_a_frame_is_decoded_wherever_it_starts_on_a_byte():

@@ -37,8 +37,8 @@ def test_event_time_prefers_the_hearing_and_takes_the_offset():
         ({}, "none", None),
     ]
     timed = resolve_event_time(classify_messages(log(*(case[0] for case in cases))), 7200)
-    found = values(timed.withColumn("ms", F.unix_millis("ts")), "time_source", "ms", by="message_id")
-    assert found == [case[1:] for case in cases]
+    in_ms = timed.withColumn("ms", F.unix_millis("ts"))
+    assert values(in_ms, "time_source", "ms", by="message_id") == [case[1:] for case in cases]
 
 
 def test_ids_come_from_the_topic_and_names_from_the_last_exact_entry():
@@ -124,9 +124,9 @@ def test_a_message_counts_in_the_four_windows_that_hold_it():
 
 def test_lines_escape_tags_and_leave_out_what_is_missing():
     rows = log({"ts": -1.5, "voltage": 3, "accelX": 1e21, "dataFormat": 5}, {"ts": 1})
-    names = name_maps([(TAG, "a b,c=d\n\t \\")], [(GATEWAY, "")])
+    names = name_maps([(TAG, "a b,c=d\n\t\u2028\\")], [(GATEWAY, "")])
     lines = points.to_lines(project_readings(rows, names))
-    series = f"sensor,device={TAG},device_name=a\\ b\\,c\\=d\\n\\t \\,gateway={GATEWAY}"
+    series = f"sensor,device={TAG},device_name=a\\ b\\,c\\=d\\n\\t\u2028\\,gateway={GATEWAY}"
     assert values(lines, "value") == [f"{series} accX=1.0E21,batteryVoltage=3.0 -1500"]
     parsed = points.parse_lines(lines)
     assert values(parsed, "series", "field_names", "ts_ms") == [

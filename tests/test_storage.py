@@ -1,5 +1,6 @@
 """Warehouse tables, exports and the shared working space."""
 
+import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from dewline.sources import table as table_module
 from dewline.sources.exports import export_csv
 from dewline.sources.scratch import fresh_folder, shared_root
 from dewline.sources.table import Batch, ConflictingChange
@@ -72,11 +74,18 @@ def test_a_rewrite_keeps_concurrent_appends_and_refuses_concurrent_rewrites(spar
         raw.replace(read, raw.read(read))
 
 
-def test_the_newest_version_is_found_among_any_number(spark, warehouse, raw):
+def test_the_newest_version_is_found_among_any_number(spark, warehouse, raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "_SHELF", 8)
     for number in range(1, 20):
         raw.commit([], marks={"step": number})
         assert Warehouse(spark, warehouse.path).measurements.version().marks == {"step": number}
 
+    unused = [Path(folder).name for folder in warehouse.unused_folders()]
+    assert unused == ["000000000", "000000001"]
+    without_them = shutil.ignore_patterns(*unused)
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "tidy", ignore=without_them)
+    assert Warehouse(spark, str(tmp_path / "tidy")).measurements.version().number == 19
+
 
 def test_replaced_folders_are_reported_and_not_deleted(warehouse, raw):
     first, _ = raw.append(rows_on(0, 1))

@@ -30,10 +30,16 @@ def test_a_tag_heard_by_two_gateways(heard, latest, per_device, per_tag):
 
 def test_published_views_give_the_jobs_results(spark, small_data, warehouse):
     data, database = Dataset(spark, small_data), catalog.default_database(warehouse)
-    warehouse.import_tables(devices=data.devices, measurements=data.measurements, hourly=data.hourly)
+    warehouse.import_tables(
+        devices=data.devices, measurements=data.measurements, hourly=data.hourly
+    )
     for _ in range(2):
         catalog.publish_views(warehouse, database)
-    for view in ("measurements_calculated", "latest_measurements", "measurements_hourly_calculated"):
+    for view in (
+        "measurements_calculated",
+        "latest_measurements",
+        "measurements_hourly_calculated",
+    ):
         assert_matches_sql(spark.table(f"{database}.{view}"), view, small_data)
 
 
