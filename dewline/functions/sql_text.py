@@ -22,3 +22,8 @@ def set_fingerprint(member: str) -> str:
     """An aggregate that names a group's set of distinct members by 128 bits, without holding it."""
     halves = (f"bit_xor(xxhash64({seed}, {member}))" for seed in (1, 2))
     return f"concat_ws(':', {', '.join(halves)})"
+
+
+def whole_units(column: str, scale: int = 4) -> str:
+    """A decimal of up to 15 digits as a whole number of its last places, which computes faster."""
+    return f"bigint(rint(double({column}) * {10**scale}))"

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.sql_text import whole_units
 from dewline.functions.times import DAY, EPOCH, in_period, micros, utc
 from dewline.operators.registry import device_pairs
 
@@ -33,7 +34,7 @@ def battery_life_forecast(
         .selectExpr(
             "device_id",
             f"unix_millis(ts) - {now_ms} AS ms",
-            "bigint(rint(double(battery_voltage) * 1000)) AS millivolts",
+            f"{whole_units('battery_voltage', 3)} AS millivolts",
         )
         .groupBy("device_id")
         .agg(

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.sql_text import whole_units
 from dewline.functions.times import HOUR, floor_time, micros, ts_hour
 from dewline.operators.ordered import Fold, Frame, Ordering, highest, lowest, total
 from dewline.operators.rollup import DEVICE_HOUR, hourly_statistics
@@ -87,7 +88,7 @@ def chart_downsample(measurements: DataFrame, bucket: timedelta = 6 * HOUR) -> D
 
 
 def _temperature_folds(side: str, condition: str) -> dict[str, Fold]:
-    value = f"IF({condition}, temperature, NULL)"
+    value = f"IF({condition}, units, NULL)"
     return {
         f"{side}_count": total(f"IF({value} IS NULL, 0, 1)"),
         f"{side}_sum": total(value),
@@ -110,7 +111,7 @@ def rolling_temperature(measurements: DataFrame, length: timedelta = HOUR) -> Da
         .selectExpr(
             "id",
             "device_fk",
-            "temperature",
+            f"{whole_units('temperature')} AS units",
             "own",
             f"pmod(unix_micros(ts), {period}) AS offset",
             f"unix_micros(ts) - offset + IF(own, 0, {period}) AS period_start",
@@ -124,8 +125,8 @@ def rolling_temperature(measurements: DataFrame, length: timedelta = HOUR) -> Da
         "device_fk",
         "timestamp_micros(period_start + offset) AS ts",
         "new_count + coalesce(old_count, 0) AS samples",
-        "try_divide(double(coalesce(new_sum, 0) + coalesce(old_sum, 0)), samples)"
+        "try_divide(coalesce(new_sum, 0) + coalesce(old_sum, 0), samples * 10000)"
         " AS temperature_mean",
-        "least(new_min, old_min) AS temperature_min",
-        "greatest(new_max, old_max) AS temperature_max",
+        "CAST(int(least(new_min, old_min)) * 0.0001 AS DECIMAL(7,4)) AS temperature_min",
+        "CAST(int(greatest(new_max, old_max)) * 0.0001 AS DECIMAL(7,4)) AS temperature_max",
     )

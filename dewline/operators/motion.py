@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.sql_text import whole_units
 from dewline.functions.times import DAY, micros, ts_hour
 from dewline.operators.ordered import Ordering
 from dewline.operators.rollup import hourly_statistics
@@ -18,10 +19,11 @@ _ANGLE_NOISE = 1e-12
 
 def tilt_changes(measurements: DataFrame, min_degrees: float = 30) -> DataFrame:
     """Measurements whose acceleration points more than ``min_degrees`` away from the one before."""
-    # Whole numbers in doubles keep the products below exact.
-    vectors = measurements.selectExpr(
-        "id", "device_fk", "ts", *(f"rint(double(acceleration_{a}) * 10000) AS {a}" for a in "xyz")
-    ).where("abs(x) + abs(y) + abs(z) > 0")
+    # Whole numbers keep the products below exact.
+    axes = (f"{whole_units(f'acceleration_{axis}')} AS {axis}" for axis in "xyz")
+    vectors = measurements.selectExpr("id", "device_fk", "ts", *axes).where(
+        "abs(x) + abs(y) + abs(z) > 0"
+    )
     dot = "x * previous.x + y * previous.y + z * previous.z"
     cross = " + ".join(
         f"pow({a} * previous.{b} - {b} * previous.{a}, 2)" for a, b in ("yz", "zx", "xy")

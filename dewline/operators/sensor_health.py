@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dewline.functions.sql_text import whole_units
 from dewline.functions.times import DAY, HOUR, clock_within, elapsed, micros, utc
 from dewline.operators.ordered import Ordering
 from dewline.operators.relational import lookup
@@ -64,7 +65,7 @@ def temperature_outliers(
         "ts",
         "temperature",
         "to_date(ts) AS day",
-        "int(rint(double(temperature) * 10000)) AS units",
+        f"{whole_units('temperature')} AS units",
     )
     middle = F.expr("percentile(units, 0.5, count)").over(Window.partitionBy(*day))
     usual = (

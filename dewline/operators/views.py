@@ -51,7 +51,7 @@ def latest_measurements(measurements: DataFrame, devices: DataFrame) -> DataFram
 
 
 def newest_per_device(measurements: DataFrame) -> DataFrame:
-    """Each device's measurement with the greatest ``ts`` and then ``id``. Works on streams."""
+    """Each device's measurement with the greatest ``ts`` and then ``id``, in one pass."""
     return (
         measurements.groupBy("device_fk")
         .agg(_newest(*METRICS, "received_at"))
@@ -61,8 +61,10 @@ def newest_per_device(measurements: DataFrame) -> DataFrame:
 
 def current_readings(measurements: DataFrame, devices: DataFrame) -> DataFrame:
     """The newest calculated row per device (``mode`` is ``device``) and per tag (``tag``)."""
+    # Finding the times first needs two columns, and leaves few wide rows to choose among.
+    times = materialize(last_reading_time(measurements).withColumnRenamed("max_ts", "ts"))
     winners = (
-        _labelled(newest_per_device(measurements), devices)
+        _labelled(measurements.join(times, ["device_fk", "ts"]), devices)
         .selectExpr(
             "*", "stack(2, 'device', string(device_fk), 'tag', upper(device_id)) AS (mode, subject)"
         )
