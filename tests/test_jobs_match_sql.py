@@ -1,4 +1,11 @@
-"""Every job that SQL can state gives that statement's result."""
+"""Every job that SQL can state gives that statement's result, and every job copes with no data.
+
+On small tables a job spends most of its time planning, on one core. So each test runs its jobs
+side by side, and reports them one by one.
+"""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,33 +16,37 @@ from tests.awkward_data import write_awkward_dataset
 from tests.rows import write_dataset
 
 
-@pytest.fixture(scope="module")
-def awkward_data(spark, tmp_path_factory):
-    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
-
+@pytest.fixture
+def check_each(subtests):
+    def run(cases: Iterable, check: Callable) -> None:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for case, outcome in [(case, pool.submit(check, case)) for case in cases]:
+                with subtests.test(str(case)):
+                    outcome.result()
 
-@pytest.fixture(scope="module")
-def no_data(spark, tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
+    return run
 
 
-@pytest.mark.parametrize("stated", stated_jobs.ALL, ids=str)
-def test_on_the_fleet(spark, medium_data, stated):
-    stated.check(spark, medium_data)
+def test_on_the_fleet(spark, medium_data, check_each):
+    check_each(stated_jobs.ALL, lambda stated: stated.check(spark, medium_data))
 
 
-@pytest.mark.parametrize("stated", stated_jobs.ALL, ids=str)
-def test_on_ties_and_boundaries(spark, awkward_data, stated):
-    stated.check(spark, awkward_data)
+def test_on_ties_and_boundaries(spark, tmp_path, check_each):
+    data_dir = write_awkward_dataset(tmp_path)
+    check_each(stated_jobs.ALL, lambda stated: stated.check(spark, data_dir))
 
 
-@pytest.mark.parametrize("stated", stated_jobs.SPLITTING, ids=str)
-def test_with_hot_groups_split(spark, awkward_data, set_conf, stated):
+def test_with_hot_groups_split(spark, tmp_path, set_conf, check_each):
+    data_dir = write_awkward_dataset(tmp_path)
     set_conf(BLOCK_ROWS_SETTING, 5)
-    stated.check(spark, awkward_data)
+    check_each(stated_jobs.SPLITTING, lambda stated: stated.check(spark, data_dir))
 
 
-@pytest.mark.parametrize("name", jobs())
-def test_on_empty_tables(spark, no_data, name):
+def test_on_empty_tables(spark, tmp_path, check_each):
+    data_dir = write_dataset(tmp_path)
     reports = {"ingest_counters": 1, "maintain_tables": 4, "publish_views": 6}
-    assert len(jobs()[name](spark, no_data).collect()) == reports.get(name, 0)
+
+    def check(name: str) -> None:
+        assert len(jobs()[name](spark, data_dir).collect()) == reports.get(name, 0)
+
+    check_each(jobs(), check)
