@@ -11,6 +11,8 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from dewline.functions.sql_text import compiled_apart, whole_units
+
 # Magnus coefficients (a, b in °C), and the saturation vapour pressure at 0 °C in Pa.
 OVER_WATER = (17.625, 243.04)
 OVER_ICE = (22.587, 273.86)
@@ -28,8 +30,8 @@ PASCALS_PER_UNIT = {
     "inches_of_mercury": "3386.39",
 }
 
-# Discharge curve of the tags' lithium coin cell: (volts, percent left).
-DISCHARGE_CURVE = (("2.0", 0), ("2.5", 25), ("2.7", 50), ("2.9", 75), ("3.0", 100))
+# Discharge curve of the tags' lithium coin cell: (millivolts, percent left).
+DISCHARGE_CURVE = ((2000, 0), (2500, 25), (2700, 50), (2900, 75), (3000, 100))
 
 
 def _finite(value: str) -> str:
@@ -51,28 +53,24 @@ def _axis_angle(axis: str) -> str:
 def _pressure_in(pascals_per_unit: str) -> str:
     """The exact quotient at four places. Decimal division would be rounded twice."""
     top, bottom = Decimal(pascals_per_unit).as_integer_ratio()
-    steps = f"(pressure * {20_000 * bottom} + {top}) DIV {2 * top}"
+    steps = compiled_apart(f"(pressure * {20_000 * bottom} + {top}) DIV {2 * top}")
     return f"CAST(try_cast({steps} AS DECIMAL(12,0)) * 0.0001 AS DECIMAL(12,4))"
 
 
 def _charge() -> str:
-    """Straight lines between the points of the discharge curve, in exact decimals."""
-    (empty_volts, empty), (full_volts, full) = DISCHARGE_CURVE[0], DISCHARGE_CURVE[-1]
-    segments = " ".join(
-        f"WHEN battery_voltage < {high} THEN {start} + (battery_voltage - {low})"
-        f" * {(end - start) / (Decimal(high) - Decimal(low)):f}"
+    """The exact sum of what each straight piece of the discharge curve adds up to the voltage."""
+    thousandths = " + ".join(
+        f"{1000 * (end - start) // (high - low)} * least(greatest(_mv - {low}, 0), {high - low})"
         for (low, start), (high, end) in pairwise(DISCHARGE_CURVE)
     )
-    return (
-        f"CAST(CASE WHEN battery_voltage >= {full_volts} THEN {full}"
-        f" WHEN battery_voltage < {empty_volts} THEN {empty} {segments} END AS DECIMAL(6,3))"
-    )
+    return f"CAST(int({thousandths}) * 0.001 AS DECIMAL(6,3))"
 
 
 # Terms that several formulas share. Each may use those above it.
 _TERMS = {
     "_celsius": "double(temperature)",
     "_percent": "double(humidity)",
+    "_mv": whole_units("battery_voltage", 3),
     "_x": "double(acceleration_x)",
     "_y": "double(acceleration_y)",
     "_z": "double(acceleration_z)",
@@ -103,7 +101,7 @@ VIEW_METRICS = {
     ),
     "acceleration_total": "_norm",
     **{f"acceleration_angle_{axis}": _axis_angle(axis) for axis in "xyz"},
-    "battery_percentage": f"coalesce({_charge()}, CAST(0 AS DECIMAL(6,3)))",
+    "battery_percentage": _charge(),
 }
 
 FORMULAS = {
@@ -111,7 +109,7 @@ FORMULAS = {
     # The dew point below freezing too, where the view shows only the frost point.
     "dew_point_any": "_dew",
     # The charge, but null without a voltage, where the view shows 0.
-    "known_percentage": _charge(),
+    "known_percentage": f"IF(_mv IS NULL, NULL, {_charge()})",
 }
 
 

@@ -18,6 +18,15 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def compiled_apart(value: str) -> str:
+    """The same value, in a form that keeps its operator out of the stage's generated code.
+
+    Spark then compiles the operator into many small methods. Dozens of columns in the stage's one
+    method are more than the JVM optimises, and run several times slower.
+    """
+    return let("same", value, "same")
+
+
 def set_fingerprint(member: str) -> str:
     """An aggregate that names a group's set of distinct members by 128 bits, without holding it."""
     halves = (f"bit_xor(xxhash64({seed}, {member}))" for seed in (1, 2))

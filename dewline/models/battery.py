@@ -11,6 +11,15 @@ from dewline.operators.registry import device_pairs
 
 _MS_PER_DAY = 86_400_000
 
+# The sums that fix a least-squares line. Those of a busy tag outgrow 64 bits.
+_SUMS = {
+    "samples": "1",
+    "time_sum": "CAST(ms AS DECIMAL(18,0))",
+    "square_sum": "CAST(ms AS DECIMAL(12,0)) * CAST(ms AS DECIMAL(12,0))",
+    "volt_sum": "millivolts",
+    "product_sum": "CAST(ms * millivolts AS DECIMAL(18,0))",
+}
+
 
 def battery_life_forecast(
     measurements: DataFrame,
@@ -27,30 +36,35 @@ def battery_life_forecast(
     last digit would predict an absurd date.
     """
     now_ms = micros(utc(as_of) - EPOCH) // 1000
-    sums = (
+    per_device = (
         measurements.where(in_period(as_of - history, as_of))
         .where("battery_voltage IS NOT NULL")
-        .join(device_pairs(devices), "device_fk")
         .selectExpr(
-            "device_id",
+            "device_fk",
             f"unix_millis(ts) - {now_ms} AS ms",
             f"{whole_units('battery_voltage', 3)} AS millivolts",
         )
+        .groupBy("device_fk")
+        .agg(
+            F.expr("min(ms) AS first_ms"),
+            F.expr("max(ms) AS last_ms"),
+            *(F.expr(f"sum({term}) AS {name}") for name, term in _SUMS.items()),
+        )
+    )
+    sums = (
+        per_device.join(device_pairs(devices), "device_fk")
         .groupBy("device_id")
         .agg(
-            F.expr("count(*) AS samples"),
-            F.expr("max(ms) - min(ms) AS span"),
-            F.expr("var_pop(ms) AS time_variance"),
-            F.expr("sum(CAST(ms AS DECIMAL(18,0))) AS time_sum"),
-            F.expr("sum(millivolts) AS volt_sum"),
-            F.expr("sum(CAST(ms * millivolts AS DECIMAL(18,0))) AS product_sum"),
+            F.expr("max(last_ms) - min(first_ms) AS span"),
+            *(F.expr(f"sum({name}) AS {name}") for name in _SUMS),
         )
     )
+    variance = "(double(square_sum) / samples - pow(double(time_sum) / samples, 2))"
     covariance = "double(samples * product_sum - time_sum * volt_sum) / samples / samples"
     return sums.where(f"samples >= {min_samples} AND span >= {_MS_PER_DAY}").selectExpr(
         "device_id",
         "samples",
-        f"{covariance} / time_variance * {_MS_PER_DAY} / 1000 AS volts_per_day",
+        f"{covariance} / {variance} * {_MS_PER_DAY} / 1000 AS volts_per_day",
         f"volt_sum / samples / 1000 - volts_per_day * double(time_sum) / samples / {_MS_PER_DAY}"
         " AS voltage_now",
         f"""CASE WHEN voltage_now <= {empty_volts} THEN 0D

@@ -34,15 +34,17 @@ def detect_equipment_faults(
     cooled = placed_devices(devices, placements.where("placement IN ('fridge', 'freezer')"))
     floors = (
         plausible_temperatures(measurements.where(clock_within(CLOCK_TOLERANCE)))
-        .join(cooled, "device_fk")
-        .groupBy("device_id", "placement", ts_hour())
+        .groupBy("device_fk", ts_hour())
         .agg(F.expr("min(celsius) AS floor"))
+        .join(cooled, "device_fk")
+        .groupBy("device_id", "placement", "ts_hour")
+        .agg(F.expr("min(floor) AS floor"))
         .selectExpr("*", "unix_seconds(ts_hour) DIV 3600 AS hour")
     )
     # One row per hour is left of each tag, so the calendar bounds these windows.
     tag = Window.partitionBy("device_id")
     timeline = tag.orderBy("hour")
-    judged = (
+    decided = (
         floors.withColumns(
             {
                 "low": F.expr("percentile(floor, array(0.1, 0.25))").over(tag),
@@ -61,7 +63,7 @@ def detect_equipment_faults(
         F.col("hour") - F.lag("hour").over(timeline) <= _MAX_SILENT_HOURS + 1
     )
     return (
-        judged.withColumn("start", F.when(continues, 0).otherwise(1))
+        decided.withColumn("start", F.when(continues, 0).otherwise(1))
         .where("warm")
         .withColumn("episode", F.sum("start").over(timeline))
         .groupBy("device_id", "placement", "episode", "normal")

@@ -17,13 +17,25 @@ log = logging.getLogger(__name__)
 
 MAX_CLASSES = 100
 
+# Terms whose means describe a tag's readings. Their sums and counts add up over its gateways.
+_TERMS = {
+    "t": "celsius",
+    "t_squared": "celsius * celsius",
+    "h": "moisture",
+    "h_squared": "moisture * moisture",
+    "sine": "sin(day_angle)",
+    "cosine": "cos(day_angle)",
+    "t_sine": "celsius * sin(day_angle)",
+    "t_cosine": "celsius * cos(day_angle)",
+}
+
 # A tag's climate: its level, how much it varies and how much of that follows the time of day.
 _FEATURES = (
-    "avg(celsius)",
-    "stddev_pop(celsius)",
-    "hypot(covar_pop(celsius, sin(day_angle)), covar_pop(celsius, cos(day_angle)))",
-    "avg(moisture)",
-    "stddev_pop(moisture)",
+    "t",
+    "t_squared - t * t",
+    "hypot(t_sine - t * sine, t_cosine - t * cosine)",
+    "h",
+    "h_squared - h * h",
 )
 
 
@@ -37,18 +49,24 @@ class Classification(NamedTuple):
 def _tag_features(measurements: DataFrame, devices: DataFrame, min_readings: int) -> DataFrame:
     # Trees can split on -1 as "missing". Rounding hides the order in which sums were taken.
     features = ", ".join(f"coalesce(round({feature}, 6), -1)" for feature in _FEATURES)
-    return (
+    per_device = (
         plausible_temperatures(measurements)
-        .join(device_pairs(devices), "device_fk")
         .selectExpr(
-            "device_id",
+            "device_fk",
             "celsius",
             "IF(humidity > 0 AND humidity <= 100, double(humidity), NULL) AS moisture",
             "2 * pi() * pmod(unix_seconds(ts), 86400) / 86400 AS day_angle",
         )
+        .groupBy("device_fk")
+        .agg(*(F.expr(f"(sum({x}) AS s, count({x}) AS n) AS {name}") for name, x in _TERMS.items()))
+    )
+    means = (F.expr(f"try_divide(sum({name}.s), sum({name}.n)) AS {name}") for name in _TERMS)
+    return (
+        per_device.join(device_pairs(devices), "device_fk")
         .groupBy("device_id")
-        .agg(F.expr("count(*) AS readings"), F.expr(f"array({features}) AS climate"))
+        .agg(F.expr("sum(t.n) AS readings"), *means)
         .where(f"readings >= {min_readings}")
+        .selectExpr("device_id", f"array({features}) AS climate")
     )
 
 

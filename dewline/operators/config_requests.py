@@ -187,14 +187,10 @@ def request_bursts(
     the load without comparing a burst's requests with each other.
     """
     at = "unix_micros(requested_at)"
-    changes = (
-        requests.select("request_id", "client_ip", "requested_at")
-        .distinct()
-        .selectExpr("*", f"stack(2, {at}, 1, {at} + {micros(period)}, -1) AS (at, change)")
-    )
-    order = Ordering.fit(
-        requests.selectExpr("*", f"{at} AS at"), ["client_ip"], "at", tiebreak="request_id"
-    )
+    rise_and_fall = f"stack(2, {at}, 1, {at} + {micros(period)}, -1) AS (at, change)"
+    requests = requests.select("request_id", "client_ip", "requested_at")
+    changes = requests.distinct().selectExpr("*", rise_and_fall)
+    order = Ordering.fit(requests.selectExpr("*", rise_and_fall), ["client_ip"], "at", "request_id")
     return (
         order.running(changes, Frame.THROUGH_TIES, load=total("change"))
         .where("change = 1")

@@ -1,7 +1,7 @@
 """Checking gateway configuration documents against their schema, and reading their settings.
 
 The schema is a table of rules, one per key. It does not grow with the fleet, so it travels inside
-the plan and each document is judged where it lies, without a join.
+the plan and each document is checked where it lies, without a join.
 """
 
 from pyspark.sql import DataFrame

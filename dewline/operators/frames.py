@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.frames import COMPANY_CODE, find_frame, frame_metrics
-from dewline.operators.maintenance import upsert_rows
+from dewline.operators.maintenance import rows_per_day
 from dewline.operators.registry import device_pairs
 from dewline.operators.relational import lookup, with_computed_once
 from dewline.schemas import FRAME_METRICS, MEASUREMENTS
@@ -67,9 +67,13 @@ def backfill_from_frames(
 ) -> Backfill:
     """Fill the stored measurements that gateways relayed undecoded, from the frame archive."""
     filled = materialize(filled_measurements(raw.read(), devices, advertisements, company_code))
-    count = upsert_rows(raw, filled, ["id"])
+    days = rows_per_day(filled, "ts")
+    if parts := raw.parts(lambda day: day in days):
+        rows = raw.read(parts).select(*MEASUREMENTS)
+        unfilled = rows.where(_BLANK).join(filled, "id", "left_anti")
+        raw.replace(parts, rows.where(f"NOT ({_BLANK})").union(unfilled).union(filled))
     still_blank = raw.read().where(_BLANK).count()
-    log.info("filled %d measurements; %d are still blank", count, still_blank)
+    log.info("filled %d measurements; %d are still blank", sum(days.values()), still_blank)
     return Backfill(filled.select("id"), still_blank)
 
 

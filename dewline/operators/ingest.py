@@ -40,20 +40,20 @@ def ingest_batch(
     Devices are registered before their measurements appear. Each table remembers the batch, so
     calling again after a failure at any point completes the rest and repeats nothing.
     """
-    with cached(ingest_messages(spread(messages, "message_id"), names, settings)) as judged:
-        *counts, rejected = ingest_counters(judged, F.expr("count(reason) AS rejected")).first()
+    with cached(ingest_messages(spread(messages, "message_id"), names, settings)) as decided:
+        *counts, rejected = ingest_counters(decided, F.expr("count(reason) AS rejected")).first()
         counters = Counters(*counts)
 
         def store() -> None:
             if rejected < counters.messages:
-                storable = judged.where("reason IS NULL")
+                storable = decided.where("reason IS NULL")
                 upsert_devices(warehouse.devices, storable, batch)
                 keyed = resolve_device_keys(storable, warehouse.devices.read())
                 warehouse.measurements.append(keyed.withColumnRenamed("message_id", "id"), batch)
 
         def quarantine() -> None:
             if rejected:
-                warehouse.quarantine.append(judged.where("reason IS NOT NULL"), batch)
+                warehouse.quarantine.append(decided.where("reason IS NOT NULL"), batch)
 
         side_by_side(warehouse.spark, store, quarantine)
     log.info("ingested %s: %s", batch, counters)

@@ -13,8 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.times import DAY, current_hour, ts_hour, utc
-from dewline.operators.rollup import DEVICE_HOUR, closed_rows, missing_hours, repaired_hours
+from dewline.functions.times import DAY, ts_hour, utc
+from dewline.operators.rollup import (
+    DEVICE_HOUR,
+    closed_rows,
+    covered_counts,
+    missing_hours,
+    repaired_hours,
+)
 from dewline.settings import LifecyclePolicy
 from dewline.sources.scratch import materialize
 from dewline.sources.table import Table
@@ -108,23 +114,29 @@ def upsert_hourly(measurements: DataFrame, hourly: Table, as_of: datetime) -> Da
     return repairs.select(*DEVICE_HOUR, "action")
 
 
-def compact_raw(raw: Table, hourly: DataFrame, as_of: datetime) -> int:
+def _in_stored_hours(measurements: DataFrame, hourly: DataFrame) -> DataFrame:
+    return (
+        measurements.groupBy(ts_hour(), "device_fk")
+        .agg(F.expr("max(received_at) AS rolled_up_at"), F.expr("count(*) AS count"))
+        .join(hourly.select("ts_hour").distinct(), "ts_hour", "left_semi")
+    )
+
+
+def compact_raw(raw: Table, hourly: DataFrame, as_of: datetime, whole_hours: bool = False) -> int:
     """Delete the raw rows that the hourly rows account for, and return their number.
 
     Those are the rows of a stored device-hour that arrived by its ``rolled_up_at``. If there are
     more of them than its ``sample_count``, the rollup missed some, and all of them stay.
+
+    With ``whole_hours``, all rows go whose hour is stored for any device. That leaves no
+    stragglers, at the price of losing late rows that were never rolled up.
     """
     parts = raw.parts(lambda day: day <= utc(as_of).date())
-    stored = hourly.where(F.col("ts_hour") < current_hour(as_of))
-    settled = materialize(
-        closed_rows(raw.read(parts), as_of)
-        .select("device_fk", "received_at", ts_hour())
-        .join(stored.select(*DEVICE_HOUR, "sample_count", "rolled_up_at"), DEVICE_HOUR)
-        .where("received_at <= rolled_up_at")
-        .groupBy(*DEVICE_HOUR, "sample_count", "rolled_up_at")
-        .count()
-        .where("count <= sample_count")
-    )
+    closed = closed_rows(raw.read(parts), as_of)
+    if whole_hours:
+        settled = materialize(_in_stored_hours(closed, hourly))
+    else:
+        settled = materialize(covered_counts(closed, hourly).where("count <= sample_count"))
     days = rows_per_day(settled, "ts_hour", "sum(count)")
     if touched := [part for part in parts if part.day in days]:
         rows = raw.read(touched).select("*", ts_hour()).join(settled, DEVICE_HOUR, "left")

@@ -220,7 +220,10 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
 
 
 def _find_cuts(hot_rows: DataFrame, sizes: dict[int, int], position: str, tiebreak: str) -> _Cuts:
-    """Estimated quantiles of the positions and of the tiebreaks, one block apart."""
+    """Quantiles of the positions and of the tiebreaks, one block apart.
+
+    As in a range partitioning, a few probes per block place the cuts. No result depends on them.
+    """
     count = sum(sizes.values())
     blocks = min(count // block_rows(hot_rows.sparkSession) + 1, _MAX_BLOCKS)
     shares = constant([n / blocks for n in range(1, blocks)], "array<double>")

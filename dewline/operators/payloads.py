@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.sql_text import let
+from dewline.functions.sql_text import compiled_apart
 from dewline.functions.strict_json import BY_PATTERN, PLAIN_NUMBER, PLAIN_STRING, member_texts
 from dewline.functions.topics import STATUS_SUFFIX
 from dewline.operators.relational import with_computed_once
@@ -97,14 +97,12 @@ def _error(text: str, kind: str) -> str:
 
 def _violations(texts: str) -> str:
     errors = ", ".join(
-        f"'{key}:' || {_error(f'members[{position}]', kind)}"
+        f"'{key}:' || {_error(f'{texts}[{position}]', kind)}"
         for position, (key, (_, kind)) in enumerate(FIELDS.items(), start=1)
     )
-    # A projection that uses let is compiled apart from its stage, into small methods. As part of
-    # the stage's code, nineteen fields make a method too large for the JVM to optimise.
     return f"""CASE WHEN get({texts}, 0) = '{BY_PATTERN}' THEN ''
         WHEN array_size({texts}) = 0 THEN '$:type'
-        WHEN {texts} IS NOT NULL THEN {let("members", texts, f"concat_ws(',', {errors})")} END"""
+        WHEN {texts} IS NOT NULL THEN {compiled_apart(f"concat_ws(',', {errors})")} END"""
 
 
 def _gate_outcome(settings: IngestSettings) -> Column:

@@ -74,8 +74,8 @@ def _identified(messages: DataFrame, settings: IngestSettings) -> DataFrame:
     """Every message with its ids, time and metrics; ``reason`` says why it is no reading."""
     timed = resolve_event_time(classify_messages(messages, settings), settings.offset_seconds)
     reason = "CASE WHEN outcome != 'accepted' THEN outcome WHEN ts IS NULL THEN 'bad_timestamp' END"
-    judged = with_computed_once(timed, "reason", F.expr(reason))
-    return extract_topic_ids(judged).withColumnsRenamed(_RENAMED)
+    decided = with_computed_once(timed, "reason", F.expr(reason))
+    return extract_topic_ids(decided).withColumnsRenamed(_RENAMED)
 
 
 def project_readings(

@@ -85,8 +85,8 @@ def conform_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of ingestion: every message's outcome, and why it would be quarantined."""
     data = Dataset(spark, data_dir)
-    judged = readings.ingest_messages(data.messages, data.names)
-    return judged.select("message_id", "outcome", "reason")
+    decided = readings.ingest_messages(data.messages, data.names)
+    return decided.select("message_id", "outcome", "reason")
 
 
 def resolve_device_keys(spark: SparkSession, data_dir: str) -> DataFrame:

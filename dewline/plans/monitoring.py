@@ -80,7 +80,7 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holes in each device's record, judged against its own usual interval."""
+    """Holes in each device's record, measured against its own usual interval."""
     return sensor_health.reporting_gaps(Dataset(spark, data_dir).measurements)
 
 

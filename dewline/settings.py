@@ -113,7 +113,7 @@ class ServiceSettings:
         warehouse: Folder for the tables, the exported points and the streams' progress.
         database: Catalog database in which SQL users find the tables and views.
         message_format: ``parquet``, or ``json`` for JSON lines with base64 payloads.
-        topic_filter: Subscription to apply to the log. Without one, every message is judged.
+        topic_filter: Subscription to apply to the log. Without one, every message is checked.
         max_files_per_batch: Back-pressure: the most log files that one batch takes.
         tag_names: Parquet table or ``.json`` object that maps tag MACs to labels.
         gateway_names: The same for gateways.

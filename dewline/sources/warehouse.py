@@ -11,9 +11,7 @@ from dewline.session import configure
 from dewline.sources.exports import LineExport
 from dewline.sources.files import Folder
 from dewline.sources.scratch import fresh_folder
-from dewline.sources.table import Batch, Table
-
-_IMPORT = Batch("import", 0)
+from dewline.sources.table import Table
 
 
 class Warehouse:
@@ -49,9 +47,13 @@ class Warehouse:
         return f"{self.path}/checkpoints/{stream}"
 
     def import_tables(self, **tables: DataFrame) -> "Warehouse":
-        """Load an existing system's rows, by attribute name. Each table is imported only once."""
-        loads = [(getattr(self, name), rows) for name, rows in tables.items()]
-        side_by_side(self.spark, *(partial(table.append, rows, _IMPORT) for table, rows in loads))
+        """Load an existing system's rows, by attribute name, into tables never written before."""
+        loads = [
+            partial(table.append, rows)
+            for name, rows in tables.items()
+            if (table := getattr(self, name)).version().number == 0
+        ]
+        side_by_side(self.spark, *loads)
         return self
 
     def unused_folders(self) -> list[str]:

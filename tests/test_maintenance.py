@@ -78,6 +78,8 @@ def test_compaction_spares_other_devices_and_hours_with_missed_rows(warehouse):
     assert maintenance.compact_raw(raw, hourly, NOW) == 1
     assert values(raw.read(), "id") == [0, 1, 3, 4]
     assert raw.parts(lambda day: day < at().date()) == untouched
+    assert maintenance.compact_raw(raw, hourly, NOW, whole_hours=True) == 3
+    assert values(raw.read(), "id") == [4]
 
 
 def test_expiry_is_strict_and_zero_days_means_all_or_nothing(warehouse):

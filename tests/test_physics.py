@@ -89,6 +89,7 @@ def test_a_frame_is_decoded_wherever_it_starts_on_a_byte():
     expected = (True, *map(Decimal, metrics.split()))
     found = decoded(f"0201061BFF9904{FRAME}", f"0ff99040ff9904{FRAME.lower()}zz")
     assert found == [expected, expected]
+    assert decoded("00" * 100_000 + f"FF9904{FRAME}") == [expected]
     assert decoded(f"FF3412{FRAME}", company_code=0x1234) == [expected]
 
 
