@@ -92,8 +92,8 @@ def _list_unused(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    lines = (f"{name:32}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs().items())
+    print("".join(lines), end="")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
@@ -105,4 +105,4 @@ def _run_job(arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
-        result.show()
+        result.show(truncate=40)

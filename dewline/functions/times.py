@@ -1,6 +1,9 @@
 """Time arithmetic in whole microseconds, and UTC hours."""
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +49,25 @@ def in_period(start: datetime, end: datetime) -> Column:
     return (F.col("ts") >= utc(start)) & (F.col("ts") < utc(end))
 
 
+def covering_days(days: Iterable[date], max_periods: int = 32) -> Column:
+    """A filter on ``ts`` that keeps at least these days, as ranges that a scan can skip data by.
+
+    If the days are scattered, only the widest gaps between them are left out.
+    """
+    days = sorted(days)
+    if not days:
+        return F.lit(False)
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > DAY]
+    gaps = sorted(nlargest(max_periods - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    firsts, lasts = [days[0], *(gap[1] for gap in gaps)], [*(gap[0] for gap in gaps), days[-1]]
+    return F.expr(
+        " OR ".join(
+            f"ts BETWEEN TIMESTAMP '{first} 00:00:00Z' AND TIMESTAMP '{last} 23:59:59.999999Z'"
+            for first, last in zip(firsts, lasts, strict=True)
+        )
+    )
+
+
 def clock_within(tolerance: timedelta) -> Column:
     """Whether ``ts`` is close enough to ``received_at``, either way, to be believed."""
     return F.abs(elapsed("ts", "received_at")) <= micros(tolerance)

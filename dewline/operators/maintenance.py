@@ -6,24 +6,24 @@ therefore leaves whole tables, and running it again finishes it.
 
 import logging
 from collections import Counter
-from collections.abc import Collection
 from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.times import DAY, ts_hour, utc
+from dewline.functions.times import DAY, covering_days, ts_hour, utc
 from dewline.operators.rollup import (
     DEVICE_HOUR,
     closed_rows,
     covered_counts,
     missing_hours,
+    pending_hours,
     repaired_hours,
 )
 from dewline.settings import LifecyclePolicy
 from dewline.sources.scratch import materialize
-from dewline.sources.table import Table
+from dewline.sources.table import Table, Version
 from dewline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,36 +71,35 @@ def upsert_rows(table: Table, rows: DataFrame, key: list[str]) -> int:
 def append_closed_hours(measurements: DataFrame, hourly: Table, as_of: datetime) -> int:
     """Add the closed device-hours that the table lacks, and return their number.
 
-    A stored hour is never revised; ``upsert_hourly`` repairs those that got late rows.
+    A stored hour is never revised; ``upsert_hourly`` repairs those that got late rows. The days
+    with missing hours are found from two columns, and only their metrics are read.
     """
-    return _append_hours(measurements, hourly, as_of, days=None, marks={})
+    before = hourly.version()
+    stored = hourly.read(before.parts)
+    days = rows_per_day(pending_hours(measurements, stored, as_of), "ts_hour")
+    fresh = missing_hours(measurements.where(covering_days(days)), stored, as_of)
+    return _append_hours(hourly, before, fresh, marks={})
 
 
 def roll_up_new_days(warehouse: Warehouse, as_of: datetime) -> int:
     """``append_closed_hours`` on just the days that got rows or were open since the last time."""
-    raw, marks = warehouse.measurements, warehouse.hourly.version().marks
-    current = raw.version()
-    seen, open_day = marks.get(_RAW_VERSION, 0), date.fromordinal(marks.get(_OPEN_DAY, 1))
+    raw, hourly = warehouse.measurements, warehouse.hourly
+    current, before = raw.version(), hourly.version()
+    seen = before.marks.get(_RAW_VERSION, 0)
+    open_day = date.fromordinal(before.marks.get(_OPEN_DAY, 1))
     days = {day for (_, day), added in current.parts.items() if added > seen or day >= open_day}
-    return _append_hours(
+    fresh = missing_hours(
         raw.read([part for part in current.parts if part.day in days]),
-        warehouse.hourly,
+        hourly.read([part for part in before.parts if part.day in days]),
         as_of,
-        days,
-        marks={_RAW_VERSION: current.number, _OPEN_DAY: utc(as_of).toordinal()},
     )
+    marks = {_RAW_VERSION: current.number, _OPEN_DAY: utc(as_of).toordinal()}
+    return _append_hours(hourly, before, fresh, marks)
 
 
-def _append_hours(
-    measurements: DataFrame,
-    hourly: Table,
-    as_of: datetime,
-    days: Collection[date] | None,
-    marks: dict[str, int],
-) -> int:
-    before = hourly.version()
-    stored = hourly.read([part for part in before.parts if days is None or part.day in days])
-    new = hourly.stage(missing_hours(measurements, stored, as_of))
+def _append_hours(hourly: Table, before: Version, fresh: DataFrame, marks: dict[str, int]) -> int:
+    """The commit fails if the table has changed, since then some hours may no longer be missing."""
+    new = hourly.stage(fresh)
     hourly.commit(new, marks=marks, based_on=before)
     added = hourly.read(new).count()
     log.info("added %d hourly rows", added)
@@ -173,19 +172,23 @@ def _expire(table: Table, cutoff: datetime, tiebreak: str, limit: int | None) ->
     sizes = rows_per_day(expired, table.dated_by)
     found = sum(sizes.values())
     deleted = found if limit is None else min(found, limit)
-    if not deleted:
-        return Expiry(table.read([]), 0, found)
-    quota = deleted
-    for last_day in sorted(sizes):
-        if sizes[last_day] >= quota:
-            break
-        quota -= sizes[last_day]
-    boundary = table.read([part for part in parts if part.day == last_day])
-    if deleted < found:
-        doomed = _up_to_row(boundary, table.dated_by, tiebreak, quota)
-    table.replace([part for part in parts if part.day <= last_day], boundary.where(~doomed))
+    if deleted:
+        last_day, rank = _locate(sizes, deleted)
+        boundary = table.read([part for part in parts if part.day == last_day])
+        if deleted < found:
+            doomed = _up_to_row(boundary, table.dated_by, tiebreak, rank)
+        table.replace([part for part in parts if part.day <= last_day], boundary.where(~doomed))
     log.info("expired %d rows of %s; %d wait", deleted, table.folder.path, found - deleted)
-    return Expiry(expired.where(doomed), deleted, found - deleted)
+    return Expiry(expired.where(doomed) if deleted else table.read([]), deleted, found - deleted)
+
+
+def _locate(sizes: dict[date, int], rank: int) -> tuple[date, int]:
+    """The day of the row that has this rank in time, and the row's rank within that day."""
+    for day, size in sorted(sizes.items()):
+        if rank <= size:
+            return day, rank
+        rank -= size
+    raise ValueError("there are fewer rows than the rank")
 
 
 def _up_to_row(rows: DataFrame, time: str, tiebreak: str, rank: int) -> Column:

@@ -25,11 +25,21 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``SESSION_SETTINGS`` to a session that was made elsewhere, and return it."""
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    # A stream keeps one state store per partition, and Spark's default of 200 swamps one machine.
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 

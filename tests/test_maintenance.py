@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from dewline import schemas
+from dewline.functions.times import covering_days
 from dewline.operators import maintenance
 from dewline.operators.frames import backfill_from_frames
 from dewline.operators.rollup import hourly_rollup
@@ -47,6 +48,14 @@ def test_means_are_rounded_once_but_the_battery_charge_twice():
     assert hour["battery_percentage"] == Decimal("0.01")
 
 
+@pytest.mark.parametrize(("max_periods", "kept"), [(3, [0, 1, 3, 8]), (2, [0, 1, 2, 3, 8])])
+def test_scattered_days_are_covered_by_few_ranges(max_periods, kept):
+    edges = [at(days=day + end, milliseconds=-end) for day in range(-1, 10) for end in (0, 1)]
+    wanted = covering_days([at(days=day).date() for day in (8, 0, 3, 1)], max_periods)
+    found = values(measurements(*({"ts": ts} for ts in edges)).where(wanted), "ts")
+    assert [(ts - at()).days for ts in found] == sorted(kept * 2)
+
+
 def test_a_late_row_survives_compaction_and_is_not_rolled_up_alone(warehouse):
     raw, hourly = warehouse.measurements, warehouse.hourly
     raw.append(measurements({"temperature": 1}, {"temperature": 3}))

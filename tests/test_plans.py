@@ -2,14 +2,17 @@
 
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.times import covering_days
 from dewline.operators.ordered import BLOCK_ROWS_SETTING, Ordering
 from dewline.operators.relational import lookup
 from dewline.plans import dashboards, lifecycle, messages, monitoring
+from dewline.sources.dataset import Dataset
 
 # The JVM leaves methods with more bytecode than this to its interpreter.
 JIT_LIMIT = 8000
@@ -54,6 +57,10 @@ def test_time_filters_and_column_choices_reach_the_scan(spark, small_data):
     assert "LessThan(ts," in plan
     assert "ReadSchema: struct<ts:timestamp,device_fk:bigint,received_at:timestamp>" in plan
 
+    days = covering_days([date(1970, 1, 1), date(2025, 3, 9)])
+    plan = explained(Dataset(spark, small_data).measurements.where(days))
+    assert "Or(And(GreaterThanOrEqual(ts," in plan
+
 
 @pytest.mark.parametrize(
     "job",
