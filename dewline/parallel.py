@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal scanned rows out by a unique key, if they are too few to give most cores a split.
+    """Deal rows out by a fine-grained key, if their scan has too few splits for most cores.
 
     It pays before parsing, which costs far more than reading. A large input is not shuffled.
     """
