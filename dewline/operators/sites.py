@@ -1,13 +1,11 @@
 """Physical sites: the connected components of who hears whom."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.operators.ordered import block_rows
+from dewline.operators.components import connected_components
 from dewline.operators.registry import device_pairs
 from dewline.operators.relational import lookup
-from dewline.sources.scratch import materialize
 
 
 def gateway_sites(devices: DataFrame) -> DataFrame:
@@ -28,57 +26,7 @@ def with_components(links: DataFrame) -> DataFrame:
     # Joining each of a tag's gateways to the least of them connects as much as all pairs would.
     hubs = links.groupBy("device_id").agg(F.expr("min(gateway_id) AS hub"))
     edges = lookup(links, hubs, "device_id", "inner").selectExpr("hub AS a", "gateway_id AS b")
-    labels = _components(edges).withColumnRenamed("node", "gateway_id")
+    labels = connected_components(edges).withColumnRenamed("node", "gateway_id")
     return links.join(labels, "gateway_id", "left").withColumn(
         "component", F.coalesce("component", "gateway_id")
     )
-
-
-def _components(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """``(node, component)`` for the nodes of the ``(a, b)`` edges, by randomised contraction.
-
-    Every node merges into the neighbour, or itself, with the least hash. That shrinks any graph,
-    even a long chain, by a constant share per pass (Bögeholz, Brand and Todor, 2020). Once what is
-    left is no more than one block of rows, further passes would cost more than they share out.
-    """
-    edges = materialize(
-        edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    )
-    if edges.count() <= block_rows(edges.sparkSession):
-        return materialize(_label_remainder(edges))
-    leaders = materialize(
-        edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
-        .groupBy("node")
-        .agg(F.expr(f"min(struct(xxhash64(other, {depth}), other)).other AS leader"))
-    )
-    contracted = (
-        edges.join(leaders.selectExpr("node AS a", "leader AS leader_a"), "a")
-        .join(leaders.selectExpr("node AS b", "leader AS leader_b"), "b")
-        .selectExpr("leader_a AS a", "leader_b AS b")
-    )
-    above = _components(contracted, depth + 1).withColumnRenamed("node", "leader")
-    return materialize(
-        leaders.join(above, "leader", "left").selectExpr(
-            "node", "coalesce(component, leader) AS component"
-        )
-    )
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def union_find(batches):
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parents[root(b)] = root(a)
-        nodes = list(parents)
-        if nodes:
-            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node string, component string")

@@ -1,6 +1,7 @@
 """Spark sessions, and the session settings that the library's results depend on."""
 
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,9 @@ def configure(spark: SparkSession) -> SparkSession:
     # A stream keeps one state store per partition, and Spark's default of 200 swamps one machine.
     if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    # Local Python workers then find the package even if it is not installed.
+    if is_local(spark):
+        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[1]))
     return spark
 
 

@@ -42,6 +42,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and also give the number of rows, which the files' footers hold."""
+    stored = materialize(rows)
+    return stored, stored.count()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions in the block use. Lost blocks are recomputed."""
