@@ -83,6 +83,7 @@ def temperature_excursions(
 ) -> DataFrame:
     """Each unbroken episode on one side of a device's limits. A longer gap ends an episode."""
     rows = monitored_temperatures(measurements, monitored_devices(devices, placements))
+    rows = rows.select("id", "device_fk", "ts", "temperature", "side")
     order = Ordering.fit(measurements)
     continues = (
         f"side = previous.side AND unix_micros(ts) - unix_micros(previous.ts) <= {micros(max_gap)}"

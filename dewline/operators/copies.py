@@ -24,7 +24,7 @@ def dedupe_across_gateways(
         "measurement_sequence_number IS NULL AS alone",
         "coalesce(measurement_sequence_number, id) AS serial",
     )
-    order = Ordering.fit(rows, ["device_id"], subkey=["alone", "serial"])
+    order = Ordering.fit(rows, ["device_id", "alone", "serial"])
     near = f"unix_micros(ts) - unix_micros(previous.ts) <= {micros(tolerance)}"
     return (
         order.runs(order.previous(rows, "ts"), near)

@@ -12,8 +12,9 @@ from dewline.functions.topics import STATUS_SUFFIX, topic_id
 from dewline.operators.ordered import Frame, Ordering, total
 from dewline.operators.payloads import PAYLOAD_TEXT
 from dewline.operators.registry import device_pairs
-from dewline.operators.relational import lookup, with_computed_once
+from dewline.operators.relational import with_computed_once
 from dewline.settings import IngestSettings
+from dewline.sources.scratch import materialize
 
 
 def fleet_summary(measurements: DataFrame, devices: DataFrame) -> DataFrame:
@@ -76,8 +77,8 @@ def gateway_clock_offsets(
     lags = measurements.join(device_pairs(devices), "device_fk").selectExpr(
         "gateway_id", f"({lag} - pmod({lag}, 1000)) DIV 1000 AS lag_ms"
     )
-    histogram = lags.groupBy("gateway_id", "lag_ms").count()
-    order = Ordering.fit(lags, ["gateway_id"], "lag_ms", tiebreak="lag_ms")
+    histogram = materialize(lags.groupBy("gateway_id", "lag_ms").count())
+    order = Ordering.fit(histogram, ["gateway_id"], "lag_ms", tiebreak="lag_ms")
     ranked = order.running(
         order.running(histogram, up_to=total("count")), Frame.AFTER_TIES, above=total("count")
     )
@@ -87,7 +88,7 @@ def gateway_clock_offsets(
     )
     is_late = f"lag_ms - median_lag_ms > {micros(lateness) // 1000}"
     return (
-        lookup(histogram, percentiles, "gateway_id", "inner")
+        histogram.join(materialize(percentiles), "gateway_id")
         .groupBy("gateway_id", "median_lag_ms", "p99_lag_ms")
         .agg(F.expr("sum(count) AS readings"), F.expr(f"sum(IF({is_late}, count, 0)) AS late"))
         .selectExpr(

@@ -49,7 +49,7 @@ def hourly_movement(measurements: DataFrame, max_gap: timedelta = DAY) -> DataFr
     ``movements`` adds up the counter's steps, also from the hour before, but not over a gap longer
     than ``max_gap``, in which it may have wrapped any number of times.
     """
-    rows = measurements.where("movement_counter IS NOT NULL")
+    rows = measurements.select("id", "device_fk", "ts", "movement_counter").dropna()
     step = f"""IF(unix_micros(ts) - unix_micros(previous.ts) <= {micros(max_gap)},
         pmod(movement_counter - previous.movement_counter, {MOVEMENT_MODULUS}), 0)"""
     return (

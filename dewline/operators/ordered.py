@@ -1,33 +1,31 @@
 """Neighbours and running aggregates within a key, without giving one task a whole hot key.
 
 ``Window.partitionBy(device)`` sorts all of a device's rows in one task, and a flooding device can
-hold a large share of the table. ``Ordering.fit`` finds such keys and cuts their rows into blocks
-of about equal size, however they are spread over time and even if all share one timestamp. Windows
-then run per block, and a summary with one row per block carries values over the cuts. The cuts
-decide only where work is done: results are exact wherever they fall.
+hold a large share of the table. ``Ordering.fit`` cuts each such key, however many there are, into
+blocks of about equal size, even if all its rows share one timestamp. Windows then run per block,
+and a summary with one row per block carries values over the cuts. The cuts decide only where work
+is done: results are exact wherever they fall.
 
 With no hot key, each operation is one ordinary window.
 """
 
 import itertools
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from enum import Enum, auto
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dewline.functions.sql_text import constant, let
+from dewline.sources.scratch import cached, materialize
 
 BLOCK_ROWS_SETTING = "spark.dewline.blockRows"
 DEFAULT_BLOCK_ROWS = 500_000
 
-# These bound what a plan carries. Only the largest keys are split, which leaves any other key with
-# less than 1/4096 of the rows. Beyond 20,000 blocks, the blocks grow instead of their number.
-_MAX_HOT_KEYS = 4096
-_MAX_BLOCKS = 20_000
-_PROBES_PER_BLOCK = 50
+MAX_BROADCAST_CUTS = 4_000_000
 
+_PROBES_PER_BLOCK = 50
+_LEAST = f"{-(2**63)}L"
 _START = Window.unboundedPreceding
 _serials = itertools.count()
 
@@ -67,31 +65,26 @@ def highest(value: str) -> Fold:
 
 
 class _Cuts(NamedTuple):
-    key_hashes: list[int]
-    positions: list[int]
-    tiebreaks: list[int]
+    """One row per hot key, with its ``_key_hash`` and up to ``most`` sorted ``_cuts``."""
+
+    table: DataFrame
+    most: int
 
 
 class Ordering:
     """An order of rows within each key, made by ``fit``.
 
     Its methods leave helper columns behind, so that consecutive calls share one shuffle and sort.
+    If there are hot keys, the first call stores its input, so give it only the columns needed.
     """
 
     def __init__(self, group: Sequence[str], position: str, tiebreak: str, cuts: _Cuts | None):
         serial = next(_serials)
-        self._group = list(group)
+        self._group, self._cuts = list(group), cuts
         self._order = [f"_position{serial}", f"_tiebreak{serial}"]
         self._block = [f"_slot{serial}", f"_shard{serial}"] if cuts else []
+        self._is_hot = f"_hot{serial}"
         self._helpers = [f"{position} AS {self._order[0]}", f"{tiebreak} AS {self._order[1]}"]
-        if cuts:
-            slot, shard = self._block
-            at, tie = self._order
-            self._is_hot = _is_among(group, cuts.key_hashes)
-            self._helpers += [
-                f"IF({self._is_hot}, {_slot_among(cuts.positions, at)}, 0) AS {slot}",
-                f"IF({slot} % 2 = 1, {_slot_among(cuts.tiebreaks, tie)}, 0) AS {shard}",
-            ]
 
     @classmethod
     def fit(
@@ -100,24 +93,33 @@ class Ordering:
         key: Sequence[str] = ("device_fk",),
         position: str = "unix_micros(ts)",
         tiebreak: str = "id",
-        subkey: Sequence[str] = (),
     ) -> "Ordering":
         """Look for hot keys in ``rows``. The defaults order each device's measurements by time.
 
+        As in a range partitioning, one scan draws a few probes per block, which place the cuts.
+
         Args:
             rows: The rows to order, or cheaper ones that are distributed alike.
             key: Columns, never null, within which rows are ordered.
             position: SQL for the whole number by which rows are ordered.
             tiebreak: SQL for a whole number that orders rows of equal position.
-            subkey: Further key columns, so fine that they are counted only within hot keys.
         """
-        group, hot = [*key, *subkey], _hot_keys(rows, key)
-        if hot and subkey:
-            hot = _hot_keys(rows.where(_is_among(key, hot)), group)
-        if not hot:
-            return cls(group, position, tiebreak, None)
-        cuts = _find_cuts(rows.where(_is_among(group, hot)), hot, position, tiebreak)
-        return cls(group, position, tiebreak, cuts)
+        size = block_rows(rows.sparkSession)
+        per_block = min(size, _PROBES_PER_BLOCK)
+        places = rows.selectExpr(
+            f"xxhash64({', '.join(key)}) AS _key_hash",
+            f"bigint({position}) AS position",
+            f"coalesce(bigint({tiebreak}), {_LEAST}) AS tiebreak",
+        )
+        with cached(places.sample(per_block / size, seed=0)) as probes:
+            sizes = probes.groupBy("_key_hash").count().where(F.col("count") > per_block)
+            largest, in_all = sizes.agg(F.max("count"), F.sum("count")).first()
+            if largest is None:
+                return cls(key, position, tiebreak, None)
+            table = materialize(_cuts_per_key(probes, per_block))
+        if 2 * in_all // per_block <= MAX_BROADCAST_CUTS:
+            table = F.broadcast(table)
+        return cls(key, position, tiebreak, _Cuts(table, 2 * largest // per_block))
 
     def previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, a struct of the preceding row's columns; null on a key's first row."""
@@ -136,7 +138,8 @@ class Ordering:
     ) -> DataFrame:
         """Add one column per fold, aggregated over the frame; null where that has no value."""
         window = _framed(Window.partitionBy(*self._group, *self._block), self._order, frame)
-        local = self._spread(rows).withColumns(
+        rows, spread = self._placed(rows)
+        local = spread.withColumns(
             {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
         )
         if not self._block:
@@ -165,7 +168,8 @@ class Ordering:
     ) -> DataFrame:
         values = F.struct(*columns)
         window = Window.partitionBy(*self._group, *self._block).orderBy(*self._order)
-        local = self._spread(rows).withColumn(name, shift(values).over(window))
+        rows, spread = self._placed(rows)
+        local = spread.withColumn(name, shift(values).over(window))
         if not self._block:
             return local
         edges = self._summarize(rows, edge(values, F.struct(*self._order)).alias("_edge"))
@@ -176,25 +180,43 @@ class Ordering:
             .drop("_carried")
         )
 
-    def _with_helpers(self, rows: DataFrame) -> DataFrame:
+    def _placed(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Rows with helpers, and the same shuffled by block: a window would settle for by key."""
         if self._order[0] in rows.columns:
-            return rows
-        return rows.selectExpr("*", *self._helpers)
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Rows with helpers, shuffled by block: a window would settle for a shuffle by key."""
-        placed = self._with_helpers(rows)
-        if placed is rows or not self._block:
-            return placed
-        return placed.repartition(*self._group, *self._block)
+            return rows, rows
+        rows = rows.selectExpr("*", *self._helpers)
+        if not self._cuts:
+            return rows, rows
+        rows = materialize(self._with_blocks(rows))
+        return rows, rows.repartition(*self._group, *self._block)
+
+    def _with_blocks(self, rows: DataFrame) -> DataFrame:
+        """A binary search in the key's cuts, unrolled so that generated code need not copy them."""
+        (at, tie), (slot, shard) = self._order, self._block
+        searched = (
+            rows.withColumn("_key_hash", F.xxhash64(*self._group))
+            .join(self._cuts.table, "_key_hash", "left")
+            .withColumn(shard, F.lit(0))
+        )
+        for step in (1 << bit for bit in reversed(range(self._cuts.most.bit_length()))):
+            cut = f"get(_cuts, {shard} + {step - 1})"
+            passed = f"""{cut}.position < {at}
+                OR ({cut}.position = {at} AND {cut}.tiebreak <= coalesce({tie}, {_LEAST}))"""
+            searched = searched.withColumn(shard, F.expr(f"{shard} + IF({passed}, {step}, 0)"))
+        return searched.selectExpr(
+            "* EXCEPT (_key_hash, _cuts)",
+            f"coalesce(get(_cuts, {shard} - 1).slot, 0) AS {slot}",
+            f"_cuts IS NOT NULL AS {self._is_hot}",
+        )
 
     def _summarize(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        hot = self._with_helpers(rows).where(self._is_hot)
-        return hot.groupBy(*self._group, *self._block).agg(*aggregates)
+        return rows.where(self._is_hot).groupBy(*self._group, *self._block).agg(*aggregates)
 
     def _carry(self, local: DataFrame, summary: DataFrame, value: Column) -> DataFrame:
+        """The summary is stored, so that further steps do not compute it again."""
         block = [*self._group, *self._block]
-        return local.join(summary.select(*block, value.alias("_carried")), block, "left")
+        carried = materialize(summary.select(*block, value.alias("_carried")))
+        return local.join(carried, block, "left")
 
 
 def _framed(window: WindowSpec, order: Sequence[str], frame: Frame) -> WindowSpec:
@@ -209,39 +231,28 @@ def _framed(window: WindowSpec, order: Sequence[str], frame: Frame) -> WindowSpe
             return window.orderBy(F.desc(order[0])).rangeBetween(_START, -1)
 
 
-def _is_among(key: Sequence[str], hashes: Iterable[int]) -> str:
-    return f"xxhash64({', '.join(key)}) IN ({', '.join(f'{value}L' for value in hashes)})"
-
-
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The row counts of the keys that outgrow a block, by hash."""
-    sizes = rows.groupBy(F.xxhash64(*key)).count().where(f"count > {block_rows(rows.sparkSession)}")
-    return dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+def _cuts_per_key(probes: DataFrame, per_block: int) -> DataFrame:
+    """Per hot key, the sorted ``(position, tiebreak, slot)`` at which its blocks begin.
 
-
-def _find_cuts(hot_rows: DataFrame, sizes: dict[int, int], position: str, tiebreak: str) -> _Cuts:
-    """Quantiles of the positions and of the tiebreaks, one block apart.
-
-    As in a range partitioning, a few probes per block place the cuts. No result depends on them.
+    A cut moves back to the start of its position, unless several fall on one position. That one is
+    *crowded*: it gets an odd slot to itself, within which the cuts stay.
     """
-    count = sum(sizes.values())
-    blocks = min(count // block_rows(hot_rows.sparkSession) + 1, _MAX_BLOCKS)
-    shares = constant([n / blocks for n in range(1, blocks)], "array<double>")
-    quantiles = (
-        f"percentile_approx(bigint({number}), {shares}, {10 * blocks})"
-        for number in (position, tiebreak)
-    )
-    probes = hot_rows.sample(min(1.0, blocks * _PROBES_PER_BLOCK / count), seed=0)
-    positions, tiebreaks = probes.selectExpr(*quantiles).first()
-    return _Cuts(sorted(sizes), sorted(set(positions)), sorted(set(tiebreaks)))
-
-
-def _slot_among(cuts: Sequence[int], column: str) -> str:
-    """SQL for a binary search in sorted cuts: odd results are on a cut, even ones between two."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    passed = (
-        f"aggregate(array({steps}), 0,"
-        f" (_n, _step) -> IF(get(_cuts, _n + _step - 1) <= {column}, _n + _step, _n),"
-        f" _n -> 2 * _n - IF(get(_cuts, _n - 1) = {column}, 1, 0))"
+    key = Window.partitionBy("_key_hash")
+    at_position = key.orderBy("position").rangeBetween(0, 0)
+    rank, size = F.row_number().over(key.orderBy("position", "tiebreak")), F.count("*").over(key)
+    stride = size / F.ceil(size / per_block)
+    edges = f"""stack(3, position, {_LEAST}, crowded,
+        IF(crowded, position, NULL), tiebreak, true,
+        IF(crowded, try_add(position, 1), NULL), {_LEAST}, false
+    ) AS (position, tiebreak, crowded)"""
+    slot = 2 * F.dense_rank().over(key.orderBy("position"))
+    return (
+        probes.withColumn("cut", F.floor((rank - 1) / stride) > F.floor(F.abs(rank - 2) / stride))
+        .where("cut")
+        .withColumn("crowded", F.count("*").over(at_position) > 1)
+        .selectExpr("_key_hash", edges)
+        .where("position IS NOT NULL")
+        .withColumn("slot", slot + F.max("crowded").over(at_position).cast("int"))
+        .groupBy("_key_hash")
+        .agg(F.expr("array_sort(collect_set(struct(position, tiebreak, slot))) AS _cuts"))
     )
-    return let("_cuts", constant(cuts, "array<bigint>"), passed)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dewline.functions.sql_text import whole_units
 from dewline.functions.times import DAY, HOUR, clock_within, elapsed, micros, utc
 from dewline.operators.ordered import Ordering
-from dewline.operators.relational import lookup
 from dewline.sources.scratch import materialize
 
 # Sequence numbers run from 0 to 65534 and then start again.
@@ -97,8 +96,9 @@ def stuck_sensors(
     measurements: DataFrame, min_times: int = 5, min_duration: timedelta = 3 * HOUR
 ) -> DataFrame:
     """Long runs in which a device reported exactly the same temperature."""
-    order = Ordering.fit(measurements)
-    rows = order.previous(measurements.where("temperature IS NOT NULL"), "temperature", "ts")
+    series = measurements.select("id", "device_fk", "ts", "temperature").dropna()
+    order = Ordering.fit(series)
+    rows = order.previous(series, "temperature", "ts")
     same = "temperature = previous.temperature"
     return (
         order.runs(rows, same)
@@ -122,7 +122,7 @@ def reporting_gaps(measurements: DataFrame, factor: float = 3) -> DataFrame:
     The median comes from a histogram. Distinct intervals must add up to no more than the device's
     history, so two years can hold at most about 355,000 of them.
     """
-    rows = measurements.where(clock_within(CLOCK_TOLERANCE))
+    rows = measurements.where(clock_within(CLOCK_TOLERANCE)).select("id", "device_fk", "ts")
     intervals = (
         Ordering.fit(measurements)
         .previous(rows, "ts")
@@ -144,7 +144,7 @@ def reporting_gaps(measurements: DataFrame, factor: float = 3) -> DataFrame:
         .groupBy("device_fk")
         .agg(F.expr("min(gap_ms) AS usual_ms"))
     )
-    return lookup(intervals, usual, "device_fk", "inner").where(f"gap_ms > {factor} * usual_ms")
+    return intervals.join(materialize(usual), "device_fk").where(f"gap_ms > {factor} * usual_ms")
 
 
 def packet_loss(measurements: DataFrame, restart_step: int = 10_000) -> DataFrame:

@@ -70,3 +70,12 @@ def test_no_block_of_a_hot_key_is_much_larger_than_asked(spark, set_conf, positi
     placed = Ordering.fit(rows, ["key"], position).previous(rows, "id")
     block = [name for name in placed.columns if name.startswith(("key", "_slot", "_shard"))]
     assert placed.groupBy(*block).count().agg(F.max("count")).first()[0] < 4000
+
+
+def test_many_hot_keys_are_each_cut_into_blocks_of_the_size_asked(spark, set_conf):
+    set_conf(BLOCK_ROWS_SETTING, 500)
+    rows = spark.range(200 * 4 * 500).selectExpr("id", "id % 200 AS key")
+    placed = Ordering.fit(rows, ["key"], "id").previous(rows, "id")
+    block = [name for name in placed.columns if name.startswith(("key", "_slot", "_shard"))]
+    mean, largest = placed.groupBy(*block).count().agg(F.avg("count"), F.max("count")).first()
+    assert 400 <= mean <= 550 and largest < 1000
