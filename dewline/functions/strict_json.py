@@ -20,18 +20,77 @@ PLAIN_NUMBER = r"-?(?!0\d)\d+(?:\.\d+)?"
 BY_PATTERN = "{"
 BY_PARSER = "parsed"
 
+# Spark's parser refuses 1000 levels of nesting and numbers of 1000 digits, and its writer puts a
+# number that overflows a double in quotes. Such a value is parsed as a *stand-in*: an array of one
+# string, which holds the value's text in hex between two of these arbitrary marks.
+_MARK = "stand-in:3b1f6c0e9a7d4e52:"
+_LAYER_DEPTH = 100
+_LONG_NUMBER = r"\d{200}"
+_HUGE_NUMBER = r'(?<![\w"])\d[\d.]*+[eE]\+?+\d{3}'
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|\s++|.'
 
-def parse_strict(text: str) -> str:
+
+def parse_strict(text: str, keep_overflows: bool = False) -> str:
     """The variant for text that is exactly one standard JSON value, else null.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    ``[text, checksum]``: the checksum is the second element only if nothing came in between.
+    A number too large for a double becomes infinite, or with ``keep_overflows`` a stand-in, which
+    ``json_text`` writes as a number again. Only a text that may need stand-ins is searched for
+    them.
+    """
+    suspect = f"{_LONG_NUMBER}|{_HUGE_NUMBER}" if keep_overflows else _LONG_NUMBER
+    too_deep = rf"direct IS NULL AND regexp_count({text}, r'[\[{{]') > {_LAYER_DEPTH}"
+    careful = let("layered", _with_stand_ins(text, keep_overflows), _parse_whole("layered"))
+    either = f"IF({too_deep} OR {text} RLIKE r'{suspect}', {careful}, direct)"
+    return let("direct", _parse_whole(text), either)
+
+
+def json_text(value: str) -> str:
+    """Compact JSON for a value from ``parse_strict``, with its stand-ins restored."""
+    pieces = rf"""split(written, r'\["{_MARK}|{_MARK}"\]')"""
+    restored = f"transform({pieces}, (piece, nth) -> IF(nth % 2 = 1, string(unhex(piece)), piece))"
+    either = f"IF(contains(written, '{_MARK}'), array_join({restored}, ''), written)"
+    return let("written", f"to_json({value})", either)
+
+
+def _parse_whole(text: str) -> str:
+    """Spark's parser stops after the first value and ignores what follows.
+
+    So the text is parsed as ``[text, checksum]``: the checksum is the second element only if
+    nothing came in between.
     """
     wrapped = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
     intact = f"try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64({text})"
     return let("wrapped", wrapped, f"IF({intact}, variant_get(wrapped, '$[0]'), NULL)")
 
 
+def _stand_in(text: str) -> str:
+    return f"""'["{_MARK}' || hex({text}) || '{_MARK}"]'"""
+
+
+def _with_stand_ins(text: str, keep_overflows: bool) -> str:
+    """The same JSON within the parser's limits, or text that is no JSON if it was none.
+
+    Long numbers become the nearest double. Every ``_LAYER_DEPTH`` levels a new layer of text is
+    begun, which Spark parses by itself when it closes. The innermost layer is the first.
+    """
+    nearest = "replace(string(try_cast(token AS DOUBLE)), 'Infinity', '1e999')"
+    overflow = _stand_in(nearest) if keep_overflows else nearest
+    shortened = rf"""CASE WHEN NOT token RLIKE r'\A-?\d' THEN token
+        WHEN endswith({nearest}, '1e999') THEN {overflow}
+        WHEN length(token) >= 200 THEN {nearest} ELSE token END"""
+    at_layer = f"greatest(read.depth, read.depth + step) % {_LAYER_DEPTH} = 0"
+    closed = _stand_in(json_text("try_parse_json(read.layers[0] || token)"))
+    outer = "slice(read.layers, {}, size(read.layers))".format
+    layers = f"""CASE WHEN step > 0 AND {at_layer} THEN concat(array(token), read.layers)
+        WHEN step < 0 AND {at_layer} THEN concat(array(get(read.layers, 1) || {closed}), {outer(3)})
+        ELSE concat(array(read.layers[0] || {shortened}), {outer(2)}) END"""
+    step = "int(token IN ('[', '{')) - int(token IN (']', '}'))"
+    return f"""aggregate(regexp_extract_all({text}, r'{_TOKEN}', 0),
+        (0 AS depth, array(nullif('', '-')) AS layers),
+        (read, token) -> {let("step", step, f"(read.depth + step AS depth, {layers} AS layers)")},
+        read -> IF(read.depth = 0, read.layers[0], NULL))"""
+
+
 def json_type(value: str) -> str:
     """A variant's JSON type: object, array, string, number, boolean or the word null."""
     return let(
@@ -68,12 +127,10 @@ def member_texts(text: str, usual: Mapping[str, str]) -> Column:
     groups = r"\t".join(f"${number}" for number in range(1, len(usual) + 2))
     by_pattern = rf"split(regexp_replace(json, r'{pattern}', '{groups}'), '\t')"
 
-    # to_json would put a number too large for a double in quotes, making it a string.
-    value_text = """IF(schema_of_variant(member) = 'DOUBLE',
-        replace(string(member), 'Infinity', '1e999'), coalesce(to_json(member), ''))"""
     keys = ", ".join(f"'{key}'" for key in usual)
-    texts = f"transform(array({keys}), key -> {let('member', 'found[key]', value_text)})"
+    texts = f"transform(array({keys}), key -> coalesce({json_text('found[key]')}, ''))"
     marked = f"IF(found IS NULL, array(), concat(array('{BY_PARSER}'), {texts}))"
     of_root = f"IF(root IS NULL, NULL, {let('found', members('root'), marked)})"
-    either = f"IF(cut[0] = '{BY_PATTERN}', cut, {let('root', parse_strict('json'), of_root)})"
+    root = parse_strict("json", keep_overflows=True)
+    either = f"IF(cut[0] = '{BY_PATTERN}', cut, {let('root', root, of_root)})"
     return F.expr(let("json", text, let("cut", by_pattern, either)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.sql_text import constant, let
-from dewline.functions.strict_json import json_type, members, parse_strict
+from dewline.functions.strict_json import json_text, json_type, members, parse_strict
 from dewline.operators.relational import with_computed_once
 
 FALLBACK_NAME = "gw_cfg"
@@ -45,7 +45,8 @@ def _as_text(value: str, kind: str) -> str:
     digits = f"""coalesce(string(try_cast({value} AS DECIMAL(38,0))),
         format_string('%.0f', try_cast({value} AS DOUBLE)))"""
     return f"""CASE WHEN {value} IS NULL OR {kind} = 'object' THEN NULL
-        WHEN {kind} = 'integer' THEN {digits} ELSE string({value}) END"""
+        WHEN {kind} = 'integer' THEN {digits}
+        WHEN {kind} = 'array' THEN {json_text(value)} ELSE string({value}) END"""
 
 
 def _rule_list(rules: DataFrame) -> str:

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.sql_text import compiled_apart
-from dewline.functions.strict_json import BY_PATTERN, PLAIN_NUMBER, PLAIN_STRING, member_texts
+from dewline.functions.strict_json import (
+    BY_PATTERN,
+    PLAIN_NUMBER,
+    PLAIN_STRING,
+    json_text,
+    member_texts,
+    parse_strict,
+)
 from dewline.functions.topics import STATUS_SUFFIX
 from dewline.operators.relational import with_computed_once
 from dewline.settings import IngestSettings
@@ -66,8 +73,8 @@ def _value(text: str, kind: str) -> str:
     if kind == "number":
         return f"IF({_is_number(text)}, try_cast({text} AS DOUBLE), NULL)"
     if kind == "array":
-        elements = f"try_cast(parse_json({text}) AS ARRAY<VARIANT>)"
-        texts = f"transform({elements}, element -> coalesce(to_json(element), 'null'))"
+        elements = f"try_cast({parse_strict(text, keep_overflows=True)} AS ARRAY<VARIANT>)"
+        texts = f"transform({elements}, element -> coalesce({json_text('element')}, 'null'))"
         return f"IF({text} IN ('', '[]'), array(), {texts})"
     if kind == "time":
         digits = f"regexp_replace({_unquoted(text)}, r'{_SPACE}', '')"

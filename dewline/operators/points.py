@@ -72,6 +72,11 @@ def _escaped(column: str) -> str:
     return column
 
 
+def _number(column: str) -> str:
+    """Line protocol has no word for infinity, so it is written as a number that overflows."""
+    return f"replace(string({column}), 'Infinity', '1e999')"
+
+
 def to_lines(readings: DataFrame, measurement: str = MEASUREMENT_NAME) -> DataFrame:
     """One line of line protocol, in ``value``, per reading that has any field.
 
@@ -81,7 +86,7 @@ def to_lines(readings: DataFrame, measurement: str = MEASUREMENT_NAME) -> DataFr
         F.expr(f"IF({column} = '', NULL, '{tag}=' || {_escaped(column)})")
         for tag, column in TAGS.items()
     ]
-    fields = ", ".join(f"'{field}=' || string({FIELDS[field]})" for field in sorted(FIELDS))
+    fields = ", ".join(f"'{field}=' || {_number(FIELDS[field])}" for field in sorted(FIELDS))
     name = measurement.replace(",", r"\,").replace(" ", r"\ ")
     parts = readings.select(
         F.concat_ws(",", F.lit(name), *tags).alias("series"),
