@@ -2,10 +2,10 @@
 
 import itertools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.sql_text import set_fingerprint
+from dewline.operators.overlaps import OverlapSearch
 from dewline.operators.registry import device_pairs
 from dewline.operators.relational import lookup
 from dewline.sources.scratch import materialize
@@ -57,34 +57,11 @@ def gateway_coverage(
 
 
 def _with_roamers(shared: DataFrame, roaming: DataFrame) -> DataFrame:
-    """Count the roamers into the candidate pairs without listing all pairs of their gateways.
-
-    Gateways that hear the same set of roamers have the same *profile*, and are equally good
-    stand-ins as far as roamers go. So a gateway is compared with profiles. From each, only the
-    least id can win on roamers alone, or the second least for that gateway itself.
-    """
-    profiles = materialize(
-        roaming.groupBy("gateway_id").agg(F.expr(f"{set_fingerprint('device_id')} AS profile"))
-    )
-    profile_tags = roaming.join(profiles, "gateway_id").select("profile", "device_id").distinct()
-    overlaps = (
-        roaming.join(profile_tags, "device_id")
-        .groupBy("gateway_id", "profile")
-        .agg(F.expr("count(*) AS roamers"))
-    )
-    others = profiles.withColumnRenamed("gateway_id", "other")
-    rank = F.row_number().over(Window.partitionBy("profile").orderBy("other"))
-    by_roamers_only = (
-        lookup(overlaps, others.withColumn("rank", rank).where("rank <= 2"), "profile", "inner")
-        .where("gateway_id != other")
-        .selectExpr("gateway_id", "other", "roamers AS shared")
-    )
-    by_both = (
-        shared.join(others, "other", "left")
-        .join(overlaps, ["gateway_id", "profile"], "left")
-        .selectExpr("gateway_id", "other", "shared + coalesce(roamers, 0) AS shared")
-    )
-    return by_both.union(by_roamers_only)
+    """Count the roamers into the local pairs, and add each gateway's best partner by roamers."""
+    search = OverlapSearch(roaming.selectExpr("gateway_id AS owner", "device_id AS member"))
+    local = search.with_overlap(shared.withColumnRenamed("gateway_id", "owner"))
+    both = local.selectExpr("owner AS gateway_id", "other", "shared + overlap AS shared")
+    return both.union(search.best_partners())
 
 
 def minimal_gateway_cover(measurements: DataFrame, devices: DataFrame) -> DataFrame:

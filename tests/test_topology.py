@@ -3,14 +3,16 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from dewline.operators.components import connected_components
 from dewline.operators.coverage import gateway_coverage, minimal_gateway_cover
-from dewline.operators.ordered import BLOCK_ROWS_SETTING
+from dewline.operators.overlaps import OverlapSearch
 from dewline.operators.sites import gateway_sites
 from dewline.plans import network
 from tests.compare import run_sql
-from tests.rows import devices, measurements, records, values
+from tests.rows import devices, frame, measurements, records, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -53,6 +55,19 @@ def test_coverage_is_exact_however_roamers_are_counted(roamer_gateways):
     assert values(found, *found.columns) == expected
 
 
+def test_most_pairs_are_pruned_when_every_gateway_hears_other_roamers():
+    pick = random.Random(12)
+    links = [(tag, gateway) for tag in range(20) for gateway in pick.sample(range(2000), 1000)]
+    hears = np.zeros((20, 2000), int)
+    hears[*zip(*links, strict=True)] = 1
+    shared = hears.T @ hears * (1 - np.eye(2000, dtype=int))
+
+    search = OverlapSearch(frame({"member": "int", "owner": "int"}, links))
+    found = values(search.best_partners(), "other", "overlap", by="owner")
+    assert found == list(zip(shared.argmax(axis=1), shared.max(axis=1), strict=True))
+    assert search.compared < 0.1 * shared.size
+
+
 def assert_minimal_cover(rows: list[dict], links) -> None:
     tags = tags_by_gateway(links)
     kept = [row["gateway_id"] for row in rows if row["keep"]]
@@ -81,9 +96,13 @@ def test_cover_of_the_fleet_is_minimal(spark, large_data):
     assert_minimal_cover(cover, [tuple(row.values()) for row in links.to_pylist()])
 
 
-@pytest.mark.parametrize("block_rows", [2, 1000])
-def test_sites_are_the_connected_groups(set_conf, block_rows):
-    set_conf(BLOCK_ROWS_SETTING, block_rows)
+def test_too_few_contraction_passes_are_an_error():
+    chain = frame({"a": "int", "b": "int"}, [(n, n + 1) for n in range(50)])
+    with pytest.raises(RuntimeError, match="edges are left"):
+        connected_components(chain, max_passes=1)
+
+
+def test_sites_are_the_connected_groups():
     links = tangled_links()
     tags, expected = tags_by_gateway(links), []
     for _, gateway in links:
