@@ -10,17 +10,13 @@ This system is symmetric, and each of its rows sums to one with no positive entr
 So conjugate gradients solve it, and no offset is further out than the largest residual.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.sql_text import set_fingerprint
 from dewline.functions.times import ts_hour
-from dewline.operators.ordered import block_rows
 from dewline.operators.registry import device_pairs
 from dewline.operators.relational import lookup
-from dewline.operators.sites import with_components
 from dewline.sources.scratch import materialize
 
 # The ends of a frame's pressure range, which tags send when they have no reading.
@@ -28,21 +24,15 @@ _PRESSURE_RANGE = (50_000, 115_535)
 
 
 def pressure_calibration(
-    measurements: DataFrame, devices: DataFrame, tolerance_pa: float = 0.05
+    measurements: DataFrame, devices: DataFrame, tolerance_pa: float = 0.05, max_steps: int = 2000
 ) -> DataFrame:
     """Each tag's ``offset_pa``, to within the tolerance, and its number of ``observations``.
 
-    Sites do not affect each other. Those that fit in a task are solved side by side, one per task;
-    larger ones are solved by joins over the whole cluster.
+    Every step is a join and two sums over the whole cluster, so a site may be of any size. It is an
+    error if ``max_steps`` of them do not reach the tolerance.
     """
-    links = with_components(materialize(_comparisons(measurements, devices)))
-    large = materialize(
-        links.groupBy("component").count().where(f"count > {block_rows(links.sparkSession)}")
-    )
-    if large.isEmpty():
-        return _solve_per_site(links, tolerance_pa)
-    return _solve_per_site(links.join(large, "component", "left_anti"), tolerance_pa).union(
-        _solve_with_joins(materialize(links.join(large, "component", "left_semi")), tolerance_pa)
+    return _conjugate_gradients(
+        materialize(_comparisons(measurements, devices)), tolerance_pa, max_steps
     )
 
 
@@ -71,39 +61,14 @@ def _comparisons(measurements: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
-def _solve_per_site(links: DataFrame, tolerance: float) -> DataFrame:
-    def solve(site: pd.DataFrame) -> pd.DataFrame:
-        tag, names = pd.factorize(site["device_id"])
-        company, _ = pd.factorize(site["company"])
-        hours, members = site["hours"].to_numpy(float), np.bincount(company)
-        diagonal = 1 + np.bincount(tag, hours)
-        offset, residual = np.zeros(len(names)), np.bincount(tag, site["excess"])
-        direction = residual / diagonal
-        while np.abs(residual).max() > tolerance:
-            means = np.bincount(company, direction[tag]) / members
-            image = diagonal * direction - np.bincount(tag, hours * means[company])
-            energy = residual @ (residual / diagonal)
-            step = energy / (direction @ image)
-            offset, residual = offset + step * direction, residual - step * image
-            direction = residual / diagonal + residual @ (residual / diagonal) / energy * direction
-        observations = diagonal.astype(np.int64) - 1
-        return pd.DataFrame({"device_id": names, "observations": observations, "offset_pa": offset})
-
-    return (
-        links.select("component", "device_id", "company", "hours", "excess")
-        .groupBy("component")
-        .applyInPandas(solve, "device_id string, observations bigint, offset_pa double")
-    )
-
-
-def _solve_with_joins(links: DataFrame, tolerance: float) -> DataFrame:
-    """The same iteration as ``_solve_per_site``, with one row per tag in place of each vector."""
+def _conjugate_gradients(links: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
+    """The vectors are columns of a table with one row per tag; only five numbers are collected."""
     state = (
         links.groupBy("device_id")
         .agg(F.expr("1 + sum(hours) AS diagonal"), F.expr("sum(excess) AS residual"))
         .selectExpr("*", "0D AS offset_pa", "residual / diagonal AS direction")
     )
-    while True:
+    for _ in range(max_steps):
         means = (
             links.join(state, "device_id").groupBy("company").agg(F.expr("avg(direction) AS mean"))
         )
@@ -122,7 +87,7 @@ def _solve_with_joins(links: DataFrame, tolerance: float) -> DataFrame:
             "sum(residual * image / diagonal)",
             "sum(image * image / diagonal)",
         ).first()
-        if worst <= tolerance:
+        if worst is None or worst <= tolerance:
             return state.selectExpr("device_id", "diagonal - 1 AS observations", "offset_pa")
         step = energy / curvature
         momentum = max(0.0, 1 - (2 * step * mixed - step * step * image_energy) / energy)
@@ -134,3 +99,4 @@ def _solve_with_joins(links: DataFrame, tolerance: float) -> DataFrame:
             f"offset_pa + {step!r}D * direction AS offset_pa",
             f"{residual} / diagonal + {momentum!r}D * direction AS direction",
         )
+    raise RuntimeError(f"the offsets are not within {tolerance} Pa after {max_steps} steps")
