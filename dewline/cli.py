@@ -1,11 +1,12 @@
 """Ingest, maintain and analyse sensor telemetry on Spark."""
 
 import argparse
+import dataclasses
 import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from dewline import service
@@ -70,6 +71,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("data_dir", help="folder of input tables")
     command.add_argument("--output", help="where a job that stores tables or files keeps them")
     command.add_argument("--save", help="new folder for the result as Parquet; default: preview it")
+    command.add_argument("--as-of", type=datetime.fromisoformat, help="default: now; in UTC")
+    command.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="another of the job's parameters, such as days=30 or settings.offset_seconds=3600",
+    )
     command.set_defaults(run=_run_job)
     return parser
 
@@ -92,17 +101,47 @@ def _list_unused(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    lines = (f"{name:32}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs().items())
-    print("".join(lines), end="")
+    for name, job in jobs().items():
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        if parameters := list(inspect.signature(job).parameters)[2:]:
+            print(f"{'':34}takes {', '.join(parameters)}")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
-    options = {"output": arguments.output} if arguments.output else {}
-    if options and "output" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{arguments.job} stores nothing; use --save to keep its result")
+    try:
+        options = _job_options(job, arguments)
+    except (TypeError, ValueError) as error:
+        raise SystemExit(f"{arguments.job}: {error}") from error
     result = job(build_session(), arguments.data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
         result.show(truncate=40)
+
+
+def _job_options(job: Callable, arguments: argparse.Namespace) -> dict[str, object]:
+    """The job's keyword arguments. A value is JSON or else text; spans of time are in seconds."""
+    defaults = {name: item.default for name, item in inspect.signature(job).parameters.items()}
+    given = {"output": arguments.output, "as_of": arguments.as_of}
+    given |= {name: _value(text) for name, _, text in (x.partition("=") for x in arguments.set)}
+    options = {}
+    for path, value in given.items():
+        name, _, field = path.partition(".")
+        if value is None:
+            continue
+        if name not in list(defaults)[2:]:
+            raise ValueError(f"there is no parameter {name}; see `dewline jobs`")
+        if field:
+            value = dataclasses.replace(options.get(name, defaults[name]), **{field: value})
+        elif isinstance(defaults[name], timedelta):
+            value = timedelta(seconds=value)
+        options[name] = value
+    return options
+
+
+def _value(text: str) -> object:
+    try:
+        return json.loads(text)
+    except ValueError:
+        return text

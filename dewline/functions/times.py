@@ -18,6 +18,11 @@ def utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def or_now(as_of: datetime | None) -> datetime:
+    """The moment in UTC, or the present if none is given."""
+    return utc(as_of) if as_of else datetime.now(UTC)
+
+
 def micros(span: timedelta) -> int:
     """The span in microseconds."""
     return span // timedelta(microseconds=1)

@@ -1,4 +1,12 @@
-"""Failing refrigeration, told apart from door openings and defrost cycles."""
+"""Failing refrigeration, told apart from door openings and defrost cycles.
+
+The signal is each hour's *floor*, its lowest temperature, which a short opening of the door does
+not move. A unit's ``normal`` floor is learnt from its first hours, so that no fault, however slow
+or long, can later pass for normal. One row per hour is left of each unit, so the calendar bounds
+all the windows here.
+"""
+
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,63 +15,129 @@ from dewline.functions.times import clock_within, ts_hour
 from dewline.models.features import plausible_temperatures
 from dewline.operators.registry import placed_devices
 from dewline.operators.sensor_health import CLOCK_TOLERANCE
+from dewline.sources.scratch import materialize
+
+MIN_RISE = 2.0
 
+_UNIT = ("device_id", "placement", "temperature_high")
 # Hours without readings that an episode may span.
 _MAX_SILENT_HOURS = 2
+# A unit with fewer hours than this within its limit is taken to be set that warm.
+_MIN_SOUND_HOURS = 3
+_TREND_HOURS = 24
 
 
 def detect_equipment_faults(
-    measurements: DataFrame,
-    devices: DataFrame,
-    placements: DataFrame,
-    min_rise: float = 2.0,
-    min_fault_hours: int = 4,
-    min_history_hours: int = 24,
+    measurements: DataFrame, devices: DataFrame, placements: DataFrame, min_rise: float = MIN_RISE
 ) -> DataFrame:
-    """Each spell in which a fridge or freezer ran warmer than is normal for it, and what it was.
-
-    The signal is each hour's *floor*, its lowest temperature, which a short opening of the door
-    does not move. A tag's ``normal`` is the lower quartile of its floors, which holds even if the
-    unit was failing most of the time. An hour is warm if its floor is above that by ``min_rise``
-    degrees, and by well more than the floors scatter. Consecutive warm hours are one episode.
-
-    ``kind`` is ``cooling_failure`` from ``min_fault_hours`` on, since a defrost cycle or a
-    restocking is over sooner. Shorter episodes are ``transient``, or ``undecided`` while they are
-    ``ongoing``. ``rise`` is the highest floor above normal, and ``warming_per_hour`` the trend.
-    """
+    """The ``warm_spells`` of the tags that hang in a fridge or freezer."""
     cooled = placed_devices(devices, placements.where("placement IN ('fridge', 'freezer')"))
     floors = (
         plausible_temperatures(measurements.where(clock_within(CLOCK_TOLERANCE)))
         .groupBy("device_fk", ts_hour())
         .agg(F.expr("min(celsius) AS floor"))
         .join(cooled, "device_fk")
-        .groupBy("device_id", "placement", "ts_hour")
+        .groupBy(*_UNIT, "ts_hour")
         .agg(F.expr("min(floor) AS floor"))
-        .selectExpr("*", "unix_seconds(ts_hour) DIV 3600 AS hour")
     )
-    # One row per hour is left of each tag, so the calendar bounds these windows.
-    tag = Window.partitionBy("device_id")
-    timeline = tag.orderBy("hour")
-    decided = (
-        floors.withColumns(
+    return warm_spells(with_normal(floors), min_rise)
+
+
+def cooling_failures(readings: DataFrame, units: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The failures of all units, at the rise that best fits the repair log of the serviced ones.
+
+    A reading of exactly 0 °C is taken for a sensor's glitch.
+    """
+    floors = (
+        plausible_temperatures(readings.where("temperature != 0"))
+        .groupBy("device_id", ts_hour())
+        .agg(F.expr("min(celsius) AS floor"))
+        .join(units, "device_id")
+    )
+    hours = materialize(with_normal(floors))
+    min_rise = learn_min_rise(hours.where("serviced"), repairs)
+    failures = warm_spells(hours, min_rise).where("kind = 'cooling_failure'")
+    return failures.drop("kind").withColumn("min_rise", F.lit(min_rise))
+
+
+def with_normal(
+    floors: DataFrame, learning_hours: int = 48, min_history_hours: int = 24
+) -> DataFrame:
+    """Add ``normal`` and ``scatter``, from each unit's first hours within its upper limit.
+
+    Normal is the lower quartile of those floors. Scatter is their median change from hour to hour,
+    which a slow rise does not inflate. Units with too short a history are left out.
+    """
+    unit = Window.partitionBy("device_id")
+    timeline = unit.orderBy("hour")
+    early = F.row_number().over(timeline) <= learning_hours
+    trusted = f"IF(sound_hours >= {_MIN_SOUND_HOURS}, sound, early)"
+    return (
+        floors.selectExpr("*", "unix_seconds(ts_hour) DIV 3600 AS hour")
+        .withColumns({"early": early, "change": F.col("floor") - F.lag("floor").over(timeline)})
+        .selectExpr("*", "early AND floor <= temperature_high AS sound")
+        .withColumn("sound_hours", F.count_if("sound").over(unit))
+        .withColumns(
             {
-                "low": F.expr("percentile(floor, array(0.1, 0.25))").over(tag),
-                "history": F.count("*").over(tag),
-                "last_hour": F.max("hour").over(tag),
+                "normal": F.expr(f"percentile(IF({trusted}, floor, NULL), 0.25)").over(unit),
+                "scatter": F.expr(f"percentile(IF({trusted}, abs(change), NULL), 0.5)").over(unit),
+                "history": F.count("*").over(unit),
+                "last_hour": F.max("hour").over(unit),
             }
         )
         .where(f"history >= {min_history_hours}")
-        .selectExpr(
-            "*",
-            "low[1] AS normal",
-            f"floor > normal + greatest({min_rise}, 6 * (normal - low[0])) AS warm",
-        )
     )
+
+
+def learn_min_rise(hours: DataFrame, repairs: DataFrame) -> float:
+    """The rise above normal, in tenths of a degree, that misjudges the fewest logged hours.
+
+    Plausible temperatures span 100 degrees, so at most 1000 counts are collected. A log with no
+    fault to learn from gives ``MIN_RISE``.
+    """
+    logged = (
+        (hours.device_id == repairs.device_id)
+        & (hours.ts_hour >= repairs.started)
+        & (repairs.ended.isNull() | (hours.ts_hour < repairs.ended))
+    )
+    faulty, sound = (hours.join(repairs, logged, how) for how in ("left_semi", "left_anti"))
+    votes = (
+        faulty.withColumn("vote", F.lit(1))
+        .union(sound.withColumn("vote", F.lit(-1)))
+        .where("floor > normal")
+        .groupBy(F.expr("int(10 * (floor - normal)) AS tenths"))
+        .agg(F.sum("vote"))
+    )
+    downward = sorted(votes.collect(), reverse=True)
+    gains = zip(accumulate(vote for _, vote in downward), downward, strict=True)
+    gain, (tenths, _) = max(gains, default=(0, (0, 0)))
+    return tenths / 10 if gain > 0 else MIN_RISE
+
+
+def warm_spells(hours: DataFrame, min_rise: float, min_fault_hours: int = 5) -> DataFrame:
+    """Each spell in which a unit ran warmer than is normal for it, and what it was.
+
+    An hour is warm if its floor is above normal by ``min_rise`` degrees and by well more than the
+    floors scatter. Half of that is enough if the floors of the last day lie along a rising line.
+
+    ``kind`` is ``cooling_failure`` from ``min_fault_hours`` on, since a defrost cycle or a
+    restocking is over sooner. Shorter episodes are ``transient``, or ``undecided`` while they are
+    ``ongoing``. ``rise`` is the highest floor above normal, and ``warming_per_hour`` the trend.
+    """
+    timeline = Window.partitionBy("device_id").orderBy("hour")
+    last_day = timeline.rangeBetween(1 - _TREND_HOURS, 0)
+    creeping = (
+        (F.count("*").over(last_day) >= _TREND_HOURS / 2)
+        & (F.regr_slope("floor", "hour").over(last_day) > 0)
+        & (F.regr_r2("floor", "hour").over(last_day) >= 0.7)
+    )
+    margin = F.greatest(F.lit(min_rise), 3 * F.col("scatter")) * F.when(creeping, 0.5).otherwise(1)
     continues = F.lag("warm").over(timeline) & (
         F.col("hour") - F.lag("hour").over(timeline) <= _MAX_SILENT_HOURS + 1
     )
     return (
-        decided.withColumn("start", F.when(continues, 0).otherwise(1))
+        hours.withColumn("warm", F.col("floor") > F.col("normal") + margin)
+        .withColumn("start", F.when(continues, 0).otherwise(1))
         .where("warm")
         .withColumn("episode", F.sum("start").over(timeline))
         .groupBy("device_id", "placement", "episode", "normal")
@@ -73,6 +147,7 @@ def detect_equipment_faults(
             F.expr("count(*) AS warm_hours"),
             F.expr("max(floor) - normal AS rise"),
             F.expr("regr_slope(floor, hour) AS warming_per_hour"),
+            F.expr("count_if(floor > temperature_high) > 0 AS above_limit"),
             F.expr("bool_or(hour = last_hour) AS ongoing"),
         )
         .selectExpr(

@@ -1,44 +1,31 @@
 """Publishing the warehouse to SQL users, as external tables and views in a catalog database."""
 
-from functools import partial
-from hashlib import sha256
-
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.functions.physics import VIEW_METRICS, select_list
 from dewline.functions.sql_text import quoted
 from dewline.operators.views import CALCULATED_COLUMNS
-from dewline.schemas import HOURLY, LABELS, ddl
-from dewline.sources.table import Part, Table
+from dewline.schemas import HOURLY, LABELS
+from dewline.sources.external import path_digest
 from dewline.sources.warehouse import Warehouse
 
-# Marks a catalog table with a digest of its folder; Spark may redact a path when showing it.
-_OWNER_PROPERTY = "dewline.folder"
-
 
 def default_database(warehouse: Warehouse) -> str:
     """A database name that is the warehouse's own, and the same at every start."""
-    return f"telemetry_{_digest(warehouse.path)}"
+    return f"telemetry_{path_digest(warehouse.path)}"
 
 
 def publish_views(warehouse: Warehouse, database: str) -> None:
     """Create the three tables if they are missing, and create or replace the three views.
 
-    It is safe to repeat. The tables point at the warehouse's own files and follow every later
-    change made through this ``Warehouse``. They are meant for reading only.
+    It is safe to repeat. The tables are the warehouse's own folders: they show what any job writes
+    there later, and jobs see the rows that SQL inserts.
     """
-    spark = warehouse.spark
-    tables = {
-        "devices": warehouse.devices,
-        "measurements": warehouse.measurements,
-        "measurements_hourly": warehouse.hourly,
-    }
-    home = f"{warehouse.path}/catalog"
+    spark, home = warehouse.spark, f"{warehouse.path}/catalog"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {quoted(home)}")
-    for name, table in tables.items():
-        _create_table(f"`{database}`.{name}", table)
-        table.after_commit = partial(_follow, f"`{database}`.{name}", table)
-        table.after_commit()
+    warehouse.devices.publish_as(f"{database}.devices")
+    warehouse.measurements.publish_as(f"{database}.measurements")
+    warehouse.hourly.publish_as(f"{database}.measurements_hourly")
     for name, query in _view_queries(f"`{database}`").items():
         spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {query}")
 
@@ -57,69 +44,28 @@ def row_counts(spark: SparkSession, database: str) -> DataFrame:
 
 
 def _view_queries(database: str) -> dict[str, str]:
-    def labelled(table: str) -> str:
-        labels = ", ".join(f"d.{label}" for label in LABELS)
-        return (
-            f"SELECT m.*, {labels} FROM {database}.{table} m"
-            f" JOIN {database}.devices d ON d.id = m.device_fk"
-        )
+    labels = ", ".join(f"d.{label}" for label in LABELS)
+
+    def labelled(table: str, devices: str = f"{database}.devices") -> str:
+        joined = f"{database}.{table} m JOIN {devices} d ON d.id = device_fk"
+        return f"SELECT m.*, {labels} FROM {joined}"
 
     def calculated(rows: str) -> str:
         derived = ", ".join(select_list(VIEW_METRICS))
         return f"SELECT {', '.join(CALCULATED_COLUMNS)} FROM (SELECT *, {derived} FROM ({rows}))"
 
-    newest = (
-        "SELECT upper(device_id) AS tag, ts FROM"
-        f" (SELECT device_fk AS id, max(ts) AS ts FROM {database}.measurements GROUP BY device_fk)"
-        f" JOIN {database}.devices USING (id)"
-    )
+    # Which (device, time) to show, and how often, is settled on two columns of the measurements.
+    times = f"SELECT device_fk, ts FROM {database}.measurements"
+    wanted = f"""(SELECT d.id, {labels}, max_ts
+        FROM (SELECT DISTINCT * FROM ({times})) JOIN {database}.devices d ON d.id = device_fk
+        JOIN (SELECT upper(device_id) AS tag, max_ts
+            FROM (SELECT device_fk, max(ts) AS max_ts FROM ({times}) GROUP BY device_fk)
+            JOIN {database}.devices ON id = device_fk
+        ) ON tag = upper(d.device_id) AND max_ts = ts)"""
     return {
         "measurements_calculated": calculated(labelled("measurements")),
-        "latest_measurements": calculated(
-            f"{labelled('measurements')}"
-            f" JOIN ({newest}) n ON n.tag = upper(d.device_id) AND n.ts = m.ts"
-        ),
+        "latest_measurements": calculated(f"{labelled('measurements', wanted)} AND ts = max_ts"),
         "measurements_hourly_calculated": (
             f"SELECT {', '.join([*HOURLY, *LABELS])} FROM ({labelled('measurements_hourly')})"
         ),
     }
-
-
-def _create_table(name: str, table: Table) -> None:
-    spark = table.spark
-    layout = "PARTITIONED BY (write_id string, day date)" if table.dated_by else ""
-    start = "data" if table.dated_by else "empty"
-    table.folder.make(start)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet {layout}"
-        f" LOCATION {quoted(table.folder.child(start))}"
-        f" TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{_digest(table.folder.path)}')"
-    )
-    owner = spark.sql(f"SHOW TBLPROPERTIES {name} ('{_OWNER_PROPERTY}')").first().value
-    if owner != _digest(table.folder.path):
-        raise ValueError(f"{name} already exists and does not belong to this warehouse")
-
-
-def _follow(name: str, table: Table) -> None:
-    """Point the catalog's table at the current parts. It is external, so no file is touched."""
-    spark, parts = table.spark, table.parts()
-    if not table.dated_by:
-        if len(parts) > 1:
-            raise ValueError(f"{name} has been appended to; rewrite it as one part to publish it")
-        for part in parts:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(table.folder.child(part.folder))}")
-        return
-    listed = spark.sql(f"SHOW PARTITIONS {name}").collect()
-    known = {Part.from_folder(row.partition) for row in listed}
-    if stale := known.difference(parts):
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition, stale))}")
-    if missing := set(parts) - known:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, missing))}")
-
-
-def _partition(part: Part) -> str:
-    return f"PARTITION (write_id = '{part.write_id}', day = '{part.day}')"
-
-
-def _digest(path: str) -> str:
-    return sha256(path.encode()).hexdigest()[:12]

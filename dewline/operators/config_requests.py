@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.macs import normalized_mac, slug
+from dewline.functions.strict_json import json_text, members, parse_strict
 from dewline.functions.times import EPOCH, micros, utc
 from dewline.operators.configs import FALLBACK_NAME, check_documents, valid_documents
 from dewline.operators.names import normalize_macs
@@ -78,24 +79,28 @@ def assign_gateway_configs(
     )
 
 
-def render_gateway_configs(assigned: DataFrame, configs: DataFrame, rules: DataFrame) -> DataFrame:
+def render_gateway_configs(
+    assigned: DataFrame, configs: DataFrame, rules: DataFrame, key: str = "request_id"
+) -> DataFrame:
     """The reply to each assigned request: ``status``, the ``body`` to send and its ``gw_mac``.
 
     The body is the document without defaults. If it names no gateway, the asking gateway's MAC is
     filled in. Each document is parsed and serialised once, however many requests it answers.
     """
+    as_written = members(parse_strict("raw", keep_overflows=True))
+    others = json_text(f"map_filter({as_written}, (member, _) -> member != 'gw_mac')")
     replies = check_documents(configs, rules).selectExpr(
         "name AS config_name",
         "status",
         "string(document['gw_mac']) AS own_mac",
         "to_json(document['gw_mac']) AS own_mac_json",
-        "substring(to_json(map_filter(document, (key, _) -> key != 'gw_mac')), 2) AS other_members",
+        f"substring({others}, 2) AS other_members",
     )
     stamp = "mac IS NOT NULL AND coalesce(own_mac, '') = ''"
     mac_member = f"""'"gw_mac":' || IF({stamp}, '"' || mac || '"', own_mac_json)
         || IF(other_members = '}}', '', ',')"""
     return lookup(assigned, replies, "config_name").selectExpr(
-        "request_id",
+        key,
         "config_name",
         "coalesce(status, 'not_found') AS status",
         f"IF(status = 'ok', IF({stamp}, mac, own_mac), NULL) AS gw_mac",
@@ -143,6 +148,18 @@ def scan_filter_violations(
     )
 
 
+def known_gateways(requests: DataFrame, gateway_names: DataFrame) -> DataFrame:
+    """Each ``mac`` that has a name or has asked, with its ``requests`` and ``last_request``."""
+    return (
+        classify_config_requests(requests)
+        .select("mac", "requested_at")
+        .unionByName(normalize_macs(gateway_names).select("mac"), allowMissingColumns=True)
+        .where("mac IS NOT NULL")
+        .groupBy("mac")
+        .agg(F.expr("count(requested_at) AS requests"), F.expr("max(requested_at) AS last_request"))
+    )
+
+
 def config_poll_report(
     requests: DataFrame,
     gateway_names: DataFrame,
@@ -154,14 +171,7 @@ def config_poll_report(
 
     ``state`` is ``never``, ``overdue`` after two refresh intervals without a request, or ``ok``.
     """
-    polls = (
-        classify_config_requests(requests)
-        .select("mac", "requested_at")
-        .unionByName(normalize_macs(gateway_names).select("mac"), allowMissingColumns=True)
-        .where("mac IS NOT NULL")
-        .groupBy("mac")
-        .agg(F.expr("count(requested_at) AS requests"), F.expr("max(requested_at) AS last_request"))
-    )
+    polls = known_gateways(requests, gateway_names)
     intervals = valid_documents(configs, rules).selectExpr(
         "name AS config_name",
         "try_cast(document['remote_cfg_refresh_interval_minutes'] AS BIGINT) AS minutes",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from dewline.operators.counters import ingest_counters
 from dewline.operators.readings import ingest_messages
-from dewline.operators.registry import resolve_device_keys, upsert_devices
+from dewline.operators.registry import register_devices, resolve_device_keys
 from dewline.parallel import side_by_side, spread
+from dewline.schemas import COUNTERS
 from dewline.settings import IngestSettings
 from dewline.sources.names import NameMaps
 from dewline.sources.scratch import cached
@@ -35,7 +36,7 @@ def ingest_batch(
     warehouse: Warehouse,
     settings: IngestSettings = IngestSettings(),
 ) -> Counters:
-    """Store every message either as a measurement or in the quarantine.
+    """Store every message either as a measurement or in the quarantine, and count it.
 
     Devices are registered before their measurements appear. Each table remembers the batch, so
     calling again after a failure at any point completes the rest and repeats nothing.
@@ -47,14 +48,24 @@ def ingest_batch(
         def store() -> None:
             if rejected < counters.messages:
                 storable = decided.where("reason IS NULL")
-                upsert_devices(warehouse.devices, storable, batch)
-                keyed = resolve_device_keys(storable, warehouse.devices.read())
+                register_devices(warehouse, storable, batch)
+                keyed = resolve_device_keys(storable, warehouse.devices.read(), "inner")
                 warehouse.measurements.append(keyed.withColumnRenamed("message_id", "id"), batch)
 
         def quarantine() -> None:
             if rejected:
                 warehouse.quarantine.append(decided.where("reason IS NOT NULL"), batch)
 
-        side_by_side(warehouse.spark, store, quarantine)
+        def count() -> None:
+            if counters.messages:
+                row = warehouse.spark.sql(f"VALUES {(*counts, rejected)}").toDF(*COUNTERS)
+                warehouse.counters.append(row, batch)
+
+        side_by_side(warehouse.spark, store, quarantine, count)
     log.info("ingested %s: %s", batch, counters)
     return counters
+
+
+def total_counters(counters: DataFrame) -> DataFrame:
+    """One row with the running totals of the warehouse's ``counters`` table."""
+    return counters.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in COUNTERS))

@@ -5,7 +5,7 @@ therefore leaves whole tables, and running it again finishes it.
 """
 
 import logging
-from collections import Counter
+from collections.abc import Callable
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -13,24 +13,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.times import DAY, covering_days, ts_hour, utc
+from dewline.operators.ordered import Ordering, total
 from dewline.operators.rollup import (
     DEVICE_HOUR,
     closed_rows,
     covered_counts,
-    missing_hours,
+    hourly_rollup,
     pending_hours,
     repaired_hours,
 )
 from dewline.settings import LifecyclePolicy
+from dewline.sources.day_notes import DayNotes, count_rows
 from dewline.sources.scratch import materialize
-from dewline.sources.table import Table, Version
+from dewline.sources.table import ConflictingChange, Part, Table
 from dewline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Marks on the hourly table: the raw table's version at the last rollup, and the day then open.
-_RAW_VERSION = "rollup:raw_version"
-_OPEN_DAY = "rollup:open_day"
+# How far the last pass got with a raw day that had ended.
+_ROLLED_UP, _COMPACTED = 1, 2
+
+SMALL_FILE_BYTES = 16 << 20
 
 
 class Expiry(NamedTuple):
@@ -71,39 +74,28 @@ def upsert_rows(table: Table, rows: DataFrame, key: list[str]) -> int:
 def append_closed_hours(measurements: DataFrame, hourly: Table, as_of: datetime) -> int:
     """Add the closed device-hours that the table lacks, and return their number.
 
-    A stored hour is never revised; ``upsert_hourly`` repairs those that got late rows. The days
-    with missing hours are found from two columns, and only their metrics are read.
+    A stored hour is never revised; ``upsert_hourly`` repairs those that got late rows. The missing
+    hours are found from two columns, and only their rows are aggregated.
     """
-    before = hourly.version()
-    stored = hourly.read(before.parts)
-    days = rows_per_day(pending_hours(measurements, stored, as_of), "ts_hour")
-    fresh = missing_hours(measurements.where(covering_days(days)), stored, as_of)
-    return _append_hours(hourly, before, fresh, marks={})
+    return _append_hours(measurements, hourly, as_of, lambda day: True)
 
 
-def roll_up_new_days(warehouse: Warehouse, as_of: datetime) -> int:
-    """``append_closed_hours`` on just the days that got rows or were open since the last time."""
-    raw, hourly = warehouse.measurements, warehouse.hourly
-    current, before = raw.version(), hourly.version()
-    seen = before.marks.get(_RAW_VERSION, 0)
-    open_day = date.fromordinal(before.marks.get(_OPEN_DAY, 1))
-    days = {day for (_, day), added in current.parts.items() if added > seen or day >= open_day}
-    fresh = missing_hours(
-        raw.read([part for part in current.parts if part.day in days]),
-        hourly.read([part for part in before.parts if part.day in days]),
-        as_of,
+def _append_hours(
+    measurements: DataFrame, hourly: Table, as_of: datetime, in_scope: Callable[[date], bool]
+) -> int:
+    stored = hourly.parts(in_scope)
+    pending = materialize(
+        pending_hours(measurements, hourly.read(stored), as_of).select(DEVICE_HOUR)
     )
-    marks = {_RAW_VERSION: current.number, _OPEN_DAY: utc(as_of).toordinal()}
-    return _append_hours(hourly, before, fresh, marks)
-
-
-def _append_hours(hourly: Table, before: Version, fresh: DataFrame, marks: dict[str, int]) -> int:
-    """The commit fails if the table has changed, since then some hours may no longer be missing."""
-    new = hourly.stage(fresh)
-    hourly.commit(new, marks=marks, based_on=before)
-    added = hourly.read(new).count()
-    log.info("added %d hourly rows", added)
-    return added
+    if days := rows_per_day(pending, "ts_hour"):
+        rows = measurements.where(covering_days(days)).select("*", ts_hour())
+        rows = rows.join(pending, DEVICE_HOUR, "left_semi").drop("ts_hour")
+        change = hourly.stage(hourly_rollup(rows, as_of))
+        if hourly.parts(in_scope) != stored:
+            raise ConflictingChange("the hourly table has changed, so some hours may be there now")
+        hourly.commit(change)
+    log.info("added %d hourly rows", sum(days.values()))
+    return sum(days.values())
 
 
 def upsert_hourly(measurements: DataFrame, hourly: Table, as_of: datetime) -> DataFrame:
@@ -131,17 +123,26 @@ def compact_raw(raw: Table, hourly: DataFrame, as_of: datetime, whole_hours: boo
     stragglers, at the price of losing late rows that were never rolled up.
     """
     parts = raw.parts(lambda day: day <= utc(as_of).date())
+    return _compact(raw, parts, hourly, as_of, whole_hours)[0]
+
+
+def _compact(
+    raw: Table, parts: list[Part], hourly: DataFrame, as_of: datetime, whole_hours: bool = False
+) -> tuple[int, list[Part]]:
+    """The number of rows deleted from the parts, and the parts that hold the rest."""
     closed = closed_rows(raw.read(parts), as_of)
     if whole_hours:
         settled = materialize(_in_stored_hours(closed, hourly))
     else:
         settled = materialize(covered_counts(closed, hourly).where("count <= sample_count"))
     days = rows_per_day(settled, "ts_hour", "sum(count)")
+    rest = [part for part in parts if part.day not in days]
     if touched := [part for part in parts if part.day in days]:
         rows = raw.read(touched).select("*", ts_hour()).join(settled, DEVICE_HOUR, "left")
-        raw.replace(touched, rows.where("rolled_up_at IS NULL OR received_at > rolled_up_at"))
+        uncovered = rows.where("rolled_up_at IS NULL OR received_at > rolled_up_at")
+        rest += raw.replace(touched, uncovered)
     log.info("deleted %d raw rows that were rolled up", sum(days.values()))
-    return sum(days.values())
+    return sum(days.values()), rest
 
 
 def expire_raw(raw: Table, as_of: datetime, days: int = 730, limit: int | None = None) -> Expiry:
@@ -165,7 +166,7 @@ def _cutoff(as_of: datetime, days: int) -> datetime:
 
 
 def _expire(table: Table, cutoff: datetime, tiebreak: str, limit: int | None) -> Expiry:
-    """Days that go entirely are only struck from the table; at most one day is rewritten."""
+    """Days that go entirely just get an empty generation; at most one day is rewritten."""
     parts = table.parts(lambda day: day <= cutoff.date())
     doomed = F.col(table.dated_by) < cutoff
     expired = table.read(parts).where(doomed)
@@ -192,44 +193,68 @@ def _locate(sizes: dict[date, int], rank: int) -> tuple[date, int]:
 
 
 def _up_to_row(rows: DataFrame, time: str, tiebreak: str, rank: int) -> Column:
-    """A condition that holds for the row of that rank in time, and for all older ones."""
-    last = F.expr(f"max(struct(unix_micros({time}), {tiebreak}))")
-    at, tie = rows.orderBy(time, tiebreak).limit(rank).agg(last).first()[0]
+    """A condition that holds for the row of that rank within a day, and for all older ones."""
+    keys = rows.selectExpr("day", f"unix_micros({time}) AS at", f"{tiebreak} AS tie")
+    ranked = Ordering.fit(keys, ["day"], "at", "tie").running(keys, rank=total("1"))
+    at, tie = ranked.where(F.col("rank") == rank).select("at", "tie").first()
     moment = f"timestamp_micros({at})"
     return F.expr(f"{time} < {moment} OR ({time} = {moment} AND {tiebreak} <= {tie})")
 
 
-def merge_small_parts(table: Table, max_parts_per_day: int = 8) -> int:
-    """Rewrite each day that many small appends have fragmented. Returns the number of days."""
+def merge_small_files(table: Table, max_small_files: int = 8) -> int:
+    """Merge the small files of each day that has too many, and return the number of such days.
+
+    Larger files are not rewritten, and a day is looked at only if it changed since the last time.
+    """
+    notes, fragments = DayNotes(table, "merged"), []
     parts = table.parts()
-    days = {day for day, n in Counter(part.day for part in parts).items() if n > max_parts_per_day}
-    if fragments := [part for part in parts if part.day in days]:
-        table.replace(fragments, table.read(fragments))
-    return len(days)
+    for part in parts:
+        if len(part.files) > max_small_files and not notes.get(part):
+            sizes = {name: table.folder.usage(f"{part.folder}/{name}")[1] for name in part.files}
+            small = tuple(name for name, size in sizes.items() if size < SMALL_FILE_BYTES)
+            if len(small) > max_small_files:
+                fragments.append(part._replace(files=small))
+    if fragments:
+        table.replace(fragments, table.read(fragments).hint("rebalance"))
+    notes.save(dict.fromkeys(table.parts() if fragments else parts, 1))
+    return len(fragments)
+
+
+def condense(table: Table, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the rows that several batches appended to a day by their reduction, such as a sum."""
+    if parts := [part for part in table.parts() if len(part.files) > 1]:
+        table.replace(parts, reduce(table.read(parts)))
 
 
 def maintain_tables(warehouse: Warehouse, policy: LifecyclePolicy, as_of: datetime) -> list[Step]:
     """Run the steps that the policy switches on, and report on each of them.
 
-    New hours are committed before any raw row goes, and a step that fails ends the pass.
+    New hours are committed before any raw row goes, and a step that fails ends the pass. A day that
+    has ended is rolled up and compacted once, and then not opened again unless its files change.
     """
     raw, hourly = warehouse.measurements, warehouse.hourly
-    steps, sizes = [], {}
+    steps = []
 
-    def report(number: int, name: str, table: Table, change: int) -> None:
-        sizes[table] = sizes[table] + change if table in sizes else table.read().count()
-        steps.append(Step(number, name, abs(change), sizes[table]))
+    def report(number: int, name: str, table: Table, affected: int) -> None:
+        steps.append(Step(number, name, affected, count_rows(table)))
 
     if policy.downsample:
-        report(1, "append_closed_hours", hourly, roll_up_new_days(warehouse, as_of))
-    if policy.downsample and policy.delete_raw:
-        raw_days = {part.day for part in raw.parts()}
-        stored = hourly.read(hourly.parts(lambda day: day in raw_days))
-        report(2, "compact_raw", raw, -compact_raw(raw, stored, as_of))
+        notes, today = DayNotes(raw, "downsampled"), utc(as_of).date()
+        goal = _COMPACTED if policy.delete_raw else _ROLLED_UP
+        reached = {part: notes.get(part) or 0 for part in raw.parts(lambda day: day <= today)}
+        due = [part for part, stage in reached.items() if stage < goal]
+        is_due = {part.day for part in due}.__contains__
+        added = _append_hours(raw.read(due), hourly, as_of, is_due)
+        report(1, "append_closed_hours", hourly, added)
+        if policy.delete_raw:
+            deleted, due = _compact(raw, due, hourly.read(hourly.parts(is_due)), as_of)
+            report(2, "compact_raw", raw, deleted)
+        done = {part: stage for part, stage in reached.items() if stage >= goal}
+        notes.save(done | {part: goal for part in due if part.day < today})
     if policy.retention:
         expiry = expire_raw(raw, as_of, policy.raw_days, policy.max_expired)
-        report(3, "expire_raw", raw, -expiry.deleted)
+        report(3, "expire_raw", raw, expiry.deleted)
     if policy.retention and policy.downsample:
         expiry = expire_hourly(hourly, as_of, policy.hourly_days, policy.max_expired)
-        report(4, "expire_hourly", hourly, -expiry.deleted)
+        report(4, "expire_hourly", hourly, expiry.deleted)
     return steps

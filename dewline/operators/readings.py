@@ -65,11 +65,16 @@ def resolve_event_time(parsed: DataFrame, offset_seconds: float = 0) -> DataFram
         "* EXCEPT (ts, gwts, _millis)",
         "CASE WHEN ts IS NOT NULL THEN 'ts' WHEN gwts IS NOT NULL THEN 'gwts' ELSE 'none' END"
         " AS time_source",
-        f"IF(_millis > {_FIRST_MS - 1} AND _millis < {_LAST_MS + 1},"
-        " timestamp_millis(bigint(_millis)), NULL) AS ts",
+        f"{storable_time('_millis')} AS ts",
     )
 
 
+def storable_time(millis: str) -> str:
+    """SQL for the time at these epoch milliseconds; null outside the storable years."""
+    fits = f"{millis} > {_FIRST_MS - 1} AND {millis} < {_LAST_MS + 1}"
+    return f"IF({fits}, timestamp_millis(bigint({millis})), NULL)"
+
+
 def _identified(messages: DataFrame, settings: IngestSettings) -> DataFrame:
     """Every message with its ids, time and metrics; ``reason`` says why it is no reading."""
     timed = resolve_event_time(classify_messages(messages, settings), settings.offset_seconds)

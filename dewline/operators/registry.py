@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.sources.scratch import materialize
-from dewline.sources.table import Batch, Table
+from dewline.schemas import DEVICES
+from dewline.sources.scratch import cached, materialize
+from dewline.sources.table import Batch, Table, no_rows
+from dewline.sources.warehouse import Warehouse
 
 _PAIR = ["_tag", "_gateway"]
 
@@ -16,14 +18,8 @@ def _with_pair(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "upper(device_id) AS _tag", "upper(gateway_id) AS _gateway")
 
 
-def merge_devices(devices: DataFrame, readings: DataFrame, seed: int = 0) -> DataFrame:
-    """The registry after it has seen the readings.
-
-    A pair takes the names of its last reading. A known pair keeps its id, spelling and
-    ``first_seen``. A new pair's id is a hash of the pair, so it needs no central counter and is
-    the same on every run.
-    """
-    seen = (
+def _seen_pairs(readings: DataFrame) -> DataFrame:
+    return (
         _with_pair(readings)
         .groupBy(*_PAIR)
         .agg(
@@ -31,6 +27,9 @@ def merge_devices(devices: DataFrame, readings: DataFrame, seed: int = 0) -> Dat
             F.expr("min(received_at) AS earliest"),
         )
     )
+
+
+def _merged(devices: DataFrame, seen: DataFrame, seed: int) -> DataFrame:
     return (
         _with_pair(devices)
         .join(seen, _PAIR, "full")
@@ -46,24 +45,72 @@ def merge_devices(devices: DataFrame, readings: DataFrame, seed: int = 0) -> Dat
     )
 
 
+def _merged_uniquely(devices: DataFrame, seen: DataFrame, others: DataFrame) -> DataFrame:
+    """The merge by the first seed whose ids neither repeat nor occur among ``others``."""
+    for seed in _SEEDS:
+        merged = _merged(devices, seen, seed)
+        ids = merged.select("id")
+        ids = ids.union(others.select("id").join(ids, "id", "left_semi"))
+        if ids.groupBy("id").count().where("count > 1").isEmpty():
+            return merged
+    raise ValueError("the registry's device ids are not unique")
+
+
+def merge_devices(devices: DataFrame, readings: DataFrame, seed: int = 0) -> DataFrame:
+    """The registry after it has seen the readings.
+
+    A pair takes the names of its last reading. A known pair keeps its id, spelling and
+    ``first_seen``. A new pair's id is a hash of the pair, so it needs no central counter and is
+    the same on every run.
+    """
+    return _merged(devices, _seen_pairs(readings), seed)
+
+
 def upsert_devices(registry: Table, readings: DataFrame, batch: Batch | None = None) -> None:
-    """Merge storable readings into the stored registry, once its ids are checked to be unique."""
+    """Rewrite the stored registry with storable readings merged in, once all ids are unique."""
     if registry.has_applied(batch):
         return
-    current = registry.version()
-    devices = registry.read(current.parts)
-    for seed in _SEEDS:
-        merged = registry.stage(merge_devices(devices, readings, seed))
-        if registry.read(merged).groupBy("id").count().where("count > 1").isEmpty():
-            registry.commit(merged, current.parts, dict([batch]) if batch else {}, current)
+    parts = registry.parts()
+    with cached(_seen_pairs(readings)) as seen:
+        merged = _merged_uniquely(registry.read(parts), seen, no_rows(registry.spark, DEVICES))
+        registry.replace(parts, merged.hint("rebalance"), batch)
+
+
+def register_devices(warehouse: Warehouse, readings: DataFrame, batch: Batch) -> None:
+    """Take note of a batch's storable readings, writing one row per pair that it holds.
+
+    New pairs join the registry at once. The names and ``last_seen`` of known ones wait in the
+    sightings for ``fold_sightings``; ``merge_devices`` on the two tables shows them sooner.
+    """
+    if warehouse.sightings.has_applied(batch):
+        return
+    devices = warehouse.devices.read()
+    with cached(_seen_pairs(readings)) as seen:
+        if not seen.count():
             return
-    raise ValueError(f"device ids in {registry.folder.path} are not unique")
+        # A semi join streams the registry past a small batch; an anti join would shuffle it.
+        new = seen.join(_with_pair(devices).join(seen, _PAIR, "left_semi"), _PAIR, "left_anti")
+        if not new.isEmpty():
+            added = _merged_uniquely(no_rows(warehouse.spark, DEVICES), new, devices)
+            warehouse.devices.append(added.hint("rebalance"))
+        latest = seen.selectExpr("_tag AS device_id", "_gateway AS gateway_id", "newest.*")
+        warehouse.sightings.append(latest.hint("rebalance"), batch)
 
 
-def resolve_device_keys(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add ``device_fk``, which is null for a reading from an unregistered pair."""
+def fold_sightings(warehouse: Warehouse) -> None:
+    """Bring the registry's names and ``last_seen`` up to date. It is safe to repeat."""
+    if parts := warehouse.sightings.parts():
+        upsert_devices(warehouse.devices, warehouse.sightings.read(parts))
+        warehouse.sightings.replace(parts, warehouse.sightings.read([]))
+
+
+def resolve_device_keys(readings: DataFrame, devices: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``device_fk``, which is null for a reading from an unregistered pair.
+
+    Where all are registered, an ``inner`` join lets Spark broadcast whichever side is small.
+    """
     keys = _with_pair(devices).selectExpr(*_PAIR, "id AS device_fk")
-    return _with_pair(readings).join(keys, _PAIR, "left").drop(*_PAIR)
+    return _with_pair(readings).join(keys, _PAIR, how).drop(*_PAIR)
 
 
 def device_pairs(devices: DataFrame) -> DataFrame:

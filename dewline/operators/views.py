@@ -42,12 +42,22 @@ def latest_measurements(measurements: DataFrame, devices: DataFrame) -> DataFram
 
     Rows are matched by tag, so a tag heard by several gateways can show a row more than once.
     ``current_readings`` gives exactly one row per device or tag.
+
+    Which (device, time) to show, and how often, is settled on two columns, without pairing a tag's
+    devices with each other. The wide rows then meet that short list in a single join.
     """
     newest = _labelled(last_reading_time(measurements), devices).selectExpr(
         "upper(device_id) AS tag", "max_ts AS ts"
     )
-    tagged = _labelled(measurements, devices).selectExpr("*", "upper(device_id) AS tag")
-    return _calculated(tagged.join(materialize(newest), ["tag", "ts"]))
+    newest = materialize(newest.groupBy("tag", "ts").agg(F.expr("count(*) AS repeats")))
+    times = measurements.select("device_fk", "ts").join(newest, "ts", "left_semi").distinct()
+    wanted = (
+        _labelled(times, devices)
+        .selectExpr("*", "upper(device_id) AS tag")
+        .join(newest, ["tag", "ts"])
+    )
+    found = measurements.join(materialize(wanted), ["device_fk", "ts"])
+    return _calculated(found.selectExpr("*", "explode(sequence(1, repeats)) AS repeat"))
 
 
 def newest_per_device(measurements: DataFrame) -> DataFrame:

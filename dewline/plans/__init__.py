@@ -1,5 +1,6 @@
 """Ready-made jobs. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds the input tables as ``<name>.parquet`` and is only read. A job that writes
-takes an ``output`` folder, and uses a fresh one under ``spark.checkpoint.dir`` without it.
+takes an ``output`` folder, and uses a fresh one under ``spark.checkpoint.dir`` without it. A job
+that depends on the time takes ``as_of``, and uses the present without it.
 """

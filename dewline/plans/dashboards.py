@@ -8,19 +8,20 @@ from dewline.sources.dataset import Dataset
 from dewline.sources.warehouse import Warehouse
 
 
-def publish_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Set a warehouse up for SQL users, make it the current database, and count each object's rows.
+def publish_views(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Set a warehouse up for SQL users, by default in a database of its own, and count its rows.
 
     The set-up runs before the tables are imported and again after, as it would at the next start.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output)
-    database = catalog.default_database(warehouse)
+    database = database or catalog.default_database(warehouse)
     catalog.publish_views(warehouse, database)
     warehouse.import_tables(
         devices=data.devices, measurements=data.measurements, hourly=data.hourly
     )
     catalog.publish_views(warehouse, database)
-    spark.catalog.setCurrentDatabase(database)
     return catalog.row_counts(spark, database)
 
 

@@ -1,14 +1,25 @@
-"""Jobs on the fleet's names, configuration documents and configuration requests."""
+"""Jobs on the fleet's names, configuration documents and configuration requests.
+
+A job that takes ``documents`` reads that folder of ``.json`` files in place of the table
+``gateway_configs``, and leaves it unchanged.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dewline.operators import config_requests, configs, names
-from dewline.plans.defaults import LOG_END
+from dewline.functions.times import or_now
+from dewline.operators import config_requests, configs, names, preflight
 from dewline.sources import config_folder
 from dewline.sources.dataset import Dataset
-from dewline.sources.scratch import fresh_folder
+from dewline.sources.scratch import fresh_folder, materialize
+
+
+def _documents(data: Dataset, folder: str | None) -> DataFrame:
+    """The table, or the folder's files. Those are read once, so that all steps see the same."""
+    if folder is None:
+        return data.configs
+    return materialize(config_folder.scan_gateway_configs(data.spark, folder))
 
 
 def normalize_macs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,22 +46,26 @@ def scan_gateway_configs(
     )
 
 
-def audit_gateway_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_gateway_configs(
+    spark: SparkSession, data_dir: str, documents: str | None = None
+) -> DataFrame:
     """Every violation of the configuration schema in the fleet's documents."""
     data = Dataset(spark, data_dir)
-    return configs.audit_gateway_configs(data.configs, data.config_rules)
+    return configs.audit_gateway_configs(_documents(data, documents), data.config_rules)
 
 
-def apply_config_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_config_defaults(
+    spark: SparkSession, data_dir: str, documents: str | None = None
+) -> DataFrame:
     """Each valid document's effective settings, with the defaults filled in."""
     data = Dataset(spark, data_dir)
-    return configs.apply_config_defaults(data.configs, data.config_rules)
+    return configs.apply_config_defaults(_documents(data, documents), data.config_rules)
 
 
-def config_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def config_drift(spark: SparkSession, data_dir: str, documents: str | None = None) -> DataFrame:
     """Where each document's effective settings differ from the fallback document's."""
     data = Dataset(spark, data_dir)
-    return configs.config_drift(data.configs, data.config_rules)
+    return configs.config_drift(_documents(data, documents), data.config_rules)
 
 
 def classify_config_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,33 +74,65 @@ def classify_config_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return config_requests.classify_config_requests(requests).drop("requested_at")
 
 
-def assign_gateway_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _assigned(data: Dataset, documents: DataFrame) -> DataFrame:
+    asking = config_requests.classify_config_requests(data.config_requests)
+    return config_requests.assign_gateway_configs(asking, data.names.gateways, documents)
+
+
+def assign_gateway_configs(
+    spark: SparkSession, data_dir: str, documents: str | None = None
+) -> DataFrame:
     """The document that answers each request, and by which rule."""
     data = Dataset(spark, data_dir)
-    asking = config_requests.classify_config_requests(data.config_requests)
-    assigned = config_requests.assign_gateway_configs(asking, data.names.gateways, data.configs)
+    assigned = _assigned(data, _documents(data, documents))
     return assigned.select("request_id", "mac", "config_name", "resolved_by")
 
 
-def serve_gateway_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_gateway_configs(
+    spark: SparkSession, data_dir: str, documents: str | None = None
+) -> DataFrame:
     """The reply to each request: its document, validated and stamped with the gateway's MAC."""
-    data, assigned = Dataset(spark, data_dir), assign_gateway_configs(spark, data_dir)
-    return config_requests.render_gateway_configs(assigned, data.configs, data.config_rules)
+    data = Dataset(spark, data_dir)
+    files = _documents(data, documents)
+    return config_requests.render_gateway_configs(_assigned(data, files), files, data.config_rules)
+
+
+def preflight_config_folder(
+    spark: SparkSession, data_dir: str, documents: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Before a rollout: what each known gateway would be served, and whether it could fetch again.
+
+    The audit of every file and each gateway's body are written to ``audit`` and ``bodies``.
+    """
+    data = Dataset(spark, data_dir)
+    gateways = config_requests.known_gateways(data.config_requests, data.names.gateways)
+    checked = preflight.preflight(
+        gateways, data.names.gateways, _documents(data, documents), data.config_rules
+    )
+    output = output or fresh_folder(spark, "preflight")
+    checked.audit.write.parquet(f"{output}/audit")
+    checked.bodies.write.parquet(f"{output}/bodies")
+    return checked.report
 
 
-def scan_filter_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_filter_violations(
+    spark: SparkSession, data_dir: str, documents: str | None = None
+) -> DataFrame:
     """The registered tags that their gateway's filter list would shut out."""
     data = Dataset(spark, data_dir)
     return config_requests.scan_filter_violations(
-        data.devices, data.names.gateways, data.configs, data.config_rules
+        data.devices, data.names.gateways, _documents(data, documents), data.config_rules
     )
 
 
-def config_poll_report(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
+def config_poll_report(
+    spark: SparkSession, data_dir: str, documents: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
     """Which gateways have stopped fetching their configuration, or never did."""
     data = Dataset(spark, data_dir)
+    files = _documents(data, documents)
     return config_requests.config_poll_report(
-        data.config_requests, data.names.gateways, data.configs, data.config_rules, as_of
+        data.config_requests, data.names.gateways, files, data.config_rules, or_now(as_of)
     )
 
 

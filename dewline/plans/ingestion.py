@@ -1,22 +1,25 @@
 """Jobs that fill a warehouse from the broker log. Each returns what it stored, read back."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewline import service
+from dewline.functions.times import HOUR, or_now
 from dewline.operators import catalog, points, registry
 from dewline.operators.ingest import ingest_batch
+from dewline.operators.line_import import import_lines
 from dewline.operators.readings import ingest_messages, project_readings
-from dewline.plans.defaults import LOG_END
+from dewline.parallel import spread
 from dewline.schemas import METRICS
-from dewline.settings import LifecyclePolicy, ServiceSettings, Trigger
+from dewline.settings import IngestSettings, LifecyclePolicy, ServiceSettings, Trigger
 from dewline.sources.dataset import Dataset
 from dewline.sources.table import Batch
 from dewline.sources.warehouse import Warehouse
 
-# A snapshot's log is one batch, so running a job on the same output again adds nothing.
-_WHOLE_LOG = Batch("log", 0)
+_ROLL_UP_AND_EXPIRE = LifecyclePolicy(downsample=True, retention=True)
 
 
 def stored_measurements(warehouse: Warehouse) -> DataFrame:
@@ -44,49 +47,118 @@ def stored_registry(warehouse: Warehouse, devices_before: DataFrame) -> DataFram
     )
 
 
-def ingest_to_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Ingest the log into registry, measurements and quarantine."""
+def ingest_to_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: IngestSettings = IngestSettings(),
+) -> DataFrame:
+    """Ingest the log into registry, measurements and quarantine.
+
+    A log is known by its content, so each different one is added to ``output`` exactly once.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, output).import_tables(devices=data.devices)
-    ingest_batch(data.log, _WHOLE_LOG, data.names, warehouse)
+    ingest_batch(data.log, Batch.of(data.log, "log"), data.names, warehouse, settings)
+    registry.fold_sightings(warehouse)
     return stored_measurements(warehouse)
 
 
-def upsert_devices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_devices(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: IngestSettings = IngestSettings(),
+) -> DataFrame:
     """Merge the pairs seen in the log into the device registry."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, output).import_tables(devices=data.devices)
-    storable = ingest_messages(data.messages, data.names).where("reason IS NULL")
-    registry.upsert_devices(warehouse.devices, storable, _WHOLE_LOG)
+    storable = ingest_messages(data.messages, data.names, settings).where("reason IS NULL")
+    registry.upsert_devices(warehouse.devices, storable, Batch.of(data.log, "log"))
     return stored_registry(warehouse, data.devices)
 
 
 def export_line_protocol(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: IngestSettings = IngestSettings(),
 ) -> DataFrame:
     """Export the log's readings as line-protocol files for a time-series store."""
     data, export = Dataset(spark, data_dir), Warehouse(spark, output).points
-    export.write(points.to_lines(project_readings(data.messages, data.names)), _WHOLE_LOG)
+    lines = points.to_lines(project_readings(data.messages, data.names, settings))
+    export.write(lines, Batch.of(data.log, "log"))
     return points.parse_lines(export.read())
 
 
+def import_line_protocol(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load a folder of line-protocol files into registry, measurements and quarantine."""
+    warehouse = Warehouse(spark, output)
+    lines = spark.read.text(data_dir, recursiveFileLookup=True)
+    import_lines(spread(lines, "value"), warehouse)
+    metrics = [metric for metric in METRICS if metric in points.FIELDS.values()]
+    stored = stored_measurements(warehouse).selectExpr(
+        "'stored' AS status", "ts", "device_id", "gateway_id", *metrics
+    )
+    rejected = warehouse.quarantine.read().selectExpr("reason AS status")
+    return stored.unionByName(rejected, allowMissingColumns=True)
+
+
+def run_scheduled_service(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime | None = None,
+    ticks: int = 1,
+    interval: timedelta = 6 * HOUR,
+    settings: IngestSettings = IngestSettings(),
+    policy: LifecyclePolicy = _ROLL_UP_AND_EXPIRE,
+) -> DataFrame:
+    """Work through the log in ticks of ingestion and maintenance, and report on each.
+
+    The last tick is at ``as_of`` and takes all messages that are left; each earlier one takes those
+    received before it. The warehouse is opened anew for every tick.
+    """
+    if ticks < 1 or interval <= timedelta():
+        raise ValueError("invalid settings: a schedule needs a tick and a positive interval")
+    data, last = Dataset(spark, data_dir), or_now(as_of)
+    start = Warehouse(spark, output).import_tables(
+        devices=data.devices, measurements=data.measurements, hourly=data.hourly
+    )
+    waiting, report = data.log, []
+    for moment in (last - left * interval for left in reversed(range(ticks))):
+        landed = waiting if moment == last else waiting.where(F.col("received_at") < moment)
+        waiting = data.log.where(F.col("received_at") >= moment)
+        warehouse = Warehouse(spark, start.path)
+        report.append(service.run_tick(warehouse, landed, data.names, settings, policy, moment))
+    return spark.createDataFrame(pa.Table.from_pylist([tick._asdict() for tick in report]))
+
+
 def run_service(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = LOG_END
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime | None = None,
+    settings: IngestSettings = IngestSettings(),
+    policy: LifecyclePolicy = _ROLL_UP_AND_EXPIRE,
 ) -> DataFrame:
     """From the log and an empty warehouse to the hourly cold-chain dashboard."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output)
-    settings = ServiceSettings(
+    setup = ServiceSettings(
         messages=data.path("gateway_messages"),
         warehouse=warehouse.path,
         database=catalog.default_database(warehouse),
         tag_names=data.path("tag_names"),
         gateway_names=data.path("gateway_names"),
         sink="table",
-        policy=LifecyclePolicy(downsample=True, retention=True),
+        ingest=settings,
+        policy=policy,
         trigger=Trigger(until_caught_up=True),
     )
-    service.run_service(spark, settings, as_of)
-    return spark.table(f"{settings.database}.measurements_hourly_calculated").selectExpr(
+    service.run_service(spark, setup, as_of)
+    return spark.table(f"{setup.database}.measurements_hourly_calculated").selectExpr(
         *("device_id", "gateway_id", "ts_hour", "device_name", "gateway_name", "sample_count"),
         *(
             metric + suffix

@@ -4,17 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dewline.functions.times import current_hour, or_now
 from dewline.models import battery, calibration, climates, faults, forecast, placement
-from dewline.plans.defaults import FORECAST_ORIGIN, SNAPSHOT_TIME
 from dewline.sources.dataset import Dataset
 
 
 def battery_life_forecast(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Each tag's voltage trend, and the days until its battery is empty."""
     data = Dataset(spark, data_dir)
-    return battery.battery_life_forecast(data.measurements, data.devices, as_of)
+    return battery.battery_life_forecast(data.measurements, data.devices, or_now(as_of))
 
 
 def pressure_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +30,10 @@ def classify_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_temperature(
-    spark: SparkSession, data_dir: str, origin: datetime = FORECAST_ORIGIN
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Each device's hourly mean temperature for the next day."""
+    origin = current_hour(or_now(as_of))
     return forecast.forecast_temperature(Dataset(spark, data_dir).measurements, origin)
 
 
@@ -45,3 +46,9 @@ def detect_equipment_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warm spells of fridges and freezers, with failing cooling told from passing causes."""
     data = Dataset(spark, data_dir)
     return faults.detect_equipment_faults(data.measurements, data.devices, data.placements)
+
+
+def cooling_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures of all cooling units, learnt from the repair log that only some of them have."""
+    data = Dataset(spark, data_dir)
+    return faults.cooling_failures(data.cooling_readings, data.cooling_units, data.cooling_repairs)

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dewline.functions.frames import COMPANY_CODE
 from dewline.operators import counters, frames, names, payloads, points, readings, registry
 from dewline.schemas import LABELS, METRICS
+from dewline.settings import IngestSettings
 from dewline.sources.dataset import Dataset
 from dewline.sources.messages import match_subscriptions
 
@@ -22,38 +24,48 @@ def scan_messages(
     return matches.selectExpr("topic_filter", *_ENVELOPE)
 
 
-def gate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_messages(
+    spark: SparkSession, data_dir: str, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
     """The messages that pass flood protection and reach the parser."""
-    return payloads.gate_messages(Dataset(spark, data_dir).log).selectExpr(*_ENVELOPE)
+    return payloads.gate_messages(Dataset(spark, data_dir).log, settings).selectExpr(*_ENVELOPE)
 
 
-def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_messages(
+    spark: SparkSession, data_dir: str, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
     """Whether each message is accepted, or why it is dropped."""
-    classified = payloads.classify_messages(Dataset(spark, data_dir).messages)
+    classified = payloads.classify_messages(Dataset(spark, data_dir).messages, settings)
     return classified.select("message_id", "outcome")
 
 
-def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_payloads(
+    spark: SparkSession, data_dir: str, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
     """Every schema violation in the log, by message and field."""
-    return payloads.validate_payloads(Dataset(spark, data_dir).messages)
+    return payloads.validate_payloads(Dataset(spark, data_dir).messages, settings)
 
 
-def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_payloads(
+    spark: SparkSession, data_dir: str, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
     """The nineteen typed fields of every valid payload."""
-    return payloads.parse_payloads(Dataset(spark, data_dir).messages).selectExpr(
+    return payloads.parse_payloads(Dataset(spark, data_dir).messages, settings).selectExpr(
         *("message_id", "gw_mac", "id", "data", "coords", "aoa", "ts", "gwts", "rssi"),
         *("temperature", "humidity", "pressure", "accel_x", "accel_y", "accel_z", "voltage"),
         *("tx_power", "movement_counter", "measurement_sequence_number", "data_format"),
     )
 
 
-def _accepted(data: Dataset) -> DataFrame:
-    return payloads.classify_messages(data.messages).where("outcome = 'accepted'")
+def _accepted(data: Dataset, settings: IngestSettings = IngestSettings()) -> DataFrame:
+    return payloads.classify_messages(data.messages, settings).where("outcome = 'accepted'")
 
 
-def extract_topic_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_topic_ids(
+    spark: SparkSession, data_dir: str, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
     """The gateway and the tag that each accepted message's topic names."""
-    identified = readings.extract_topic_ids(_accepted(Dataset(spark, data_dir)))
+    identified = readings.extract_topic_ids(_accepted(Dataset(spark, data_dir), settings))
     return identified.select("message_id", "gateway_id", "device_id")
 
 
@@ -70,55 +82,79 @@ def resolve_event_time(spark: SparkSession, data_dir: str, offset_seconds: int =
     return timed.select("message_id", "time_source", "ts")
 
 
-def project_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_readings(
+    spark: SparkSession, data_dir: str, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
     """The log's labelled readings."""
     data = Dataset(spark, data_dir)
-    return readings.project_readings(data.messages, data.names)
+    return readings.project_readings(data.messages, data.names, settings)
 
 
-def conform_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_measurements(
+    spark: SparkSession, data_dir: str, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
     """Each reading's metrics in storage types, or the verdict that it does not fit."""
-    conformed = readings.conform_measurements(project_readings(spark, data_dir))
+    conformed = readings.conform_measurements(project_readings(spark, data_dir, settings))
     return conformed.selectExpr("message_id", "ts", "status", *METRICS)
 
 
-def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_messages(
+    spark: SparkSession, data_dir: str, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
     """A dry run of ingestion: every message's outcome, and why it would be quarantined."""
     data = Dataset(spark, data_dir)
-    decided = readings.ingest_messages(data.messages, data.names)
+    decided = readings.ingest_messages(data.messages, data.names, settings)
     return decided.select("message_id", "outcome", "reason")
 
 
-def resolve_device_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_device_keys(
+    spark: SparkSession, data_dir: str, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
     """Each reading's key in the registry; readings from unregistered pairs are orphans."""
     data = Dataset(spark, data_dir)
-    keyed = registry.resolve_device_keys(readings.project_readings(data.messages), data.devices)
+    unnamed = readings.project_readings(data.messages, None, settings)
+    keyed = registry.resolve_device_keys(unnamed, data.devices)
     return keyed.selectExpr(
         "message_id", "device_id", "gateway_id", "device_fk", "device_fk IS NULL AS orphan"
     )
 
 
-def to_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def to_points(
+    spark: SparkSession, data_dir: str, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
     """The readings as time-series points, one row per field."""
-    return points.to_points(project_readings(spark, data_dir))
+    return points.to_points(project_readings(spark, data_dir, settings))
 
 
-def merge_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_points(
+    spark: SparkSession, data_dir: str, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
     """What a time-series store holds after loading the log."""
-    return points.merge_points(project_readings(spark, data_dir))
+    return points.merge_points(project_readings(spark, data_dir, settings))
 
 
-def frame_payload_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def frame_payload_mismatches(
+    spark: SparkSession,
+    data_dir: str,
+    settings: IngestSettings = IngestSettings(),
+    company_code: int = COMPANY_CODE,
+) -> DataFrame:
     """The metrics that a gateway decoded differently from the raw frame beside them."""
-    own_readings = readings.project_readings(Dataset(spark, data_dir).messages)
-    return frames.frame_payload_mismatches(own_readings)
+    own_readings = readings.project_readings(Dataset(spark, data_dir).messages, None, settings)
+    return frames.frame_payload_mismatches(own_readings, company_code=company_code)
 
 
-def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_counters(
+    spark: SparkSession, data_dir: str, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
     """The processed and invalid counters over the whole log, and what neither sees."""
-    return counters.ingest_counters(payloads.classify_messages(Dataset(spark, data_dir).messages))
+    classified = payloads.classify_messages(Dataset(spark, data_dir).messages, settings)
+    return counters.ingest_counters(classified)
 
 
-def ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_rates(
+    spark: SparkSession, data_dir: str, settings: IngestSettings = IngestSettings()
+) -> DataFrame:
     """Message and error rates over a trailing minute, every 15 seconds."""
-    return counters.ingest_rates(payloads.classify_messages(Dataset(spark, data_dir).messages))
+    classified = payloads.classify_messages(Dataset(spark, data_dir).messages, settings)
+    return counters.ingest_rates(classified)

@@ -1,11 +1,11 @@
 """Jobs that watch what the tags measure, and the tags themselves."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dewline.functions.times import DAY, or_now
 from dewline.operators import climate, cold_chain, copies, motion, sensor_health
-from dewline.plans.defaults import SNAPSHOT_TIME, WEEK_END, WEEK_START
 from dewline.sources.dataset import Dataset
 from dewline.sources.exports import export_csv
 from dewline.sources.scratch import fresh_folder, materialize
@@ -15,14 +15,17 @@ def cold_chain_daily_report(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    first_day: date = WEEK_START,
-    last_day: date = WEEK_END,
+    as_of: datetime | None = None,
+    days: int = 7,
 ) -> DataFrame:
-    """The daily food-safety record of every monitored tag, also exported as CSV."""
-    data = Dataset(spark, data_dir)
+    """The daily food-safety record of every monitored tag, also exported as CSV.
+
+    It covers the last ``days`` whole days before ``as_of``.
+    """
+    data, today = Dataset(spark, data_dir), or_now(as_of).date()
     report = materialize(
         cold_chain.cold_chain_daily_report(
-            data.measurements, data.devices, data.placements, first_day, last_day
+            data.measurements, data.devices, data.placements, today - days * DAY, today - DAY
         )
     )
     export_csv(report, output or fresh_folder(spark, "cold-chain"))
@@ -63,10 +66,10 @@ def dedupe_across_gateways(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.dedupe_across_gateways(data.measurements, data.devices)
 
 
-def device_health(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def device_health(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Every registered device, and whether it is silent or low on battery."""
     data = Dataset(spark, data_dir)
-    return sensor_health.device_health(data.devices, data.measurements, as_of)
+    return sensor_health.device_health(data.devices, data.measurements, or_now(as_of))
 
 
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

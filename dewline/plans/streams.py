@@ -9,26 +9,40 @@ from pyspark.sql import functions as F
 from dewline.operators.points import parse_lines, series_id
 from dewline.operators.views import measurements_calculated
 from dewline.plans.ingestion import stored_measurements, stored_registry
+from dewline.service import tidy_up
+from dewline.settings import IngestSettings
 from dewline.sources.dataset import Dataset
 from dewline.sources.warehouse import Warehouse
 from dewline.streaming import alerts, hourly, ingest, latest, outcomes, presence, redeliveries
 from dewline.streaming.replay import replay
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: IngestSettings = IngestSettings(),
+) -> DataFrame:
     """The measurements that continuous ingestion of the log stores."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, output).import_tables(devices=data.devices)
-    replay(data.messages, ingest.stream_ingest, warehouse, names=data.names)
+    replay(data.messages, ingest.stream_ingest, warehouse, names=data.names, settings=settings)
+    tidy_up(warehouse)
     return stored_measurements(warehouse)
 
 
 def stream_fan_out(
-    spark: SparkSession, data_dir: str, output: str | None = None, sink: str = "both"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: IngestSettings = IngestSettings(),
+    sink: str = "both",
 ) -> DataFrame:
     """What the table sink and the time-series sink each hold of every device."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output)
-    replay(data.messages, ingest.stream_fan_out, warehouse, names=data.names, sink=sink)
+    options = {"names": data.names, "settings": settings, "sink": sink}
+    replay(data.messages, ingest.stream_fan_out, warehouse, **options)
+    tidy_up(warehouse)
     rows = stored_measurements(warehouse).selectExpr(
         "'table' AS sink", "device_id", "gateway_id", "ts"
     )
@@ -49,20 +63,29 @@ def stream_fan_out(
     )
 
 
-def stream_devices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_devices(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: IngestSettings = IngestSettings(),
+) -> DataFrame:
     """The registry, kept current from the message stream."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, output).import_tables(devices=data.devices)
-    replay(data.messages, ingest.stream_devices, warehouse, names=data.names)
+    replay(data.messages, ingest.stream_devices, warehouse, names=data.names, settings=settings)
+    tidy_up(warehouse)
     return stored_registry(warehouse, data.devices)
 
 
 def stream_outcome_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: IngestSettings = IngestSettings(),
 ) -> DataFrame:
     """Messages and bytes per minute and outcome, with running totals."""
-    warehouse = Warehouse(spark, output)
-    replay(Dataset(spark, data_dir).messages, outcomes.stream_outcome_counts, warehouse)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output)
+    replay(data.messages, outcomes.stream_outcome_counts, warehouse, settings=settings)
     return outcomes.with_running_totals(outcomes.counts_table(warehouse).read())
 
 
@@ -89,7 +112,8 @@ def stream_latest(spark: SparkSession, data_dir: str, output: str | None = None)
     """Each device's current calculated reading."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output)
     replay(data.measurements, latest.stream_latest, warehouse)
-    return measurements_calculated(latest.current_table(warehouse).read(), data.devices)
+    tidy_up(warehouse)
+    return measurements_calculated(latest.current_measurements(warehouse), data.devices)
 
 
 def stream_excursion_alerts(

@@ -24,6 +24,12 @@ LABELS = {
 
 DEVICES = {"id": "bigint", **LABELS, "first_seen": "timestamp", "last_seen": "timestamp"}
 
+# A pair's last message in a batch, until maintenance folds it into the registry.
+SIGHTINGS = {**LABELS, "received_at": "timestamp", "message_id": "bigint"}
+
+# What became of the messages of one batch, or of several added up.
+COUNTERS = dict.fromkeys(("processed", "invalid", "uncounted", "messages", "quarantined"), "bigint")
+
 # What a tag measures and sends in its radio frame.
 FRAME_METRICS = {
     "temperature": "decimal(7,4)",
@@ -103,6 +109,22 @@ PLACEMENTS = {
     "temperature_high": "decimal(7,4)",
 }
 
+COOLING_UNITS = {**PLACEMENTS, "serviced": "boolean"}
+
+COOLING_READINGS = {
+    "id": "bigint",
+    "ts": "timestamp",
+    "device_id": "string",
+    "temperature": "decimal(7,4)",
+}
+
+COOLING_REPAIRS = {
+    "repair_id": "bigint",
+    "device_id": "string",
+    "started": "timestamp",
+    "ended": "timestamp",
+}
+
 CONFIGS = {"name": "string", "raw": "string"}
 
 CONFIG_RULES = {

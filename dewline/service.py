@@ -1,19 +1,45 @@
 """The service: from the broker log to the dashboards' views."""
 
-from datetime import UTC, datetime
+from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from dewline.functions.times import or_now
 from dewline.operators.catalog import publish_views
-from dewline.operators.maintenance import Step, maintain_tables, merge_small_parts
-from dewline.settings import SINKS, LifecyclePolicy, ServiceSettings
+from dewline.operators.ingest import ingest_batch, total_counters
+from dewline.operators.maintenance import Step, condense, maintain_tables, merge_small_files
+from dewline.operators.registry import fold_sightings
+from dewline.operators.views import newest_per_device
+from dewline.settings import SINKS, IngestSettings, LifecyclePolicy, ServiceSettings
+from dewline.sources.day_notes import count_rows
 from dewline.sources.messages import stream_messages
 from dewline.sources.names import NameMaps, read_name_map
+from dewline.sources.table import Batch
 from dewline.sources.warehouse import Warehouse
+from dewline.streaming import latest, outcomes
 from dewline.streaming.ingest import stream_fan_out
 from dewline.streaming.runner import await_all
 
 
+class Tick(NamedTuple):
+    """The running counters, what one tick did, and the size of the tables afterwards."""
+
+    as_of: datetime
+    processed: int
+    invalid: int
+    stored: int
+    quarantined: int
+    hours_added: int
+    raw_compacted: int
+    raw_expired: int
+    hours_expired: int
+    device_rows: int
+    raw_rows: int
+    hourly_rows: int
+    hourly_samples: int
+
+
 def run_service(
     spark: SparkSession, settings: ServiceSettings, as_of: datetime | None = None
 ) -> list[Step]:
@@ -53,8 +79,49 @@ def run_maintenance(
     return _maintain(warehouse, settings.policy, as_of)
 
 
-def _maintain(warehouse: Warehouse, policy: LifecyclePolicy, as_of: datetime | None) -> list[Step]:
-    steps = maintain_tables(warehouse, policy, as_of or datetime.now(UTC))
+def run_tick(
+    warehouse: Warehouse,
+    log: DataFrame,
+    names: NameMaps,
+    settings: IngestSettings,
+    policy: LifecyclePolicy,
+    as_of: datetime | None = None,
+) -> Tick:
+    """Ingest a log that has landed, and then run maintenance.
+
+    All state is in the warehouse, so each tick can run in a process of its own. A log is known by
+    its content: if it lands again it adds nothing, even after its rows were compacted.
+    """
+    as_of, before = or_now(as_of), total_counters(warehouse.counters.read()).first()
+    ingest_batch(log, Batch.of(log, "log"), names, warehouse, settings)
+    after = total_counters(warehouse.counters.read()).first()
+    quarantined = after.quarantined - before.quarantined
+    affected = {step.step_no: step.affected for step in _maintain(warehouse, policy, as_of)}
+    return Tick(
+        as_of,
+        after.processed,
+        after.invalid,
+        after.messages - before.messages - quarantined,
+        quarantined,
+        *(affected.get(number, 0) for number in (1, 2, 3, 4)),
+        warehouse.devices.read().count(),
+        count_rows(warehouse.measurements),
+        count_rows(warehouse.hourly),
+        count_rows(warehouse.hourly, weight="sample_count"),
+    )
+
+
+def tidy_up(warehouse: Warehouse) -> None:
+    """Fold and merge what small batches have appended."""
+    fold_sightings(warehouse)
+    condense(warehouse.counters, total_counters)
+    condense(latest.current_table(warehouse), newest_per_device)
+    condense(outcomes.counts_table(warehouse), outcomes.added_up)
     for table in (warehouse.measurements, warehouse.hourly, warehouse.quarantine):
-        merge_small_parts(table)
-    return steps
+        merge_small_files(table)
+
+
+def _maintain(warehouse: Warehouse, policy: LifecyclePolicy, as_of: datetime | None) -> list[Step]:
+    """Files are merged first, since a day that changes after its rollup is read again."""
+    tidy_up(warehouse)
+    return maintain_tables(warehouse, policy, or_now(as_of))

@@ -4,26 +4,29 @@ Spark's file sources skip empty files and names that start with ``_`` or ``.``,
 choose their own file names. So the tasks open the files themselves, through Arrow's file systems.
 """
 
-import os
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.schemas import CONFIGS, ddl
+from dewline.sources.files import Folder
 
 SUFFIX = ".json"
 
 
-def _open(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    if "://" in folder and not folder.startswith("file:"):
-        return arrow_fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    return arrow_fs.LocalFileSystem(), os.path.abspath(folder.removeprefix("file:"))
+def _open(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The folder as Spark finds it: a path without a scheme lies on its default file system."""
+    scheme, _, rest = Folder(spark, folder).path.partition(":")
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), rest
+    return arrow_fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, safe='/:@')}")
 
 
 def write_gateway_configs(configs: DataFrame, folder: str) -> None:
     """Write each ``(name, raw)`` row to its own file. A retried task writes the same bytes."""
-    system, root = _open(folder)
+    system, root = _open(configs.sparkSession, folder)
     system.create_dir(root)
 
     def write_files(rows):
@@ -41,7 +44,7 @@ def scan_gateway_configs(spark: SparkSession, folder: str) -> DataFrame:
 
     The folder's listing, which holds only names, is dealt out to tasks that read the files.
     """
-    system, root = _open(folder)
+    system, root = _open(spark, folder)
 
     def list_names(_):
         entries = system.get_file_info(arrow_fs.FileSelector(root))

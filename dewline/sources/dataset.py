@@ -56,6 +56,18 @@ class Dataset:
     def placements(self) -> DataFrame:
         return self._read("tag_placements", schemas.PLACEMENTS)
 
+    @property
+    def cooling_units(self) -> DataFrame:
+        return self._read("cooling_units", schemas.COOLING_UNITS)
+
+    @property
+    def cooling_readings(self) -> DataFrame:
+        return self._read("cooling_readings", schemas.COOLING_READINGS)
+
+    @property
+    def cooling_repairs(self) -> DataFrame:
+        return self._read("cooling_repairs", schemas.COOLING_REPAIRS)
+
     @property
     def configs(self) -> DataFrame:
         return spread(self._read("gateway_configs", schemas.CONFIGS), "name")

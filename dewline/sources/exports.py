@@ -20,10 +20,12 @@ class LineExport:
         self.folder = Folder(spark, path)
 
     def write(self, lines: DataFrame, batch: Batch) -> None:
-        """Export a DataFrame with one text column, unless the batch is already there."""
+        """Export a DataFrame with one text column, unless it is empty or already there."""
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", batch.source):
             raise ValueError(f"the source of an exported batch names a folder: {batch.source!r}")
-        self.folder.publish_folder(f"lines/{batch.source}-{batch.number:012d}", lines.write.text)
+        name = f"lines/{batch.source}-{batch.number:012d}"
+        if not self.folder.exists(name) and not lines.isEmpty():
+            self.folder.publish_folder(name, lines.write.text)
 
     def read(self) -> DataFrame:
         """All exported lines, in the column ``value``."""

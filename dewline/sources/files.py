@@ -2,8 +2,9 @@
 
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # A rename on a local disk replaces its target, so threads take turns to check and rename.
@@ -14,8 +15,9 @@ class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._scala = getattr(spark._jvm, "scala.Predef")
         root = self._path_class(str(path))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(root).toString()
@@ -32,10 +34,17 @@ class Folder:
         return self._fs.isFile(self._path_class(self.path))
 
     def entries(self, name: str) -> list[str]:
-        """Sorted names in a subfolder; none if it is missing."""
+        """Sorted names in a subfolder; none if it is missing. They leave the JVM in one call."""
         if not self.exists(name):
             return []
-        return sorted(item.getPath().getName() for item in self._fs.listStatus(self._locate(name)))
+        paths = self._file_util.stat2Paths(self._fs.listStatus(self._locate(name)))
+        joined = self._scala.genericWrapArray(paths).mkString("\n\n")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\n\n") if path)
+
+    def usage(self, name: str) -> tuple[int, int]:
+        """The number of files at or below an entry, and their bytes."""
+        summary = self._fs.getContentSummary(self._locate(name))
+        return summary.getFileCount(), summary.getLength()
 
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._locate(name))
@@ -47,24 +56,42 @@ class Folder:
         finally:
             stream.close()
 
+    def read_text_if_there(self, name: str) -> str | None:
+        """Like ``read_text``, for a file that another process may move at any moment."""
+        try:
+            return self.read_text(name)
+        except Py4JJavaError:
+            if self.exists(name):
+                raise
+            return None
+
     def publish(self, draft: str, name: str) -> bool:
-        """Rename a finished file or folder into place. False if the name is already taken."""
+        """Rename a finished file or folder into place.
+
+        False if the name is already taken, or another process has moved the draft.
+        """
+        target = self._locate(name)
+        self._fs.mkdirs(target.getParent())
         with _RENAMING:
-            if self.exists(name):
+            if self._fs.exists(target) or not self.exists(draft):
                 return False
-            if self._fs.rename(self._locate(draft), self._locate(name)):
+            if self._fs.rename(self._locate(draft), target):
                 return True
-        if self.exists(name):
+        if self._fs.exists(target) or not self.exists(draft):
             return False
         raise OSError(f"could not rename {self.child(draft)} to {self.child(name)}")
 
+    def move_all(self, names: Iterable[str], source: str, target: str) -> None:
+        """``publish`` these entries of one subfolder in another."""
+        for name in names:
+            self.publish(f"{source}/{name}", f"{target}/{name}")
+
     def publish_folder(self, name: str, write: Callable[[str], None]) -> None:
         """Make a folder appear whole or not at all, by ``write(path)``, unless it is there."""
         if self.exists(name):
             return
         draft = f"drafts/{uuid.uuid4().hex}"
         write(self.child(draft))
-        self._fs.mkdirs(self._locate(name).getParent())
         self.publish(draft, name)
 
     def publish_text(self, name: str, text: str) -> bool:
@@ -79,3 +106,19 @@ class Folder:
 
     def _locate(self, name: str):
         return self._path_class(self.child(name))
+
+
+class OwnFolder(Folder):
+    """A folder under a new random name. It is all this run's, so its files may be deleted."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+
+    def delete(self, path: str) -> tuple[int, int]:
+        """Delete a folder inside this one, given by its full path. Returns its ``usage``."""
+        name = path.removeprefix(f"{self.path}/")
+        if name == path or ".." in name.split("/"):
+            raise ValueError(f"{path} is not inside {self.path}")
+        freed = self.usage(name)
+        self._fs.delete(self._locate(name), True)
+        return freed

@@ -25,9 +25,14 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def working_space(spark: SparkSession) -> str:
+    """The library's folder under the shared root."""
+    return f"{shared_root(spark)}/dewline"
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared working space that nothing else uses."""
-    return f"{shared_root(spark)}/dewline/{purpose}-{uuid.uuid4().hex}"
+    return f"{working_space(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

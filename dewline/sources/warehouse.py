@@ -9,13 +9,15 @@ from dewline import schemas
 from dewline.parallel import side_by_side
 from dewline.session import configure
 from dewline.sources.exports import LineExport
-from dewline.sources.files import Folder
-from dewline.sources.scratch import fresh_folder
-from dewline.sources.table import Table
+from dewline.sources.files import Folder, OwnFolder
+from dewline.sources.scratch import working_space
+from dewline.sources.table import Batch, Table
+
+_IMPORT = Batch("import", 0)
 
 
 class Warehouse:
-    """Device registry, raw measurements, hourly rollups, quarantine and exported points.
+    """Device registry, raw measurements, hourly rollups, quarantine, counters and exported points.
 
     Without a path, the warehouse is a fresh folder in the shared working space. Nothing is written
     until rows are.
@@ -23,8 +25,11 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = configure(spark)
-        self.path = Folder(spark, path or fresh_folder(spark, "warehouse")).path
+        self.own_folder = None if path else OwnFolder(spark, working_space(spark), "warehouse")
+        self.path = (self.own_folder or Folder(spark, path)).path
         self.devices = self.table("devices", schemas.DEVICES)
+        self.sightings = self.table("sightings", schemas.SIGHTINGS)
+        self.counters = self.table("counters", schemas.COUNTERS)
         self.measurements = self.table(
             "measurements", schemas.MEASUREMENTS, "ts", ("device_fk", "ts")
         )
@@ -47,11 +52,11 @@ class Warehouse:
         return f"{self.path}/checkpoints/{stream}"
 
     def import_tables(self, **tables: DataFrame) -> "Warehouse":
-        """Load an existing system's rows, by attribute name, into tables never written before."""
+        """Give empty tables, by attribute name, the rows to start from. That happens only once."""
         loads = [
-            partial(table.append, rows)
+            partial(table.append, rows, _IMPORT)
             for name, rows in tables.items()
-            if (table := getattr(self, name)).version().number == 0
+            if not (table := getattr(self, name)).parts()
         ]
         side_by_side(self.spark, *loads)
         return self

@@ -56,8 +56,8 @@ def stream_excursion_alerts(
 ) -> StreamingQuery:
     """Raise an alert after ``strikes`` bad readings running, and clear it at the next good one.
 
-    Readings count in order of arrival, and batches must come in that order. Streaks are running
-    sums rather than per-key state, so that even one flooding device's batch is shared out.
+    Readings count in order of arrival, and a batch out of that order is an error. Streaks are
+    running sums rather than per-key state, so that even one flooding device's batch is shared out.
     """
     events, streaks = events_table(warehouse), warehouse.table("alert_streaks", _STREAKS)
     monitored = monitored_devices(devices, placements)
@@ -84,4 +84,5 @@ def stream_excursion_alerts(
             last = F.expr("max_by(IF(bad = 0, 0, streak), struct(at, id)) AS bad")
             streaks.replace(parts, notable.groupBy("device_fk").agg(last).where("bad > 0"), batch)
 
-    return start_stream(measurements, apply, warehouse.checkpoint("alert_events"), trigger)
+    checkpoint = warehouse.checkpoint("alert_events")
+    return start_stream(measurements, apply, checkpoint, trigger, in_order=True)

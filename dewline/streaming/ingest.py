@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dewline.operators.ingest import ingest_batch
 from dewline.operators.points import to_lines
 from dewline.operators.readings import ingest_messages, project_readings
-from dewline.operators.registry import upsert_devices
+from dewline.operators.registry import register_devices
 from dewline.settings import SINKS, IngestSettings, Trigger
 from dewline.sources.names import NameMaps
 from dewline.sources.table import Batch
@@ -73,6 +73,6 @@ def stream_devices(
 
     def register(rows: DataFrame, batch: Batch) -> None:
         storable = ingest_messages(rows, names, settings).where("reason IS NULL")
-        upsert_devices(warehouse.devices, storable, batch)
+        register_devices(warehouse, storable, batch)
 
     return start_stream(messages, register, warehouse.checkpoint("devices"), trigger)

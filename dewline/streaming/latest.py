@@ -12,23 +12,25 @@ from dewline.streaming.runner import start_stream
 
 
 def current_table(warehouse: Warehouse) -> Table:
-    """One measurement per device. ``measurements_calculated`` adds today's labels on reading."""
+    """Each batch's newest measurement per device, until maintenance condenses them to one."""
     return warehouse.table("current_readings", MEASUREMENTS)
 
 
+def current_measurements(warehouse: Warehouse) -> DataFrame:
+    """One measurement per device. ``measurements_calculated`` adds today's labels on reading."""
+    return newest_per_device(current_table(warehouse).read())
+
+
 def stream_latest(
     measurements: DataFrame, warehouse: Warehouse, trigger: Trigger = Trigger()
 ) -> StreamingQuery:
-    """Keep each device's newest measurement in ``current_table``.
+    """Keep ``current_measurements`` up to date, writing one row per device that a batch holds.
 
-    The table is the only state: each batch is reduced together with it. Taking the newest row is
-    indifferent to order and repeats, so late rows and replayed batches do no harm.
+    Taking the newest row is indifferent to order and repeats, so late rows do no harm.
     """
     table = current_table(warehouse)
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        parts = table.parts()
-        candidates = table.read(parts).union(rows.select(*MEASUREMENTS))
-        table.replace(parts, newest_per_device(candidates), batch)
+        table.append(newest_per_device(rows), batch)
 
     return start_stream(measurements, update, warehouse.checkpoint("current_readings"), trigger)

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dewline.functions.times import HOUR, micros
-from dewline.operators.maintenance import upsert_rows
+from dewline.functions.times import floor_time
 from dewline.operators.payloads import classify_messages
 from dewline.settings import IngestSettings, Trigger
-from dewline.sources.scratch import cached
 from dewline.sources.table import Batch, Table
 from dewline.sources.warehouse import Warehouse
 from dewline.streaming.runner import start_stream
@@ -24,7 +22,7 @@ COUNTS = {
 
 
 def counts_table(warehouse: Warehouse) -> Table:
-    """One row per minute of arrival and outcome."""
+    """Each batch's share of each minute of arrival and outcome, to be ``added_up``."""
     return warehouse.table("outcome_counts", COUNTS, "minute_start")
 
 
@@ -33,30 +31,33 @@ def stream_outcome_counts(
     warehouse: Warehouse,
     trigger: Trigger = Trigger(),
     settings: IngestSettings = IngestSettings(),
-    disorder: timedelta = HOUR,
 ) -> StreamingQuery:
-    """Publish each minute's counts to ``counts_table`` as they change, the open minute included.
+    """Append each batch's counts to ``counts_table``, once even if the batch is replayed.
 
-    A minute's state is dropped once arrival times have moved on by ``disorder``. Batches carry
-    whole counts rather than increments, so a replayed one changes nothing.
+    The stream keeps no state, so a message is counted however late its file lands.
     """
     table = counts_table(warehouse)
-    counts = (
-        classify_messages(messages, settings)
-        .withWatermark("received_at", f"{micros(disorder)} microseconds")
-        .groupBy(F.window("received_at", "1 minute"), "outcome")
-        .agg(F.expr("count(*) AS messages"), F.expr("sum(octet_length(payload)) AS payload_bytes"))
-        .selectExpr("window.start AS minute_start", "* EXCEPT (window)")
+    ones = classify_messages(messages, settings).select(
+        floor_time("received_at", timedelta(minutes=1)).alias("minute_start"),
+        "outcome",
+        F.lit(1).alias("messages"),
+        F.octet_length("payload").alias("payload_bytes"),
     )
 
-    def publish(rows: DataFrame, _: Batch) -> None:
-        with cached(rows) as changed:
-            upsert_rows(table, changed, ["minute_start", "outcome"])
+    def publish(rows: DataFrame, batch: Batch) -> None:
+        table.append(added_up(rows), batch)
 
-    return start_stream(counts, publish, warehouse.checkpoint("outcome_counts"), trigger, "update")
+    return start_stream(ones, publish, warehouse.checkpoint("outcome_counts"), trigger)
+
+
+def added_up(counts: DataFrame) -> DataFrame:
+    """One row per minute and outcome."""
+    return counts.groupBy("minute_start", "outcome").agg(
+        F.expr("sum(messages) AS messages"), F.expr("sum(payload_bytes) AS payload_bytes")
+    )
 
 
 def with_running_totals(counts: DataFrame) -> DataFrame:
-    """Add ``messages_total``. An outcome has one row per minute, which bounds the window."""
+    """``added_up``, with ``messages_total``. One row per minute bounds each outcome's window."""
     so_far = Window.partitionBy("outcome").orderBy("minute_start")
-    return counts.select(*COUNTS, F.sum("messages").over(so_far).alias("messages_total"))
+    return added_up(counts).withColumn("messages_total", F.sum("messages").over(so_far))

@@ -32,8 +32,8 @@ def stream_drop_redeliveries(
     """Append to ``kept_table`` each message whose topic and payload were not seen just before.
 
     Every copy renews the period, which Spark's own deduplication cannot express. So the sightings
-    of the last period are carried from batch to batch in a table. Batches must come in order of
-    ``received_at``.
+    of the last period are carried from batch to batch in a table. A batch that goes back in
+    ``received_at`` is an error.
     """
     kept, recent = kept_table(warehouse), warehouse.table("recent_deliveries", _SIGHTINGS)
 
@@ -47,7 +47,7 @@ def stream_drop_redeliveries(
         parts = recent.parts()
         sightings = rows.unionByName(recent.read(parts), allowMissingColumns=True)
         # Carried sightings have no message_id, and nulls sort before this batch's ties.
-        order = Ordering.fit(rows, ["topic"], "at", "message_id", subkey=["digest"])
+        order = Ordering.fit(rows, ["topic", "digest"], "at", "message_id")
         firsts = order.previous(sightings, "at").where(
             f"message_id IS NOT NULL AND (previous IS NULL OR at - previous.at > {micros(within)})"
         )
@@ -56,4 +56,5 @@ def stream_drop_redeliveries(
         fresh = sightings.where(F.col("at") >= newest - micros(within))
         recent.replace(parts, fresh.groupBy("topic", "digest").agg(F.expr("max(at) AS at")), batch)
 
-    return start_stream(messages, apply, warehouse.checkpoint("first_deliveries"), trigger)
+    checkpoint = warehouse.checkpoint("first_deliveries")
+    return start_stream(messages, apply, checkpoint, trigger, in_order=True)

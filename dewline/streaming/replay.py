@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dewline.settings import Trigger
 from dewline.sources.files import Folder
+from dewline.sources.table import Batch
 from dewline.sources.warehouse import Warehouse
 from dewline.streaming.runner import await_all
 
@@ -18,11 +19,14 @@ def replay(history: DataFrame, job: Job, warehouse: Warehouse, slices: int = 3,
 
     Each slice is moved into the stream's inbox whole. The job is then started from its checkpoint,
     with ``options`` as further arguments, takes the slice as one batch and stops. Called again on
-    the same warehouse, a replay goes on where it was interrupted.
+    the same warehouse, a replay of the same rows goes on where it was interrupted, and other rows
+    are fed in after them.
     """
     spark = warehouse.spark
     work = Folder(spark, f"{warehouse.path}/replays/{job.__name__}")
-    work.publish_folder("waiting", lambda draft: _write_slices(history, draft, slices))
+    source = Batch.of(history, "history").source
+    waiting = f"waiting/{source}"
+    work.publish_folder(waiting, lambda draft: _write_slices(history, draft, slices))
     work.make("inbox")
     stream = spark.readStream.schema(history.schema).parquet(
         work.child("inbox"), recursiveFileLookup=True
@@ -34,9 +38,9 @@ def replay(history: DataFrame, job: Job, warehouse: Warehouse, slices: int = 3,
 
     if work.entries("inbox"):
         catch_up()
-    for name in work.entries("waiting"):
+    for name in work.entries(waiting):
         if name.startswith("slice="):
-            work.publish(f"waiting/{name}", f"inbox/{name.removeprefix('slice=')}")
+            work.publish(f"{waiting}/{name}", f"inbox/{source}-{name.removeprefix('slice=')}")
             catch_up()
 
 

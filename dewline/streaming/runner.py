@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.settings import Trigger
+from dewline.sources.files import Folder
 from dewline.sources.table import Batch
 
 
@@ -15,19 +16,25 @@ def start_stream(
     apply: Callable[[DataFrame, Batch], object],
     checkpoint: str,
     trigger: Trigger,
-    output_mode: str = "append",
+    in_order: bool = False,
 ) -> StreamingQuery:
     """Call ``apply`` on each batch. After a stop, the last batch can come again under the same id.
 
     A batch's source is the query's id, which lasts as long as the checkpoint. So a stream that is
     begun anew is never mistaken for a repeat of the old one.
+
+    With ``in_order``, a batch that goes back in ``received_at`` stops the stream before it is
+    applied.
     """
+    progress = Folder(rows.sparkSession, checkpoint)
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
+        if in_order:
+            _require_order(batch_rows, number, progress)
         query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(batch_rows, Batch(query_id, number))
 
-    writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode)
+    writer = rows.writeStream.foreachBatch(on_batch)
     if trigger.until_caught_up:
         writer = writer.trigger(availableNow=True)
     else:
@@ -35,13 +42,29 @@ def start_stream(
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def _require_order(rows: DataFrame, number: int, progress: Folder) -> None:
+    """Each batch leaves the newest arrival so far beside the checkpoint, for the next one."""
+    reached = int(progress.read_text_if_there(f"arrivals/{number - 1}") or -(2**63))
+    bounds = (f"coalesce({end}(unix_micros(received_at)), {reached})" for end in ("min", "max"))
+    first, last = rows.selectExpr(*bounds).first()
+    if first < reached:
+        raise ValueError(f"batch {number} is {(reached - first) / 1e6} seconds out of order")
+    progress.publish_text(f"arrivals/{number}", str(last))
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until every query has ended, and only then raise the first one's failure."""
+    """Wait until every query has ended, and only then raise the first one's failure.
+
+    Rows that a watermark discarded count as a failure too: their file came out of order.
+    """
     failures = []
     for query in queries:
         try:
             query.awaitTermination()
         except StreamingQueryException as failure:
             failures.append(failure)
+        states = (state for batch in query.recentProgress for state in batch.stateOperators)
+        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            failures.append(ValueError(f"{dropped} rows were too far out of order to be used"))
     if failures:
         raise failures[0]

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's, as unordered rows."""
+"""Comparing Spark results with DuckDB's, as unordered rows, and reading Spark's plans."""
 
 import math
 from collections.abc import Iterable
@@ -28,6 +28,10 @@ def assert_matches_sql(
     assert_same_table(result.drop(*free).toArrow(), run_sql(statement(name), data_dir))
 
 
+def explained(rows: DataFrame, mode: str = "formatted") -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
 

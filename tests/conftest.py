@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dewline.session import build_session
 from dewline.sources.table import Table
@@ -60,6 +61,20 @@ def set_conf(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The physical plans of all the intermediate tables that get written."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -72,10 +87,11 @@ def fail_once(monkeypatch):
 
     def flaky_commit(table, *arguments, **options):
         takes_effect = armed.pop(table.folder.path.rpartition("/")[2], None)
-        if takes_effect is not False:
+        if takes_effect is None:
+            return commit(table, *arguments, **options)
+        if takes_effect:
             commit(table, *arguments, **options)
-        if takes_effect is not None:
-            raise OSError("simulated crash")
+        raise OSError("simulated crash")
 
     monkeypatch.setattr(Table, "commit", flaky_commit)
     return lambda table_name, after=False: armed.update({table_name: after})

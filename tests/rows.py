@@ -27,6 +27,9 @@ INPUT_TABLES = {
     "tag_names": schemas.NAME_MAP,
     "gateway_names": schemas.NAME_MAP,
     "tag_placements": schemas.PLACEMENTS,
+    "cooling_units": schemas.COOLING_UNITS,
+    "cooling_readings": schemas.COOLING_READINGS,
+    "cooling_repairs": schemas.COOLING_REPAIRS,
     "gateway_configs": schemas.CONFIGS,
     "config_rules": schemas.CONFIG_RULES,
     "config_requests": schemas.CONFIG_REQUESTS,

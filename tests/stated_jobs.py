@@ -7,11 +7,11 @@ from dewline.plans import (
     dashboards,
     fleet,
     ingestion,
-    learning,
     lifecycle,
     messages,
     monitoring,
     network,
+    sample_week,
     streams,
 )
 from tests.compare import assert_matches_sql
@@ -48,7 +48,6 @@ SPLITTING = [
     Stated(monitoring.packet_loss),
     Stated(network.gateway_clock_offsets),
     Stated(network.gateway_outages),
-    Stated(network.gateway_sites),
     Stated(streams.stream_drop_redeliveries, "first_deliveries"),
     Stated(streams.stream_excursion_alerts, "excursion_alerts"),
 ]
@@ -74,16 +73,17 @@ ALL = [
     Stated(ingestion.ingest_to_warehouse, "stored_measurements"),
     Stated(ingestion.upsert_devices, "merged_registry", free=("id",)),
     Stated(ingestion.export_line_protocol, "exported_lines", free=("field_set",)),
-    Stated(ingestion.run_service, "hourly_dashboard"),
-    Stated(lifecycle.hourly_rollup),
-    Stated(lifecycle.pending_hours),
-    Stated(lifecycle.append_closed_hours),
-    Stated(lifecycle.upsert_hourly),
-    Stated(lifecycle.compact_raw),
-    Stated(lifecycle.expire_raw),
-    Stated(lifecycle.expire_raw_capped),
-    Stated(lifecycle.expire_hourly),
-    Stated(lifecycle.maintain_tables),
+    Stated(sample_week.run_service, "hourly_dashboard"),
+    Stated(sample_week.hourly_rollup),
+    Stated(sample_week.pending_hours),
+    Stated(sample_week.append_closed_hours),
+    Stated(sample_week.upsert_hourly),
+    Stated(sample_week.compact_raw),
+    Stated(sample_week.expire_raw),
+    Stated(sample_week.expire_raw_capped),
+    Stated(sample_week.expire_hourly),
+    Stated(sample_week.maintain_tables),
+    Stated(sample_week.reclaim_storage, "rows_kept_per_day", free=("files", "bytes")),
     Stated(lifecycle.decode_advertisements),
     Stated(lifecycle.backfill_from_frames),
     Stated(dashboards.publish_views, "published_objects"),
@@ -107,15 +107,17 @@ ALL = [
     Stated(fleet.classify_config_requests),
     Stated(fleet.assign_gateway_configs),
     Stated(fleet.serve_gateway_configs, "config_replies", free=("body",)),
+    Stated(fleet.preflight_config_folder, "rollout_readiness"),
     Stated(fleet.scan_filter_violations),
-    Stated(fleet.config_poll_report),
-    Stated(monitoring.cold_chain_daily_report),
-    Stated(monitoring.device_health),
+    Stated(sample_week.config_poll_report),
+    Stated(sample_week.cold_chain_daily_report),
+    Stated(sample_week.device_health),
     Stated(monitoring.temperature_outliers),
     Stated(network.fleet_summary),
     Stated(network.gateway_handovers),
     Stated(network.gateway_coverage),
-    Stated(learning.battery_life_forecast),
+    Stated(network.gateway_sites),
+    Stated(sample_week.battery_life_forecast),
     Stated(streams.stream_ingest, "stored_measurements"),
     Stated(streams.stream_fan_out, "sink_contents"),
     Stated(streams.stream_devices, "merged_registry", free=("id",)),

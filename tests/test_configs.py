@@ -6,10 +6,11 @@ import pytest
 
 from dewline import schemas
 from dewline.operators import config_requests, configs
+from dewline.operators.preflight import DOWNLOAD_KEYS
 from dewline.plans import fleet
 from dewline.sources import config_folder
 from dewline.sources.dataset import Dataset
-from tests.rows import at, devices, frame, name_maps, records, values
+from tests.rows import at, devices, frame, name_maps, records, values, write_dataset
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -182,3 +183,42 @@ def test_load_counts_ties_and_not_the_request_a_full_minute_earlier():
     assert values(bursts, "requests", "peak_load", "over_limit", "first_over") == [
         (5, 4, 3, at(seconds=60))
     ]
+
+
+def test_extreme_values_are_served_as_written():
+    deep = '{"k":' * 1200 + "[1e999]" + "}" * 1200
+    raw = f'{{"x":1e999,"y":[-1e999,"Infinity",{"1" * 1100}e-1099],"z":{deep}}}'
+    documents, rules = with_rules({"gw_cfg": raw})
+    assigned = classified((None, None)).selectExpr("*", "'gw_cfg' AS config_name")
+    (body,) = values(config_requests.render_gateway_configs(assigned, documents, rules), "body")
+    assert body == f'{{"x":1e999,"y":[-1e999,"Infinity",1.1111111111111112],"z":{deep}}}'
+
+
+def test_a_folder_is_checked_for_rollout_and_left_unchanged(spark, tmp_path):
+    complete = dict.fromkeys(DOWNLOAD_KEYS, "") | {"remote_cfg_use": True}
+    files = {
+        "0A": json.dumps(complete),
+        "cellar": json.dumps(complete | {"remote_cfg_use": False}),
+        "0C": '{"remote_cfg_use":true}',
+        "0D": '{"port":"x","transport":1}',
+        "unused": "{",
+    }
+    (folder := tmp_path / "documents").mkdir()
+    for name, raw in files.items():
+        (folder / f"{name}.json").write_text(raw)
+    names = [(n, f"0{mac}", "Cellar" if mac == "B" else "") for n, mac in enumerate("ABCDE")]
+    data_dir = write_dataset(tmp_path, gateway_names=names, config_rules=RULES)
+
+    report = fleet.preflight_config_folder(spark, data_dir, str(folder), str(tmp_path / "out"))
+    assert values(report, *report.columns) == [
+        ("0A", "0A", "mac", "ok", 0, [], True),
+        ("0B", "cellar", "name", "ok", 0, [], False),
+        ("0C", "0C", "mac", "ok", 0, sorted(DOWNLOAD_KEYS[1:]), False),
+        ("0D", "0D", "mac", "invalid_schema", 2, None, False),
+        ("0E", None, "none", "not_found", 0, None, False),
+    ]
+    audit, bodies = (spark.read.parquet(str(tmp_path / "out" / n)) for n in ("audit", "bodies"))
+    assert values(audit, "name") == ["0D", "0D", "unused"]
+    assert [json.loads(b)["gw_mac"] for b in values(bodies, "body", by="mac")] == ["0A", "0B", "0C"]
+    assert fleet.audit_gateway_configs(spark, data_dir, str(folder)).count() == 3
+    assert {file.stem: file.read_text() for file in folder.iterdir()} == files

@@ -1,12 +1,19 @@
 """Storing batches of messages: the registry, the quarantine and retries."""
 
+from pathlib import Path
+
 import pytest
 
 from dewline import schemas
-from dewline.operators.ingest import ingest_batch
+from dewline.operators.ingest import ingest_batch, total_counters
 from dewline.operators.readings import project_readings
-from dewline.operators.registry import merge_devices, upsert_devices
-from dewline.plans import ingestion
+from dewline.operators.registry import (
+    fold_sightings,
+    merge_devices,
+    register_devices,
+    upsert_devices,
+)
+from dewline.plans import ingestion, streams
 from dewline.plans.sql import statement
 from dewline.sources.table import Batch
 from dewline.sources.warehouse import Warehouse
@@ -20,9 +27,11 @@ from tests.rows import (
     devices,
     frame,
     log,
+    message,
     name_maps,
     records,
     values,
+    write_dataset,
 )
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -43,7 +52,9 @@ def test_every_message_is_stored_or_quarantined_once(spark, medium_data, tmp_pat
     assert_same_table(quarantine.toArrow(), rejected)
 
 
-@pytest.mark.parametrize("table", ["devices", "measurements", "quarantine"])
+@pytest.mark.parametrize(
+    "table", ["devices", "sightings", "measurements", "quarantine", "counters"]
+)
 def test_a_stopped_batch_is_completed_without_doubles(warehouse, fail_once, table):
     rows = log({"ts": 1}, {"ts": 1}, "{", {})
     fail_once(table)
@@ -54,6 +65,8 @@ def test_a_stopped_batch_is_completed_without_doubles(warehouse, fail_once, tabl
 
     assert ingest_batch(rows, BATCH, name_maps(), warehouse) == (3, 0, 1, 4)
     assert values(warehouse.measurements.read(), "id") == [0, 1]
+    assert warehouse.devices.read().count() == 1
+    assert total_counters(warehouse.counters.read()).first() == (3, 0, 1, 4, 2)
     assert values(warehouse.quarantine.read(), "message_id", "payload", "reason") == [
         (2, b"{", "malformed_json"),
         (3, b"{}", "bad_timestamp"),
@@ -77,11 +90,15 @@ def test_a_known_pair_keeps_its_identity_and_takes_the_last_names():
     assert records(merge_devices(merged, readings), "id") == records(merged, "id")
 
 
-def test_a_new_pair_whose_id_is_taken_gets_another(warehouse):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_new_pair_whose_id_is_taken_gets_another(warehouse, streamed):
     readings = project_readings(log({"ts": 1}))
     (wanted,) = values(merge_devices(devices(), readings), "id")
     warehouse.import_tables(devices=frame(schemas.DEVICES, [device(wanted, "00", "00")]))
-    upsert_devices(warehouse.devices, readings)
+    if streamed:
+        register_devices(warehouse, readings, BATCH)
+    else:
+        upsert_devices(warehouse.devices, readings)
     old, new = values(warehouse.devices.read(), "id", by="device_id")
     assert old == wanted and new != wanted
 
@@ -91,3 +108,39 @@ def test_a_registry_with_repeated_ids_is_left_alone(warehouse):
     with pytest.raises(ValueError, match="not unique"):
         upsert_devices(warehouse.devices, project_readings(log({"ts": 1})))
     assert values(warehouse.devices.read(), "device_id") == ["A", "B"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingestion.ingest_to_warehouse,
+        ingestion.upsert_devices,
+        ingestion.export_line_protocol,
+        streams.stream_ingest,
+    ],
+)
+def test_each_different_log_is_added_exactly_once(spark, tmp_path, job):
+    for landing, (number, total) in enumerate([(1, 1), (2, 2), (1, 2)]):
+        (folder := tmp_path / str(landing)).mkdir()
+        rows = [message(number, {"ts": 1, "rssi": 1}, f"sensor/AA/0{number}")]
+        result = job(spark, write_dataset(folder, gateway_messages=rows), str(tmp_path / "store"))
+        assert result.count() == total
+
+
+def test_a_small_batch_writes_as_much_whatever_came_before(warehouse):
+    def stored_bytes() -> int:
+        files = Path(warehouse.path.removeprefix("file:")).rglob("*")
+        return sum(file.stat().st_size for file in files if file.is_file())
+
+    warehouse.import_tables(devices=devices(*((f"{n:X}", "AA") for n in range(50_000))))
+    growth = []
+    for number in range(6):
+        before, rows = stored_bytes(), log(({"ts": 1}, f"sensor/AA/{number}", at(hours=number)))
+        ingest_batch(rows, Batch("stream", number), name_maps(), warehouse)
+        growth.append(stored_bytes() - before)
+    assert max(growth) < min(growth) + 100 < before / 50
+
+    fold_sightings(warehouse)
+    renamed = warehouse.devices.read().where("device_name = device_id")
+    assert values(renamed, "last_seen") == [at(hours=number) for number in range(6)]
+    assert warehouse.devices.read().count() == 50_000 and not warehouse.sightings.parts()

@@ -45,8 +45,11 @@ def test_with_hot_groups_split(spark, tmp_path, set_conf, check_each):
 def test_on_empty_tables(spark, tmp_path, check_each):
     data_dir = write_dataset(tmp_path)
     reports = {"ingest_counters": 1, "maintain_tables": 4, "publish_views": 6}
+    reports["run_scheduled_service"] = 1
+    (tmp_path / "lines").mkdir()
 
     def check(name: str) -> None:
-        assert len(jobs()[name](spark, data_dir).collect()) == reports.get(name, 0)
+        folder = str(tmp_path / "lines") if name == "import_line_protocol" else data_dir
+        assert len(jobs()[name](spark, folder).collect()) == reports.get(name, 0)
 
     check_each(jobs(), check)

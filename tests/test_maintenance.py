@@ -11,6 +11,7 @@ from dewline.operators.frames import backfill_from_frames
 from dewline.operators.rollup import hourly_rollup
 from dewline.settings import LifecyclePolicy
 from dewline.sources.dataset import Dataset
+from dewline.sources.table import Table
 from tests.rows import at, frame, measurements, records, values
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -118,16 +119,33 @@ def test_capped_passes_take_the_oldest_rows_until_none_is_expired(warehouse):
     assert values(raw.read(), "id") == [5]
 
 
-def test_a_rollup_reads_only_the_days_that_changed_or_were_open(warehouse, monkeypatch):
-    raw = warehouse.measurements
+@pytest.mark.parametrize("delete_raw", [False, True])
+def test_a_pass_opens_only_the_days_that_changed_or_were_open(warehouse, monkeypatch, delete_raw):
+    raw, policy = warehouse.measurements, LifecyclePolicy(True, delete_raw, True)
     raw.append(measurements(*({"ts": at(days=day)} for day in (-5, -3, 0.51, 1))))
-    assert maintenance.roll_up_new_days(warehouse, NOW) == 2
+    assert maintenance.maintain_tables(warehouse, policy, NOW)[0].affected == 2
+
+    read, opened = Table.read, set()
+
+    def watched_read(table, parts=None):
+        opened.update(part.day for part in (table.parts() if parts is None else parts))
+        return read(table, parts)
 
+    monkeypatch.setattr(Table, "read", watched_read)
     raw.append(measurements({"id": 9, "device_fk": 2, "ts": at(days=-3)}))
-    read, days_read = raw.read, set()
-    monkeypatch.setattr(raw, "read", lambda ps: days_read.update(p.day for p in ps) or read(ps))
-    assert maintenance.roll_up_new_days(warehouse, at(days=2)) == 3
-    assert days_read == {at(days=day).date() for day in (-3, 0, 1)}
+    assert maintenance.maintain_tables(warehouse, policy, at(days=2))[0].affected == 3
+    assert opened == {at(days=day).date() for day in (-3, 0, 1)}
+
+    opened.clear()
+    idle = maintenance.maintain_tables(warehouse, policy, at(days=3))
+    assert [step[2:] for step in idle[-2:]] == [(0, 0 if delete_raw else 5), (0, 5)]
+    assert not opened
+
+
+def test_raw_deletion_that_is_switched_on_later_reaches_old_days(warehouse):
+    warehouse.measurements.append(measurements({"ts": at(days=-1)}))
+    maintenance.maintain_tables(warehouse, LifecyclePolicy(downsample=True), NOW)
+    assert maintenance.maintain_tables(warehouse, EVERYTHING, NOW)[1].affected == 1
 
 
 @pytest.mark.parametrize(
@@ -161,13 +179,16 @@ def test_a_stopped_pass_loses_nothing_and_can_be_finished(warehouse, fail_once,
     assert values(hourly.read(), "ts_hour") == [at(days=-3), at()]
 
 
-def test_fragmented_days_are_merged(warehouse):
+def test_only_the_small_files_of_fragmented_days_are_merged(warehouse, monkeypatch):
     raw = warehouse.measurements
     for number, day in enumerate([0, 0, 0, 1]):
         raw.append(measurements({"id": number, "ts": at(days=day)}))
-    assert maintenance.merge_small_parts(raw, max_parts_per_day=2) == 1
-    assert len(raw.parts()) == 2
-    assert values(raw.read(), "id") == [0, 1, 2, 3]
+    (large,) = raw.append(measurements(*({"id": number} for number in range(4, 9000))))
+    monkeypatch.setattr(maintenance, "SMALL_FILE_BYTES", 20_000)
+    assert maintenance.merge_small_files(raw, max_small_files=2) == 1
+    merged, other = raw.parts()
+    assert (len(merged.files), len(other.files)) == (2, 1) and large.files[0] in merged.files
+    assert values(raw.read(), "id") == list(range(9000))
 
 
 def test_backfill_changes_only_blank_rows_and_only_once(spark, small_data, warehouse):

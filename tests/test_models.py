@@ -13,12 +13,11 @@ from dewline import schemas
 from dewline.models.battery import battery_life_forecast
 from dewline.models.calibration import pressure_calibration
 from dewline.models.climates import cluster_climates
-from dewline.models.faults import detect_equipment_faults
+from dewline.models.faults import cooling_failures, detect_equipment_faults
 from dewline.models.forecast import forecast_temperature
 from dewline.models.placement import classify_placement
-from dewline.operators.ordered import BLOCK_ROWS_SETTING
-from dewline.plans import learning
-from dewline.plans.defaults import FORECAST_ORIGIN
+from dewline.plans import learning, sample_week
+from dewline.plans.sample_week import FORECAST_ORIGIN
 from dewline.sources.dataset import Dataset
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 from tests.rows import at, devices, frame, measurements, records, values
@@ -81,8 +80,7 @@ def test_pressure_offsets_minimise_the_penalised_error(spark, medium_data):
         assert row["observations"] == sum(tag == row["device_id"] for tag, _, _ in observations)
 
 
-def test_a_site_too_large_for_a_task_gets_the_same_offsets(set_conf):
-    set_conf(BLOCK_ROWS_SETTING, 3)
+def test_offsets_carry_across_gateways_and_too_few_steps_are_an_error():
     pairs = [("A", "G"), ("B", "G"), ("b", "H"), ("C", "H"), ("D", "H"), ("X", "Z"), ("Y", "Z")]
     noise = random.Random(3)
     cells = [(key, hour) for key in range(1, 8) for hour in range(6) if (key, hour) != (5, 2)]
@@ -103,6 +101,8 @@ def test_a_site_too_large_for_a_task_gets_the_same_offsets(set_conf):
     )
     found = pressure_calibration(rows, devices(*pairs))
     assert dict(values(found, "device_id", "offset_pa")) == pytest.approx(expected, abs=0.05)
+    with pytest.raises(RuntimeError, match="after 1 steps"):
+        pressure_calibration(rows, devices(*pairs), max_steps=1)
 
 
 def test_placement_is_learnt_without_the_held_out_labels(spark, large_data):
@@ -135,7 +135,7 @@ def test_placement_with_too_few_labels_to_train_on(labels, predicted):
 
 @pytest.mark.parametrize("size", ["medium_data", "large_data"])
 def test_forecast_beats_the_mean_on_the_held_out_day(spark, request, size):
-    rows = records(learning.forecast_temperature(spark, request.getfixturevalue(size)))
+    rows = records(sample_week.forecast_temperature(spark, request.getfixturevalue(size)))
     assert all(math.isfinite(row["forecast"]) for row in rows)
     errors = {
         name: fmean(abs(row[name] - row["actual"]) for row in rows if row["actual"] is not None)
@@ -159,7 +159,7 @@ def test_forecast_rows_baselines_and_outcomes(spark, medium_data):
         FROM trained t LEFT JOIN hours h ON h.device_fk = t.device_fk AND h.ts_hour = ahead""",
         medium_data,
     )
-    found = learning.forecast_temperature(spark, medium_data).drop("forecast")
+    found = sample_week.forecast_temperature(spark, medium_data).drop("forecast")
     assert_same_table(found.toArrow(), expected)
 
 
@@ -243,3 +243,42 @@ def test_failing_cooling_is_told_from_doors_and_defrosts():
     assert failing["warming_per_hour"] == pytest.approx(0.4, abs=0.05)
     assert (repaired["device_id"], repaired["ongoing"]) == ("C", False)
     assert (repaired["started"], repaired["ended"]) == (at(hours=30), at(hours=40))
+
+
+def test_slow_and_early_failures_do_not_pass_for_normal():
+    stories = {
+        "A": lambda hour: 4 + 20 * hour / 168,
+        "B": lambda hour: 4 if hour < 6 else 15,
+        "C": lambda hour: 4 + max(0, hour - 100) / 40,
+        "D": lambda hour: 6 + fridge_temperature("healthy", 60 * hour),
+    }
+    rows = measurements(
+        *(
+            {"device_fk": key, "ts": at(hours=step / 3), "temperature": round(story(step / 3), 2)}
+            for key, story in enumerate(stories.values(), start=1)
+            for step in range(3 * 168)
+        )
+    )
+    limits = frame(schemas.PLACEMENTS, [(tag, "fridge", 0, 8) for tag in stories])
+    episodes = detect_equipment_faults(rows, devices(*((tag, "G") for tag in stories)), limits)
+    failures = episodes.where("kind = 'cooling_failure'")
+    assert values(failures, "device_id", "above_limit", "ongoing") == [
+        ("A", True, True),
+        ("B", True, True),
+        ("C", False, True),
+    ]
+
+
+def test_warnings_match_the_repair_log_of_held_out_units(spark, large_data):
+    data, held_out = Dataset(spark, large_data), F.crc32("device_id") % 3 == 0
+    units = data.cooling_units.where("serviced").withColumn("serviced", ~held_out)
+    found = cooling_failures(data.cooling_readings, units, data.cooling_repairs.where(~held_out))
+    warnings, repairs = (records(rows.where(held_out)) for rows in (found, data.cooling_repairs))
+
+    def overlap(warning: dict, repair: dict) -> bool:
+        same_unit = warning["device_id"] == repair["device_id"]
+        ended = repair["ended"] or warning["ended"]
+        return same_unit and repair["started"] < warning["ended"] and warning["started"] < ended
+
+    assert fmean(any(overlap(w, r) for w in warnings) for r in repairs) >= 0.85
+    assert fmean(any(overlap(w, r) for r in repairs) for w in warnings) >= 0.9

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.times import covering_days
+from dewline.operators import catalog
 from dewline.operators.ordered import BLOCK_ROWS_SETTING, Ordering
 from dewline.operators.relational import lookup
-from dewline.plans import dashboards, lifecycle, messages, monitoring
+from dewline.plans import dashboards, lifecycle, messages, monitoring, network, sample_week
 from dewline.sources.dataset import Dataset
+from tests.compare import explained
 
 # The JVM leaves methods with more bytecode than this to its interpreter.
 JIT_LIMIT = 8000
@@ -28,16 +30,12 @@ PARSING = [
     messages.frame_payload_mismatches,
 ]
 WIDE = [
-    lifecycle.hourly_rollup,
+    sample_week.hourly_rollup,
     lifecycle.decode_advertisements,
     dashboards.measurements_calculated,
 ]
 
 
-def explained(rows: DataFrame, mode: str = "formatted") -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
-
-
 @pytest.mark.parametrize("job", PARSING)
 def test_each_message_is_parsed_once_and_in_the_jvm(spark, small_data, job):
     plan = explained(job(spark, small_data))
@@ -53,7 +51,7 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, small_data, se
 
 
 def test_time_filters_and_column_choices_reach_the_scan(spark, small_data):
-    plan = explained(lifecycle.pending_hours(spark, small_data))
+    plan = explained(sample_week.pending_hours(spark, small_data))
     assert "LessThan(ts," in plan
     assert "ReadSchema: struct<ts:timestamp,device_fk:bigint,received_at:timestamp>" in plan
 
@@ -65,7 +63,7 @@ def test_time_filters_and_column_choices_reach_the_scan(spark, small_data):
 @pytest.mark.parametrize(
     "job",
     [
-        lifecycle.hourly_rollup,
+        sample_week.hourly_rollup,
         dashboards.rolling_temperature,
         monitoring.temperature_excursions,
         monitoring.stuck_sensors,
@@ -87,6 +85,37 @@ def test_nothing_that_grows_is_broadcast_beyond_the_threshold(spark, small_data,
     assert "Broadcast" not in explained(job(spark, small_data))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        monitoring.temperature_excursions,
+        monitoring.stuck_sensors,
+        monitoring.reporting_gaps,
+        dashboards.rolling_temperature,
+        network.gateway_clock_offsets,
+    ],
+)
+def test_chained_steps_on_hot_keys_do_not_multiply_scans(
+    spark, small_data, set_conf, written_plans, job
+):
+    set_conf(BLOCK_ROWS_SETTING, 2)
+    final = explained(job(spark, small_data))
+    assert any("_cuts" in plan for plan in written_plans)
+    assert "".join([*written_plans, final]).count("measurements.parquet") <= 2
+    assert all(len(re.findall("ReadSchema.*_hot", plan)) <= 1 for plan in [*written_plans, final])
+
+
+def test_wide_rows_are_shuffled_at_most_once_for_the_latest_view(
+    spark, small_data, warehouse, set_conf
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    database = catalog.default_database(warehouse)
+    catalog.publish_views(warehouse, database)
+    view = spark.table(f"{database}.latest_measurements")
+    for rows in dashboards.latest_measurements(spark, small_data), view:
+        assert len(re.findall(r"\) Exchange\nInput .*humidity", explained(rows))) == 1
+
+
 def hot_key_rows(spark) -> DataFrame:
     return spark.range(90_000, numPartitions=16).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
 

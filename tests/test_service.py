@@ -1,16 +1,17 @@
 """The service and the command line, end to end."""
 
 import json
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from dewline import cli, schemas
-from dewline.plans import ingestion
+from dewline.plans import ingestion, sample_week
 from dewline.service import run_service
-from dewline.settings import ServiceSettings
+from dewline.settings import IngestSettings, LifecyclePolicy, ServiceSettings
 from tests.compare import assert_matches_sql
-from tests.rows import TAG, at, frame, message, values
+from tests.rows import TAG, TOPIC, at, device, frame, message, values, write_dataset
 
 
 @pytest.mark.parametrize(
@@ -42,7 +43,7 @@ def test_a_missing_log_is_refused_before_any_write(spark, tmp_path):
 
 def test_a_second_start_adds_nothing(spark, small_data, tmp_path):
     for _ in range(2):
-        dashboard = ingestion.run_service(spark, small_data, str(tmp_path))
+        dashboard = ingestion.run_service(spark, small_data, str(tmp_path), sample_week.LOG_END)
         assert_matches_sql(dashboard, "hourly_dashboard", small_data)
 
 
@@ -81,5 +82,56 @@ def test_serving_a_growing_log_from_a_settings_file(spark, tmp_path, capsys):
 def test_a_job_is_listed_and_run_by_name(spark, small_data, tmp_path, capsys):
     cli.main(["jobs"])
     assert "device_health" in capsys.readouterr().out
-    cli.main(["run", "device_health", small_data, "--save", str(tmp_path / "result")])
+    options = ["--as-of", "2025-03-10T12:30", "--save", str(tmp_path / "result")]
+    cli.main(["run", "device_health", small_data, *options])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), "device_health", small_data)
+
+
+def test_a_job_takes_the_present_time_and_the_users_settings(spark, tmp_path):
+    yesterday = datetime.now(UTC) - timedelta(days=1)
+    data_dir = write_dataset(
+        tmp_path, measurements=[(0, yesterday, 1)], gateway_messages=[message(0, {"ts": 0})]
+    )
+
+    def run(job: str, *options: str):
+        cli.main(["run", job, data_dir, "--save", str(tmp_path / job), *options])
+        return spark.read.parquet(str(tmp_path / job))
+
+    assert run("hourly_rollup").count() == 1
+    assert run("expire_raw", "--set", "days=0").isEmpty()
+    (ts,) = values(run("project_readings", "--set", "settings.offset_seconds=60"), "ts")
+    assert ts.timestamp() == 60
+    with pytest.raises(SystemExit, match="no parameter weeks"):
+        run("expire_hourly", "--set", "weeks=1")
+
+
+def test_a_schedule_reports_each_tick_and_a_rerun_adds_nothing(spark, tmp_path):
+    def reading(number: int, heard: float, received: float) -> dict:
+        return message(number, {"ts": at(hours=heard - 2).timestamp()}, TOPIC, at(hours=received))
+
+    data_dir = write_dataset(
+        tmp_path,
+        devices=[device(1, "AA", "BB")],
+        measurements=[{"id": 9, "ts": at(days=-3), "device_fk": 1, "received_at": at(days=-3)}],
+        gateway_messages=[
+            *(reading(0, 0.1, 0.2), reading(1, 1.1, 1.2), message(2, {"rssi": "loud"})),
+            *(reading(3, 0.3, 1.5), reading(4, 1.6, 99), reading(5, -72, 2)),
+        ],
+    )
+    options = {
+        "as_of": at(hours=2.5),
+        "ticks": 2,
+        "interval": timedelta(hours=1),
+        "settings": IngestSettings(offset_seconds=7200),
+        "policy": LifecyclePolicy(True, True, True, raw_days=1, hourly_days=2),
+    }
+    first, again = (
+        ingestion.run_scheduled_service(spark, data_dir, str(tmp_path / "store"), **options)
+        for _ in range(2)
+    )
+    # The late reading 3 stays raw, since its hour was stored at the first tick.
+    assert values(first, *first.columns) == [
+        (at(hours=1.5), 2, 1, 2, 1, 2, 2, 0, 1, 2, 1, 1, 1),
+        (at(hours=2.5), 5, 1, 3, 0, 2, 3, 0, 1, 2, 1, 2, 3),
+    ]
+    assert values(again, *again.columns[1:]) == [(5, 1, 0, 0, 0, 0, 0, 0, 2, 1, 2, 3)] * 2

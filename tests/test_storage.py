@@ -1,6 +1,5 @@
 """Warehouse tables, exports and the shared working space."""
 
-import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,8 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from dewline.sources import table as table_module
+from dewline.operators.reclaim import reclaim_storage, rows_on_disk
 from dewline.sources.exports import export_csv
+from dewline.sources.files import Folder
 from dewline.sources.scratch import fresh_folder, shared_root
 from dewline.sources.table import Batch, ConflictingChange
 from dewline.sources.warehouse import Warehouse
@@ -47,9 +47,9 @@ def test_a_batch_is_applied_once_even_by_another_process(spark, warehouse, raw):
     assert values(raw.read(), "id") == [0, 1, 2, 3]
 
 
-def test_an_empty_batch_makes_no_version(raw):
+def test_an_empty_batch_commits_nothing(raw):
     raw.append(rows_on(), Batch("a", 0))
-    assert raw.version().number == 0
+    assert not raw.parts() and not raw.has_applied(Batch("a", 0))
     assert raw.read().isEmpty()
 
 
@@ -74,30 +74,64 @@ def test_a_rewrite_keeps_concurrent_appends_and_refuses_concurrent_rewrites(spar
         raw.replace(read, raw.read(read))
 
 
-def test_the_newest_version_is_found_among_any_number(spark, warehouse, raw, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "_SHELF", 8)
-    for number in range(1, 20):
-        raw.commit([], marks={"step": number})
-        assert Warehouse(spark, warehouse.path).measurements.version().marks == {"step": number}
+@pytest.mark.parametrize("renames", range(5))
+def test_a_change_stopped_at_any_rename_is_all_or_nothing(
+    spark, warehouse, raw, monkeypatch, renames
+):
+    raw.append(rows_on(0, 1))
+    publish, allowed = Folder.publish, iter(range(renames))
 
-    unused = [Path(folder).name for folder in warehouse.unused_folders()]
-    assert unused == ["000000000", "000000001"]
-    without_them = shutil.ignore_patterns(*unused)
-    shutil.copytree(tmp_path / "warehouse", tmp_path / "tidy", ignore=without_them)
-    assert Warehouse(spark, str(tmp_path / "tidy")).measurements.version().number == 19
+    def flaky_publish(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("simulated crash")
+        return publish(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "publish", flaky_publish)
+        raw.replace(raw.parts(), rows_on(1, 2, first_id=5), Batch("a", 0))
+    reopened = Warehouse(spark, warehouse.path).measurements
+    assert values(reopened.read(), "id") == ([5, 6] if renames >= 2 else [0, 1])
+    assert reopened.has_applied(Batch("a", 0)) == (renames >= 2)
+
+
+def test_a_batch_is_known_by_its_rows_in_any_order(spark):
+    rows = rows_on(0, 1, 2)
+    assert Batch.of(rows, "log") == Batch.of(rows.repartition(3).orderBy(F.desc("id")), "log")
+    different = rows, rows_on(0, 1), rows.union(rows), rows_on()
+    assert len({Batch.of(log, "log") for log in different}) == 4
+
+
+def test_space_is_freed_only_in_a_warehouse_that_this_run_made(spark):
+    warehouse = Warehouse(spark)
+    raw = warehouse.measurements
+    first, _ = raw.append(rows_on(0, 0, 1))
+    raw.replace([first], rows_on(0, first_id=5))
+    raw.stage(rows_on(0))
+    assert values(rows_on_disk(raw), "rows_on_disk", by="day") == [4, 1]
+
+    with pytest.raises(ValueError, match="not made by this run"):
+        reclaim_storage(Warehouse(spark, warehouse.path))
+    with pytest.raises(ValueError, match="not inside"):
+        warehouse.own_folder.delete(f"{warehouse.path}/../elsewhere")
+    assert min(reclaim_storage(warehouse)) > 0
+    assert reclaim_storage(warehouse) == (0, 0)
+    assert values(rows_on_disk(raw), "rows_on_disk", by="day") == [1, 1]
+    assert values(Warehouse(spark, warehouse.path).measurements.read(), "id") == [2, 5]
 
 
 def test_replaced_folders_are_reported_and_not_deleted(warehouse, raw):
     first, _ = raw.append(rows_on(0, 1))
     before = raw.read()
     raw.replace([first], rows_on(0, first_id=5))
-    assert warehouse.unused_folders() == [raw.folder.child(first.folder)]
+    unused = [folder for folder in warehouse.unused_folders() if "/applied/" not in folder]
+    assert unused == [raw.folder.child(first.folder)]
     assert values(before, "id") == [0, 1]
 
 
 def test_exported_lines_appear_once_per_batch(warehouse):
     export = warehouse.points
-    assert export.read().isEmpty()
+    export.write(export.read(), Batch("log", 9))
+    assert export.read().isEmpty() and not export.folder.entries("")
     for number, text in [(0, "é"), (1, "b"), (0, "again")]:
         export.write(frame({"value": "string"}, [(text,)]), Batch("log", number))
     assert values(export.read(), "value") == ["b", "é"]

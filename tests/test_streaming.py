@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from dewline import schemas
 from dewline.plans import streams
+from dewline.service import tidy_up
 from dewline.settings import Trigger
 from dewline.streaming import alerts, hourly, ingest, latest, outcomes, presence, redeliveries
 from dewline.streaming.runner import await_all
@@ -83,10 +84,33 @@ def test_an_hour_is_emitted_once_when_arrivals_reach_its_deadline(feed, warehous
 def test_a_late_row_does_not_displace_the_current_reading(feed, warehouse):
     feed(latest.stream_latest, measurements({"ts": at(hours=2), "rssi": -1}, {"device_fk": 2}))
     feed(latest.stream_latest, measurements({"id": 9}, {"id": 5, "ts": at(hours=2)}))
-    assert values(latest.current_table(warehouse).read(), "device_fk", "id", "rssi") == [
+    assert values(latest.current_measurements(warehouse), "device_fk", "id", "rssi") == [
         (1, 5, None),
         (2, 1, None),
     ]
+    assert values(latest.current_table(warehouse).read(), "id") == [0, 1, 5]
+    tidy_up(warehouse)
+    assert values(latest.current_table(warehouse).read(), "id") == [1, 5]
+
+
+def test_a_file_that_lands_hours_out_of_order_is_counted(feed, warehouse):
+    for hour in (5, 6, 3):
+        feed(outcomes.stream_outcome_counts, log(("{}", TOPIC, at(hours=hour))))
+    totals = outcomes.with_running_totals(outcomes.counts_table(warehouse).read())
+    assert values(totals, "messages_total") == [1, 2, 3]
+
+
+def test_a_job_that_needs_order_refuses_a_file_out_of_order(feed, warehouse):
+    feed(redeliveries.stream_drop_redeliveries, log(("a", TOPIC, at(hours=2))))
+    with pytest.raises(StreamingQueryException, match="7200.0 seconds out of order"):
+        feed(redeliveries.stream_drop_redeliveries, log("b"))
+    assert values(redeliveries.kept_table(warehouse).read(), "payload") == [b"a"]
+
+
+def test_rows_that_a_watermark_discards_are_reported(feed):
+    feed(hourly.stream_hourly, measurements({"ts": at(days=2)}))
+    with pytest.raises(ValueError, match="out of order"):
+        feed(hourly.stream_hourly, measurements({}))
 
 
 def test_counts_of_a_minute_add_up_over_batches_and_restarts(feed, warehouse, fail_once):

@@ -4,6 +4,7 @@ import pytest
 
 from dewline.operators import catalog, views
 from dewline.operators.maintenance import expire_raw
+from dewline.schemas import MEASUREMENTS
 from dewline.sources.dataset import Dataset
 from dewline.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql
@@ -68,3 +69,29 @@ def test_another_warehouses_tables_are_not_taken_over(spark, warehouse):
     with pytest.raises(ValueError, match="does not belong"):
         catalog.publish_views(Warehouse(spark), database)
     assert spark.table(f"{database}.devices").count() == 1
+
+
+def test_every_writer_sees_the_same_tables(spark, warehouse):
+    database = catalog.default_database(warehouse)
+    catalog.publish_views(warehouse.import_tables(devices=devices(("A", "G"))), database)
+    other = Warehouse(spark, warehouse.path).measurements
+
+    def insert(key: int, ts: str) -> None:
+        row = f"{key}, TIMESTAMP '{ts}', 1, DATE '{ts[:10]}'"
+        spark.sql(f"INSERT INTO {database}.measurements (id, ts, device_fk, day) VALUES ({row})")
+
+    def assert_ids(*expected: int) -> None:
+        assert values(spark.table(f"{database}.measurements_calculated"), "id") == list(expected)
+        assert values(warehouse.measurements.read(), "id") == list(expected)
+
+    assert_ids()
+    other.append(measurements({}, {"ts": at(hours=5)}))
+    insert(2, "2025-03-01 00:00:00")
+    assert_ids(0, 1, 2)
+    catalog.publish_views(Warehouse(spark, warehouse.path), database)
+    assert_ids(0, 1, 2)
+    expire_raw(other, at(hours=1), days=0)
+    insert(3, "2025-03-05 09:00:00")
+    catalog.publish_views(warehouse, database)
+    assert_ids(1, 3)
+    assert spark.table(f"{database}.measurements").columns == [*MEASUREMENTS, "day"]
