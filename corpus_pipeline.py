@@ -44,7 +44,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, token_ids)`` by SentencePiece. A null or empty text has no ids."""
     configure(spark)
-    return tokenization.encode(docs, default_piece_model()).select("doc_id", "n_tokens", "token_ids")
+    encoded = tokenization.encode(docs, default_piece_model())
+    return encoded.select("doc_id", "n_tokens", "token_ids")
 
 
 STAGES = [

@@ -94,7 +94,7 @@ class Tokens:
         return np.bincount(rows, weights, len(self.per_text)) / np.maximum(self.per_text, 1)
 
     def mean(self, values: pa.Array | np.ndarray) -> np.ndarray:
-        """Per text: the mean over its tokens of one value per vocabulary entry; 0 if it has none."""
+        """Per text: the mean over its tokens of one value per vocabulary entry, or else 0."""
         return self.rate(self.rows, np.asarray(values, float)[self.codes])
 
     def matches(self, pattern: str) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Finding benchmark passages in documents, by a prefix-filtered set join in built-in Spark functions.
+"""Finding benchmark passages in documents, by a prefix-filtered set join in plain Spark SQL.
 
 An item is cut into *windows* of consecutive words, and a window is the set of its shingles, each at
 its offset. If ``needed`` of a window's ``n`` shingles occur in a document, then so does one of its
@@ -27,15 +27,15 @@ def find_contamination(
     shingle_words: int = 5,
     min_containment: float = 1.0,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_words``, ``n_hit``, the hit ``spans`` and the ``item_ids`` behind them.
+    """Per row: ``doc_id``, ``n_words``, ``n_hit``, the hit ``spans`` and their ``item_ids``.
 
     ``benchmark`` has ``item_id`` and ``text``; an item shorter than a window is one window. A
     window occurs where a stretch of as many document words has ``min_containment`` of its shingles
     in place; at 1, word for word. Spans are merged ranges of word positions, end exclusive.
 
     A null text has no words, and an item without words matches nothing. An item with a null id hits
-    words but is not listed. Repeated items count once; rows that share a ``doc_id`` share their hits.
-    The corpus is read once, and only the surroundings of benchmark shingles are shuffled.
+    words but is not listed. Repeated items count once; rows that share a ``doc_id`` share their
+    hits. The corpus is read once, and only the surroundings of benchmark shingles are shuffled.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
@@ -144,7 +144,7 @@ def _prefixes(shingles: DataFrame, sightings: DataFrame) -> DataFrame:
 
 
 def _verified(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """``(doc, window_id, start, end)``. A shared shingle fixes where the window would have to lie."""
+    """``(doc, window_id, start, end)``. A shared shingle fixes where the window must lie."""
     in_place = (
         "filter(sequence(1, n_shingles),"
         " i -> slice(window, i, width) = slice(context, start - context_start + i, width))"

@@ -94,7 +94,7 @@ def with_fingerprints(docs: DataFrame, *others: str) -> DataFrame:
             for text, *rest in zip(*(column.to_pylist() for column in columns), strict=True)
         ]
 
-    match = "struct<fingerprint: string, common_prefix: long, common_suffix: long, likeness: double>"
+    match = "struct<fingerprint string, common_prefix long, common_suffix long, likeness double>"
     fields = ", ".join(["fingerprint string", *(f"`{other}_match` {match}" for other in others)])
     return annotate(docs, fields, compare, [whole_text(name) for name in ("text", *others)])
 

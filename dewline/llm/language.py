@@ -26,7 +26,7 @@ _SPACE = ord(" ")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Unit vectors in the columns of ``centroids``, and for each its language and that one's spread.
+    """Unit vectors in the columns of ``centroids``, each with its language and its spread.
 
     A short text lies far from any centroid by chance alone. One of ``n`` n-grams is expected to
     have the cosine ``1 / sqrt(1 + scatter / n)``, where ``n`` counts up to ``usual_grams``.
@@ -102,7 +102,7 @@ def fit_languages(
 
 
 def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of the lower-cased text and their counts. Non-letters read as one space."""
+    """The hashed n-grams of the lower-cased text and their counts. Non-letters are spaces."""
     points = code_points(f" {text.lower()} ")
     letters = _word_characters().take(points)
     points = np.where(letters, points, _SPACE)[letters | np.append(True, letters[:-1])]
@@ -127,7 +127,7 @@ def _tf_idf(grams: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarra
 
 
 def _sample(docs: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """``(lang, text)``. A filter thins each language to about ``size`` rows before they are ranked."""
+    """``(lang, text)``. A filter thins each language to about ``size`` rows before the ranking."""
     known = docs.where("lang IS NOT NULL").select(
         "doc_id", F.col("lang").cast("string"), whole_text().alias("text")
     )

@@ -27,9 +27,10 @@ PHRASINGS = ("Licensed under {}", "Released under {}", "This work is licensed un
 
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted"
-    " provided that the following conditions are met. Redistributions of source code must retain the"
-    " above copyright notice, this list of conditions and the following disclaimer. Redistributions"
-    " in binary form must reproduce it in the documentation or other materials of the distribution."
+    " provided that the following conditions are met. Redistributions of source code must retain"
+    " the above copyright notice, this list of conditions and the following disclaimer."
+    " Redistributions in binary form must reproduce it in the documentation or other materials of"
+    " the distribution."
 )
 _GNU = (
     "This program is free software: you can redistribute it and/or modify it under the terms of {},"
@@ -42,7 +43,8 @@ GRANTS = (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         " software and associated documentation files, to deal in the Software without restriction,"
-        " including the rights to use, copy, modify, merge, publish, distribute, sublicense or sell.",
+        " including the rights to use, copy, modify, merge, publish, distribute, sublicense or"
+        " sell.",
     ),
     (
         "ISC",

@@ -16,8 +16,8 @@ _LEAST_ID = -(2**63)
 def with_next_text(docs: DataFrame, block_rows: int = 100) -> DataFrame:
     """``(doc_id, text, next_text)``, where the first document follows the last.
 
-    Null texts become empty, null ids come first, and rows with one id follow each other by text.
-    A sample of at most ``MAX_BLOCKS`` ids cuts the corpus into blocks of about ``block_rows`` rows or
+    Null texts become empty, null ids come first, and rows with one id follow each other by text. A
+    sample of at most ``MAX_BLOCKS`` ids cuts the corpus into blocks of about ``block_rows`` rows or
     more. Each block borrows the row that opens the next, so texts are shuffled just once.
     """
     rows = docs.select(

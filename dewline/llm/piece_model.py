@@ -38,7 +38,7 @@ class PieceModel:
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
-        """Raises ``ValueError`` for a damaged file, or a model that cannot be rebuilt faithfully."""
+        """Raises ``ValueError`` for a damaged file, or a model that cannot be rebuilt exactly."""
         pieces, specs = [], {_TRAINER: {}, _NORMALIZER: {}}
         for number, value in _fields(content):
             if number == _PIECES:

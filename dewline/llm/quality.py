@@ -62,7 +62,7 @@ def fit_quality(
     depth: int = 3,
     penalty: float = 0.001,
 ) -> RuleEnsemble:
-    """Learn rules from at most ``sample_size`` documents that ``labels`` marks 0 or 1 by ``doc_id``.
+    """Learn rules from at most ``sample_size`` documents whose id ``labels`` marks 0 or 1.
 
     A higher ``penalty`` leaves fewer rules. With one class alone every text scores that class's
     smoothed share, and with no labelled document 0.5.

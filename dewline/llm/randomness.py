@@ -53,7 +53,7 @@ def uniformity_test(counts: np.ndarray, widths: np.ndarray) -> float:
 
 
 def runs_test(high: np.ndarray) -> float:
-    """The Wald-Wolfowitz test that high and low symbols take turns neither too often nor too seldom."""
+    """The Wald-Wolfowitz test that high and low symbols take turns about as often as by chance."""
     size, highs = len(high), int(high.sum())
     if highs in (0, size):
         return 0.5 ** (size - 1)

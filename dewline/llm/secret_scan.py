@@ -108,7 +108,8 @@ def lowest_pass_mark(passing: Mapping[float, int], false_discovery_rate: float)
     """Choose a mark from the number of tokens that reach each.
 
     Random tokens have evenly spread p-values, so those above the highest mark tell how many there
-    are (Storey, 2002), give or take two standard errors. Any excess at a lower mark is false alarms.
+    are (Storey, 2002), give or take two standard errors. Any excess at a lower mark is false
+    alarms.
     """
     highest = PASS_MARKS[-1]
     random_tokens = (passing[highest] + math.sqrt(passing[highest]) + 1) / (1 - highest)
@@ -139,7 +140,7 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
 
 
 def _random_tokens(texts: pa.Array) -> Iterator[tuple[int, Span]]:
-    """Tokens that reach the lowest mark; failing that, their parts, as of a path or prefixed key."""
+    """Tokens that reach the lowest mark; failing that, their parts, as of a prefixed key."""
     for row, token in _matches(texts, _TOKEN):
         if span := _tested(token):
             yield row, span

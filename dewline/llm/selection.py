@@ -56,7 +56,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among ``ids``; a null id matches a null id.
 
-    Up to ``MAX_BROADCAST_IDS`` ids are broadcast, so that no text moves. More are joined by shuffle.
+    Up to ``MAX_BROADCAST_IDS`` ids are broadcast, so that no text moves. More are joined by
+    shuffle.
     """
     unwanted, count = materialize_counted(ids.select("doc_id").distinct())
     if count <= MAX_BROADCAST_IDS:

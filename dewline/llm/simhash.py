@@ -23,8 +23,8 @@ _VOTES_AT_ONCE = np.iinfo(np.uint16).max
 def simhash(text: bytes, shingle_words: int) -> int:
     """The signed 64-bit number whose bits are set in over half of the shingles' XXH64 hashes.
 
-    A-Z are lower-cased and words end at ASCII white space. Repeated shingles count each time. A text
-    shorter than a shingle is one shingle, and a text without words has the fingerprint 0.
+    A-Z are lower-cased and words end at ASCII white space. Repeated shingles count each time. A
+    text shorter than a shingle is one shingle, and a text without words has the fingerprint 0.
     """
     words = text.lower().split()
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
@@ -43,8 +43,9 @@ def group_near_duplicates(
     """``(doc_id, fingerprint, component_id)`` per row.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the
-    least non-null id that links reach. Texts without words share the fingerprint 0 and link like any
-    other. No text is shuffled, and any number of copies enter the search as one fingerprint.
+    least id that links reach, or null if no row of the group has one. Texts without words share the
+    fingerprint 0 and link like any other. No text is shuffled, and any number of copies enter the
+    search as one fingerprint.
     """
 
     def fingerprints(texts: pa.Array) -> list[tuple]:

@@ -37,7 +37,7 @@ def count_units(docs: DataFrame, split: Splitter, unit_type: str) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The rows whose ``count`` reaches the lowest power of two, from 2, that leaves at most ``limit``."""
+    """At most ``limit`` rows: those whose ``count`` reaches the lowest fitting power of two."""
     magnitude = F.length(F.bin("count"))
     sizes = counts.select(magnitude.alias("bits")).groupBy("bits").count().collect()
     least = next(k for k in range(2, 66) if sum(n for bits, n in sizes if bits >= k) <= limit)
@@ -50,7 +50,7 @@ def sum_scores(
     frequent: DataFrame,
     score_rare: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Per row: ``doc_id``, a ``text_key``, ``n_units``, ``n_known`` and the sum of units' ``score``.
+    """Per row: ``doc_id``, a ``text_key``, ``n_units``, ``n_known`` and the summed ``score``.
 
     ``frequent`` is a bounded table of known units with their scores. ``score_rare`` adds ``score``
     and ``known`` to a table of other units.
@@ -73,7 +73,8 @@ def sum_scores(
         return {"n_units": sizes, "score": sums, "rare": lists}
 
     unit_type = frequent.schema["unit"].dataType.simpleString()
-    keyed = docs.select("text", F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("text_key"))
+    key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    keyed = docs.select("text", key.alias("text_key"))
     settled = materialize(
         annotate(keyed, f"n_units long, score double, rare array<{unit_type}>", settle).drop("text")
     )

@@ -53,7 +53,7 @@ def decode(rows: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
 
 
 def _shared_codec(rows: DataFrame, model_path: str, threads: int) -> Callable[[], "Codec"]:
-    """Spark reads the model and broadcasts it, so it may lie on any file system that Spark knows."""
+    """Spark reads the model and broadcasts it, so it may lie on any of Spark's file systems."""
     spark = rows.sparkSession
     files = spark.read.format("binaryFile").load(str(model_path))
     found = files.where(F.col("length") <= MAX_MODEL_BYTES).select("content").take(2)

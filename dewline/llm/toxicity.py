@@ -1,4 +1,4 @@
-"""Toxicity scores from boosted trees over a few dense features, calibrated by isotonic regression."""
+"""Toxicity scores from boosted trees over dense features, calibrated by isotonic regression."""
 
 from dataclasses import dataclass
 from itertools import pairwise
@@ -40,7 +40,7 @@ _CALIBRATION_FOLDS = 3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weighted lexicon, trees over ``FEATURES``, and the (margin, chance) knots of calibration."""
+    """A weighted lexicon, trees over ``FEATURES``, and calibrated (margin, chance) knots."""
 
     terms: pa.Array
     weights: np.ndarray
@@ -132,7 +132,7 @@ def _interpolation(column: str, knots: list[tuple[float, float]]) -> str:
 
 
 def _describe(sample: DataFrame, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, Mentions]:
-    """The sample's labels, style features and mentions of the terms. Its texts stay on executors."""
+    """The sample's labels, style features and mentions of the terms. No text is collected."""
 
     def describe(texts: pa.Array) -> dict:
         wording = Wording(texts)

@@ -45,7 +45,7 @@ class UnigramModel:
 
 
 def fit_unigrams(docs: DataFrame) -> UnigramModel:
-    """Count the tokens of all rows: words between ASCII white space, A-Z lower-cased, and one end."""
+    """Count all rows' tokens: words between ASCII white space, A-Z lower-cased, and one end."""
     counts = materialize(count_units(docs, _tokens, "string"))
     tokens, distinct = counts.agg(F.sum("count"), F.count("*")).first()
     return UnigramModel(counts, tokens or 0, distinct)

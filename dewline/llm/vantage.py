@@ -1,8 +1,8 @@
 """Vantage-point trees over 64-bit fingerprints.
 
 A fork parts its fingerprints by whether their Hamming distance to a vantage point is within a
-radius. By the triangle inequality, a query that lies ``g`` bits on one side of the radius differs in
-at least ``g`` bits from everything on the other side.
+radius. By the triangle inequality, a query that lies ``g`` bits on one side of the radius differs
+in at least ``g`` bits from everything on the other side.
 
 Distances over all 64 bits crowd around 32, so that bound alone would send half of all queries down
 both branches of every fork. Here the forks on a path measure distance on disjoint fields of bits.
