@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from dewline.operators.counters import ingest_counters
 from dewline.operators.readings import ingest_messages
-from dewline.operators.registry import register_devices, resolve_device_keys
+from dewline.operators.registry import (
+    note_sightings,
+    register_new_pairs,
+    resolve_device_keys,
+    upsert_devices,
+)
 from dewline.parallel import side_by_side, spread
 from dewline.schemas import COUNTERS
 from dewline.settings import IngestSettings
@@ -35,11 +40,15 @@ def ingest_batch(
     names: NameMaps,
     warehouse: Warehouse,
     settings: IngestSettings = IngestSettings(),
+    streamed: bool = False,
 ) -> Counters:
     """Store every message either as a measurement or in the quarantine, and count it.
 
     Devices are registered before their measurements appear. Each table remembers the batch, so
     calling again after a failure at any point completes the rest and repeats nothing.
+
+    A whole log is merged into the registry at once. A ``streamed`` batch is one of very many, so it
+    writes only its own pairs and leaves the merge to maintenance.
     """
     with cached(ingest_messages(spread(messages, "message_id"), names, settings)) as decided:
         *counts, rejected = ingest_counters(decided, F.expr("count(reason) AS rejected")).first()
@@ -47,10 +56,7 @@ def ingest_batch(
 
         def store() -> None:
             if rejected < counters.messages:
-                storable = decided.where("reason IS NULL")
-                register_devices(warehouse, storable, batch)
-                keyed = resolve_device_keys(storable, warehouse.devices.read(), "inner")
-                warehouse.measurements.append(keyed.withColumnRenamed("message_id", "id"), batch)
+                _store_readings(decided.where("reason IS NULL"), batch, warehouse, streamed)
 
         def quarantine() -> None:
             if rejected:
@@ -66,6 +72,21 @@ def ingest_batch(
     return counters
 
 
+def _store_readings(
+    readings: DataFrame, batch: Batch, warehouse: Warehouse, streamed: bool
+) -> None:
+    def append() -> None:
+        keyed = resolve_device_keys(readings, warehouse.devices.read(), "inner")
+        warehouse.measurements.append(keyed.withColumnRenamed("message_id", "id"), batch)
+
+    if streamed:
+        register_new_pairs(warehouse.devices, readings)
+        side_by_side(warehouse.spark, append, lambda: note_sightings(warehouse, readings, batch))
+    else:
+        upsert_devices(warehouse.devices, readings, batch)
+        append()
+
+
 def total_counters(counters: DataFrame) -> DataFrame:
     """One row with the running totals of the warehouse's ``counters`` table."""
     return counters.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in COUNTERS))

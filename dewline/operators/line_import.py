@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dewline.operators.points import FIELDS, TAGS
 from dewline.operators.readings import conform_measurements, storable_time
-from dewline.operators.registry import fold_sightings, register_devices, resolve_device_keys
+from dewline.operators.registry import resolve_device_keys, upsert_devices
 from dewline.operators.relational import with_computed_once
 from dewline.schemas import METRICS
 from dewline.sources.scratch import materialize
@@ -72,8 +72,7 @@ def import_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     )
     storable = decided.where("status = 'stored'")
     sightings = storable.withColumns({"received_at": F.col("ts"), "message_id": F.lit(0)})
-    register_devices(warehouse, sightings, batch)
-    fold_sightings(warehouse)
+    upsert_devices(warehouse.devices, sightings, batch)
     warehouse.measurements.append(resolve_device_keys(storable, warehouse.devices.read()), batch)
     rejected = decided.where("status != 'stored'").selectExpr(
         "id AS message_id", "received_at", "NULL AS topic", "payload", "status AS reason"

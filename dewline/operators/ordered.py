@@ -112,14 +112,13 @@ class Ordering:
             f"coalesce(bigint({tiebreak}), {_LEAST}) AS tiebreak",
         )
         with cached(places.sample(per_block / size, seed=0)) as probes:
-            sizes = probes.groupBy("_key_hash").count().where(F.col("count") > per_block)
-            largest, in_all = sizes.agg(F.max("count"), F.sum("count")).first()
-            if largest is None:
+            if probes.groupBy("_key_hash").count().where(F.col("count") > per_block).isEmpty():
                 return cls(key, position, tiebreak, None)
             table = materialize(_cuts_per_key(probes, per_block))
-        if 2 * in_all // per_block <= MAX_BROADCAST_CUTS:
+        most, in_all = table.selectExpr("max(size(_cuts))", "sum(size(_cuts))").fillna(0).first()
+        if in_all <= MAX_BROADCAST_CUTS:
             table = F.broadcast(table)
-        return cls(key, position, tiebreak, _Cuts(table, 2 * largest // per_block))
+        return cls(key, position, tiebreak, _Cuts(table, most))
 
     def previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, a struct of the preceding row's columns; null on a key's first row."""

@@ -1,11 +1,13 @@
 """The device registry: one row and one key per (tag, gateway) pair, whatever their case."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.schemas import DEVICES
 from dewline.sources.scratch import cached, materialize
-from dewline.sources.table import Batch, Table, no_rows
+from dewline.sources.table import Batch, Table
 from dewline.sources.warehouse import Warehouse
 
 _PAIR = ["_tag", "_gateway"]
@@ -45,14 +47,19 @@ def _merged(devices: DataFrame, seen: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _merged_uniquely(devices: DataFrame, seen: DataFrame, others: DataFrame) -> DataFrame:
-    """The merge by the first seed whose ids neither repeat nor occur among ``others``."""
+def _store_merged(
+    store: Callable[[DataFrame], object], devices: DataFrame, seen: DataFrame, others: DataFrame
+) -> None:
+    """Store the merge, if it has rows, by the first seed whose ids clash with no other."""
     for seed in _SEEDS:
-        merged = _merged(devices, seen, seed)
-        ids = merged.select("id")
-        ids = ids.union(others.select("id").join(ids, "id", "left_semi"))
-        if ids.groupBy("id").count().where("count > 1").isEmpty():
-            return merged
+        with cached(_merged(devices, seen, seed)) as merged:
+            ids = merged.select("id")
+            ids = ids.union(others.select("id").join(ids, "id", "left_semi"))
+            (most_uses,) = ids.groupBy("id").count().agg(F.max("count")).first()
+            if most_uses == 1:
+                store(merged.hint("rebalance"))
+            if most_uses in (None, 1):
+                return
     raise ValueError("the registry's device ids are not unique")
 
 
@@ -68,40 +75,36 @@ def merge_devices(devices: DataFrame, readings: DataFrame, seed: int = 0) -> Dat
 
 def upsert_devices(registry: Table, readings: DataFrame, batch: Batch | None = None) -> None:
     """Rewrite the stored registry with storable readings merged in, once all ids are unique."""
-    if registry.has_applied(batch):
-        return
-    parts = registry.parts()
-    with cached(_seen_pairs(readings)) as seen:
-        merged = _merged_uniquely(registry.read(parts), seen, no_rows(registry.spark, DEVICES))
-        registry.replace(parts, merged.hint("rebalance"), batch)
+    if not registry.has_applied(batch):
+        parts = registry.parts()
+        store = partial(registry.replace, parts, batch=batch)
+        _store_merged(store, registry.read(parts), _seen_pairs(readings), registry.read([]))
+
 
+def register_new_pairs(registry: Table, readings: DataFrame) -> None:
+    """Append the pairs of storable readings that the registry lacks, and rewrite nothing."""
+    devices, seen = registry.read(), _seen_pairs(readings)
+    # A semi join streams the registry past a small batch; an anti join would shuffle it.
+    new = seen.join(_with_pair(devices).join(seen, _PAIR, "left_semi"), _PAIR, "left_anti")
+    _store_merged(registry.append, registry.read([]), new, devices)
 
-def register_devices(warehouse: Warehouse, readings: DataFrame, batch: Batch) -> None:
-    """Take note of a batch's storable readings, writing one row per pair that it holds.
 
-    New pairs join the registry at once. The names and ``last_seen`` of known ones wait in the
-    sightings for ``fold_sightings``; ``merge_devices`` on the two tables shows them sooner.
+def note_sightings(warehouse: Warehouse, readings: DataFrame, batch: Batch) -> None:
+    """Keep the last reading of each registered pair in a batch, for ``fold_sightings``.
+
+    Until then, ``merge_devices`` on registry and sightings shows the new names and ``last_seen``.
     """
-    if warehouse.sightings.has_applied(batch):
-        return
-    devices = warehouse.devices.read()
-    with cached(_seen_pairs(readings)) as seen:
-        if not seen.count():
-            return
-        # A semi join streams the registry past a small batch; an anti join would shuffle it.
-        new = seen.join(_with_pair(devices).join(seen, _PAIR, "left_semi"), _PAIR, "left_anti")
-        if not new.isEmpty():
-            added = _merged_uniquely(no_rows(warehouse.spark, DEVICES), new, devices)
-            warehouse.devices.append(added.hint("rebalance"))
-        latest = seen.selectExpr("_tag AS device_id", "_gateway AS gateway_id", "newest.*")
-        warehouse.sightings.append(latest.hint("rebalance"), batch)
+    last = _seen_pairs(readings).selectExpr(
+        "_tag AS device_id", "_gateway AS gateway_id", "newest.*"
+    )
+    warehouse.sightings.append(last, batch)
 
 
 def fold_sightings(warehouse: Warehouse) -> None:
     """Bring the registry's names and ``last_seen`` up to date. It is safe to repeat."""
     if parts := warehouse.sightings.parts():
         upsert_devices(warehouse.devices, warehouse.sightings.read(parts))
-        warehouse.sightings.replace(parts, warehouse.sightings.read([]))
+        warehouse.sightings.remove(parts)
 
 
 def resolve_device_keys(readings: DataFrame, devices: DataFrame, how: str = "left") -> DataFrame:

@@ -6,14 +6,18 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark does not cut files finer than this to give every core a share.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows out by a fine-grained key, if their scan has too few splits for most cores.
+    """Deal rows out by a fine-grained key, if their scan is too small to reach every core.
 
     It pays before parsing, which costs far more than reading. A large input is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows if size >= cores * _SMALLEST_SPLIT_BYTES else rows.repartition(cores, key)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

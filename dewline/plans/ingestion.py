@@ -60,7 +60,6 @@ def ingest_to_warehouse(
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, output).import_tables(devices=data.devices)
     ingest_batch(data.log, Batch.of(data.log, "log"), data.names, warehouse, settings)
-    registry.fold_sightings(warehouse)
     return stored_measurements(warehouse)
 
 

@@ -1,6 +1,7 @@
 """The service: from the broker log to the dashboards' views."""
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from dewline.operators.ingest import ingest_batch, total_counters
 from dewline.operators.maintenance import Step, condense, maintain_tables, merge_small_files
 from dewline.operators.registry import fold_sightings
 from dewline.operators.views import newest_per_device
+from dewline.parallel import side_by_side
 from dewline.settings import SINKS, IngestSettings, LifecyclePolicy, ServiceSettings
 from dewline.sources.day_notes import count_rows
 from dewline.sources.messages import stream_messages
@@ -113,12 +115,15 @@ def run_tick(
 
 def tidy_up(warehouse: Warehouse) -> None:
     """Fold and merge what small batches have appended."""
-    fold_sightings(warehouse)
-    condense(warehouse.counters, total_counters)
-    condense(latest.current_table(warehouse), newest_per_device)
-    condense(outcomes.counts_table(warehouse), outcomes.added_up)
-    for table in (warehouse.measurements, warehouse.hourly, warehouse.quarantine):
-        merge_small_files(table)
+    appended = warehouse.measurements, warehouse.hourly, warehouse.quarantine
+    side_by_side(
+        warehouse.spark,
+        partial(fold_sightings, warehouse),
+        partial(condense, warehouse.counters, total_counters),
+        partial(condense, latest.current_table(warehouse), newest_per_device),
+        partial(condense, outcomes.counts_table(warehouse), outcomes.added_up),
+        *(partial(merge_small_files, table) for table in appended),
+    )
 
 
 def _maintain(warehouse: Warehouse, policy: LifecyclePolicy, as_of: datetime | None) -> list[Step]:

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from dewline.operators.ingest import ingest_batch
 from dewline.operators.points import to_lines
 from dewline.operators.readings import ingest_messages, project_readings
-from dewline.operators.registry import register_devices
+from dewline.operators.registry import note_sightings, register_new_pairs
 from dewline.settings import SINKS, IngestSettings, Trigger
 from dewline.sources.names import NameMaps
+from dewline.sources.scratch import cached
 from dewline.sources.table import Batch
 from dewline.sources.warehouse import Warehouse
 from dewline.streaming.runner import start_stream
@@ -24,7 +25,9 @@ def stream_ingest(
     settings: IngestSettings = IngestSettings(),
 ) -> StreamingQuery:
     """Keep registry, measurements and quarantine filled. No message is too late or too early."""
-    store = partial(ingest_batch, names=names, warehouse=warehouse, settings=settings)
+    store = partial(
+        ingest_batch, names=names, warehouse=warehouse, settings=settings, streamed=True
+    )
     return start_stream(messages, store, warehouse.checkpoint("table"), trigger)
 
 
@@ -72,7 +75,8 @@ def stream_devices(
     """Keep just the registry current, for a warehouse that ``stream_ingest`` does not fill."""
 
     def register(rows: DataFrame, batch: Batch) -> None:
-        storable = ingest_messages(rows, names, settings).where("reason IS NULL")
-        register_devices(warehouse, storable, batch)
+        with cached(ingest_messages(rows, names, settings).where("reason IS NULL")) as storable:
+            register_new_pairs(warehouse.devices, storable)
+            note_sightings(warehouse, storable, batch)
 
     return start_stream(messages, register, warehouse.checkpoint("devices"), trigger)

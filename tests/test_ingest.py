@@ -10,7 +10,7 @@ from dewline.operators.readings import project_readings
 from dewline.operators.registry import (
     fold_sightings,
     merge_devices,
-    register_devices,
+    register_new_pairs,
     upsert_devices,
 )
 from dewline.plans import ingestion, streams
@@ -53,17 +53,21 @@ def test_every_message_is_stored_or_quarantined_once(spark, medium_data, tmp_pat
 
 
 @pytest.mark.parametrize(
-    "table", ["devices", "sightings", "measurements", "quarantine", "counters"]
+    ("table", "streamed"),
+    [
+        *((table, False) for table in ("devices", "measurements", "quarantine")),
+        *((table, True) for table in ("devices", "sightings", "counters")),
+    ],
 )
-def test_a_stopped_batch_is_completed_without_doubles(warehouse, fail_once, table):
+def test_a_stopped_batch_is_completed_without_doubles(warehouse, fail_once, table, streamed):
     rows = log({"ts": 1}, {"ts": 1}, "{", {})
     fail_once(table)
     with pytest.raises(OSError):
-        ingest_batch(rows, BATCH, name_maps(), warehouse)
+        ingest_batch(rows, BATCH, name_maps(), warehouse, streamed=streamed)
     keys = values(warehouse.devices.read(), "id")
     assert set(values(warehouse.measurements.read(), "device_fk")) <= set(keys)
 
-    assert ingest_batch(rows, BATCH, name_maps(), warehouse) == (3, 0, 1, 4)
+    assert ingest_batch(rows, BATCH, name_maps(), warehouse, streamed=streamed) == (3, 0, 1, 4)
     assert values(warehouse.measurements.read(), "id") == [0, 1]
     assert warehouse.devices.read().count() == 1
     assert total_counters(warehouse.counters.read()).first() == (3, 0, 1, 4, 2)
@@ -90,15 +94,12 @@ def test_a_known_pair_keeps_its_identity_and_takes_the_last_names():
     assert records(merge_devices(merged, readings), "id") == records(merged, "id")
 
 
-@pytest.mark.parametrize("streamed", [False, True])
-def test_a_new_pair_whose_id_is_taken_gets_another(warehouse, streamed):
+@pytest.mark.parametrize("register", [upsert_devices, register_new_pairs])
+def test_a_new_pair_whose_id_is_taken_gets_another(warehouse, register):
     readings = project_readings(log({"ts": 1}))
     (wanted,) = values(merge_devices(devices(), readings), "id")
     warehouse.import_tables(devices=frame(schemas.DEVICES, [device(wanted, "00", "00")]))
-    if streamed:
-        register_devices(warehouse, readings, BATCH)
-    else:
-        upsert_devices(warehouse.devices, readings)
+    register(warehouse.devices, readings)
     old, new = values(warehouse.devices.read(), "id", by="device_id")
     assert old == wanted and new != wanted
 
@@ -136,7 +137,7 @@ def test_a_small_batch_writes_as_much_whatever_came_before(warehouse):
     growth = []
     for number in range(6):
         before, rows = stored_bytes(), log(({"ts": 1}, f"sensor/AA/{number}", at(hours=number)))
-        ingest_batch(rows, Batch("stream", number), name_maps(), warehouse)
+        ingest_batch(rows, Batch("stream", number), name_maps(), warehouse, streamed=True)
         growth.append(stored_bytes() - before)
     assert max(growth) < min(growth) + 100 < before / 50
 
