@@ -60,10 +60,12 @@ def boost(
     depth: int,
     learning_rate: float = 0.2,
     feature_share: float = 1.0,
+    rising: Sequence[int] = (),
 ) -> list[Tree]:
     """Trees whose sum is the log odds of label 1, by Newton steps on the logistic loss.
 
-    The first is the prior. Each other one sees a random ``feature_share`` of the features.
+    The first is the prior. Each other one sees a random ``feature_share`` of the features. A fork
+    on one of the ``rising`` features must favour its higher values, which keeps noise out.
     """
     fitted = [Tree(prior_log_odds(labels))]
     margins = fitted[0].predict(features)
@@ -72,7 +74,8 @@ def boost(
     for _ in range(trees):
         chance = sigmoid(margins)
         offered = random.permutation(len(ranked))[: max(1, round(feature_share * len(ranked)))]
-        step = _Step(features, offered, labels - chance, chance * (1 - chance), learning_rate)
+        slopes = labels - chance, chance * (1 - chance)
+        step = _Step(features, offered, np.isin(offered, rising), *slopes, learning_rate)
         fitted.append(step.grow(ranked[offered], depth))
         margins += fitted[-1].predict(features)
     return fitted
@@ -82,6 +85,7 @@ def boost(
 class _Step:
     features: np.ndarray
     offered: np.ndarray
+    must_rise: np.ndarray
     residuals: np.ndarray
     curvatures: np.ndarray
     learning_rate: float
@@ -95,11 +99,12 @@ class _Step:
         values = self.features[ranked, self.offered[:, None]]
         low_residual = self.residuals[ranked[:, :-1]].cumsum(axis=1)
         low_curvature = self.curvatures[ranked[:, :-1]].cumsum(axis=1)
-        gains = (
-            low_residual**2 / (low_curvature + _RIDGE)
-            + (residual - low_residual) ** 2 / (curvature - low_curvature + _RIDGE)
-            - residual**2 / (curvature + _RIDGE)
-        ) * (values[:, :-1] < values[:, 1:])
+        low_value = low_residual / (low_curvature + _RIDGE)
+        high_value = (residual - low_residual) / (curvature - low_curvature + _RIDGE)
+        gains = low_value * low_residual + high_value * (residual - low_residual)
+        gains -= residual**2 / (curvature + _RIDGE)
+        gains[values[:, :-1] == values[:, 1:]] = 0
+        gains[self.must_rise[:, None] & (high_value < low_value)] = 0
         gains[:, : _MIN_LEAF_ROWS - 1] = gains[:, ranked.shape[1] - _MIN_LEAF_ROWS :] = 0
         best, cut = np.unravel_index(gains.argmax(), gains.shape)
         if gains[best, cut] < _MIN_GAIN:

@@ -1,6 +1,6 @@
 """Abusive vocabulary: a short built-in list, and a lexicon learned from labelled texts.
 
-A *term* is a word, or a word's first letters followed by ``*``, which covers inflected forms.
+A *term* is a word, or a word's first letters and ``*`` for one or more others, as in inflections.
 """
 
 import re
@@ -33,6 +33,9 @@ SECOND_PERSON = """
 STEM_LENGTHS = (4, 5, 6, 7)
 NEARBY_WORDS = 4
 
+# Any word can turn up in this many toxic texts, if only because they are near copies.
+_COINCIDENCE = 2
+
 # Digits and signs that stand in for letters.
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _DISGUISE = r"\pL[013457@$!*]+\pL|^[$@15]\pL{2}|^(\pL[._-]){3}|aaa|eee|iii|ooo|uuu"
@@ -72,7 +75,7 @@ class Wording:
         lengths = pc.utf8_length(self.plain)
         for length in STEM_LENGTHS:
             stems = pc.utf8_replace_slice(self.plain, length, 2**31 - 1, "*")
-            yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+            yield pc.if_else(pc.greater(lengths, length), stems, None)
 
     def mentions(self, terms: pa.Array) -> "Mentions":
         positions, numbers = [], []
@@ -128,7 +131,7 @@ def candidate_terms(sample: DataFrame, max_terms: int, max_mentions: int) -> pa.
 def term_weights(mentions: Mentions, labels: np.ndarray, used: np.ndarray, size: int) -> np.ndarray:
     """Two weights for each of ``size`` terms, from the texts that are marked as ``used``.
 
-    The first is the smoothed share of toxic texts among those with the term. The second is the
+    The first is a cautious share of toxic texts among those with the term. The second is the
     chance that the term alone makes a text toxic, fitted as a noisy OR by expectation maximisation.
     It fades for bystanders, such as the rare words of one much-copied toxic text.
     """
@@ -136,8 +139,8 @@ def term_weights(mentions: Mentions, labels: np.ndarray, used: np.ndarray, size:
     texts = np.bincount(terms, minlength=size) + 2.0
     rows, terms = rows[labels[rows] == 1], terms[labels[rows] == 1]
     toxic = np.bincount(terms, minlength=size)
-    share = np.where(toxic >= 2, toxic / texts, 0.0)
-    blame = share / 2
+    share = np.maximum(toxic - _COINCIDENCE, 0) / texts
+    blame = np.where(toxic >= _COINCIDENCE, toxic / texts / 2, 0.0)
     for _ in range(100):
         harmless = 0.999 * np.exp(np.bincount(rows, np.log1p(-blame[terms])))
         blame = np.bincount(terms, blame[terms] / (1 - harmless[rows]), size) / texts

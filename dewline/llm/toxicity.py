@@ -1,6 +1,7 @@
 """Toxicity scores from boosted trees over dense features, calibrated by isotonic regression."""
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -94,16 +95,18 @@ def fit_toxicity(
         learned[held] = _lexicon_features(mentions, weights, style[:, 0])[held]
     features = np.hstack([style, learned])
 
+    # More of anything but words can only make a text more suspect.
+    fit = partial(boost, trees=trees, depth=depth, rising=range(1, len(FEATURES)))
     margins = np.zeros(len(marks))
     for fold in range(_CALIBRATION_FOLDS):
         held = numbers % _CALIBRATION_FOLDS == fold
-        for tree in boost(features[~held], marks[~held], trees, depth):
+        for tree in fit(features[~held], marks[~held]):
             margins[held] += tree.predict(features[held])
 
     return ToxicityModel(
         terms,
         term_weights(mentions, marks, np.ones(len(marks), bool), len(terms)),
-        boost(features, marks, trees, depth),
+        fit(features, marks),
         isotonic_knots(margins, marks),
     )
 

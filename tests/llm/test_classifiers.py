@@ -81,6 +81,13 @@ def test_trees_give_the_same_values_as_sql(spark):
     assert values(rows.selectExpr("n", f"{total} AS m"), "m", by="n") == pytest.approx(margins)
 
 
+def test_a_rising_feature_is_not_used_against_its_direction():
+    features = np.arange(40.0)[:, None]
+    labels = (features[:, 0] < 20).astype(int)
+    assert boost(features, labels, trees=1, depth=1)[1].test is not None
+    assert boost(features, labels, trees=1, depth=1, rising=[0])[1].test is None
+
+
 def test_lasso_weights_meet_the_conditions_of_an_optimum():
     random = np.random.default_rng(2)
     design = np.column_stack([np.ones(2000, bool), random.random((2000, 20)) < 0.4])
@@ -121,7 +128,7 @@ def test_a_bystander_term_gets_no_blame():
     labels = np.array([1] * 20 + [0] * 20)
     rows, terms = np.array([*range(20), *range(8)]), np.array([0] * 20 + [1] * 8)
     share, blame = term_weights(Mentions(rows, terms, rows, rows), labels, np.ones(40, bool), 2)
-    assert share.min() >= 0.8
+    assert share == pytest.approx([18 / 22, 6 / 10])
     assert blame[0] > 0.85 and blame[1] < 0.01
 
 
@@ -132,7 +139,7 @@ def test_unseen_forms_of_a_learned_stem_are_caught_anywhere_in_a_text():
     labels = frame(LABELS, [(n, None, int(n % 6 == 0)) for n in range(300)])
     model = fit_toxicity(with_clashing_columns(documents(*texts)), with_clashing_columns(labels))
     fresh = documents(
-        prose(900) + " Z0rglubbish!", prose(901), *ODD_TEXTS, prose(9, 300_000) + " zorg"
+        prose(900) + " Z0rglubbish!", prose(901), *ODD_TEXTS, prose(9, 300_000) + " zorglubs"
     )
     scored = records(model.score(with_clashing_columns(fresh)), "doc_id")
     assert [round(row["score"]) for row in scored[:-1]] == [1] + [0] * (1 + len(ODD_TEXTS))

@@ -32,8 +32,8 @@ def plain_unigram_scores(training, texts) -> list[tuple]:
     counts = Counter(token for text in training for token in tokens_of(text))
     slots = counts.total() + len(counts) + 1
     return [
-        (len(ts), sum(t in counts for t in ts), sum(math.log10((counts[t] + 1) / slots) for t in ts))
-        for ts in map(tokens_of, texts)
+        (len(seen), sum(map(bool, seen)), sum(math.log10((count + 1) / slots) for count in seen))
+        for seen in ([counts[token] for token in tokens_of(text)] for text in texts)
     ]
 
 
