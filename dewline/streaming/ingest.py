@@ -38,10 +38,12 @@ def stream_points(
     trigger: Trigger = Trigger(),
     settings: IngestSettings = IngestSettings(),
 ) -> StreamingQuery:
-    """Keep exporting the readings as line protocol."""
+    """Keep exporting the readings as line protocol. A batch without points writes nothing."""
 
     def export(rows: DataFrame, batch: Batch) -> None:
-        warehouse.points.write(to_lines(project_readings(rows, names, settings)), batch)
+        with cached(to_lines(project_readings(rows, names, settings))) as lines:
+            if lines.count():
+                warehouse.points.write(lines, batch)
 
     return start_stream(messages, export, warehouse.checkpoint("points"), trigger)
 

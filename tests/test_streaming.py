@@ -54,6 +54,11 @@ def test_a_sink_that_is_switched_on_later_catches_up(feed, warehouse):
     assert (warehouse.measurements.read().count(), warehouse.points.read().count()) == (1, 1)
 
 
+def test_a_batch_without_points_exports_nothing(feed, warehouse):
+    feed(ingest.stream_points, log({"ts": 1}, "{"), names=name_maps())
+    assert not warehouse.points.folder.entries("")
+
+
 def test_a_running_stream_flushes_on_its_timer(spark, warehouse, tmp_path):
     inbox = str(tmp_path / "inbox")
     log({"ts": 1}).write.parquet(inbox)
