@@ -5,7 +5,7 @@ import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-from dewline.plans.defaults import LOG_END, SNAPSHOT_TIME
+from dewline.plans.sample_week import LOG_END, SNAPSHOT_TIME
 from tests.rows import device, message, write_dataset
 
 _TAGS = [f"CC:0{n}" for n in range(5)]
