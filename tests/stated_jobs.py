@@ -53,6 +53,7 @@ SPLITTING = [
 ]
 
 ALL = [
+    Stated(sample_week.run_scheduled_service, "five_ticks"),
     Stated(messages.scan_messages),
     Stated(messages.gate_messages),
     Stated(messages.classify_messages),
