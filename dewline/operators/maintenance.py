@@ -222,8 +222,10 @@ def merge_small_files(table: Table, max_small_files: int = 8) -> int:
 
 def condense(table: Table, reduce: Callable[[DataFrame], DataFrame]) -> None:
     """Replace the rows that several batches appended to a day by their reduction, such as a sum."""
-    if parts := [part for part in table.parts() if len(part.files) > 1]:
-        table.replace(parts, reduce(table.read(parts)))
+    notes, parts = DayNotes(table, "condensed"), table.parts()
+    if grown := [part for part in parts if len(part.files) > 1 and not notes.get(part)]:
+        condensed = table.replace(grown, reduce(table.read(grown)))
+        notes.save(dict.fromkeys({*parts, *condensed} - set(grown), 1))
 
 
 def maintain_tables(warehouse: Warehouse, policy: LifecyclePolicy, as_of: datetime) -> list[Step]:

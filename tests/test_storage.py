@@ -94,6 +94,22 @@ def test_a_change_stopped_at_any_rename_is_all_or_nothing(
     assert reopened.has_applied(Batch("a", 0)) == (renames >= 2)
 
 
+def test_a_listing_misses_nothing_while_another_writer_rewrites(spark, warehouse, raw, monkeypatch):
+    other = Warehouse(spark, warehouse.path).measurements
+    old = raw.append(rows_on(0))
+    changes = [other.stage(rows_on(0, first_id=1))]
+    raw.append(rows_on(0, first_id=2))
+    entries = raw.folder.entries
+
+    def overtaken(name: str) -> list[str]:
+        if name == old[0].folder and changes:
+            other.commit(changes.pop(), old)
+        return entries(name)
+
+    monkeypatch.setattr(raw.folder, "entries", overtaken)
+    assert values(raw.read(), "id") == [1, 2]
+
+
 def test_a_batch_is_known_by_its_rows_in_any_order(spark):
     rows = rows_on(0, 1, 2)
     assert Batch.of(rows, "log") == Batch.of(rows.repartition(3).orderBy(F.desc("id")), "log")
