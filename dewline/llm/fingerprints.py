@@ -84,6 +84,7 @@ def with_fingerprints(docs: DataFrame, *others: str) -> DataFrame:
     A match has the other text's ``fingerprint``, the ``common_prefix`` and, beyond that, the
     ``common_suffix`` in code points, and ``likeness``: the share of the longer text that those two
     cover. Equal texts, also two empty or null ones, have equal fingerprints and likeness 1.
+    Repeated rows repeat, and the new columns replace any of their names.
     """
 
     def compare(*columns: pa.Array) -> list[tuple]:

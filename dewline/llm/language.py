@@ -22,6 +22,7 @@ MAX_CENTROIDS = 1024
 
 _LETTER = regex.compile(r"\p{L}")
 _SPACE = ord(" ")
+_WINDOW = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,8 @@ class LanguageModel:
         A text is rejected as too distant if its cosine is below ``min_closeness`` times the one
         expected at its length. Ties go to the language that sorts first. A text that is null or has
         no letter is ``und``, scores 0 and is rejected. A model that learned no language calls all
-        other texts ``und`` too, but has no ground to reject them.
+        other texts ``und`` too, but has no ground to reject them. Repeated rows repeat, and the new
+        columns replace any of their names.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         return annotate(
@@ -106,11 +108,21 @@ def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     points = code_points(f" {text.lower()} ")
     letters = _word_characters().take(points)
     points = np.where(letters, points, _SPACE)[letters | np.append(True, letters[:-1])]
+    windows = (_hashed_grams(points, start) for start in range(0, len(points), _WINDOW))
+    if len(points) <= _WINDOW:
+        return np.unique(next(windows), return_counts=True)
+    counts = sum(np.bincount(grams, minlength=DIMENSIONS) for grams in windows)
+    return np.flatnonzero(counts).astype(np.int32), counts[counts > 0]
+
+
+def _hashed_grams(points: np.ndarray, start: int) -> np.ndarray:
+    """The n-grams that begin in one window of the text."""
+    points = points[start : start + _WINDOW + LONGEST_GRAM]
     hashes, grams = np.zeros(len(points) + 1, np.uint32), []
     for last in range(LONGEST_GRAM):
         hashes = (hashes[:-1] ^ points[last:]) * np.uint32(0x9E3779B1)
-        grams.append(hashes)
-    return np.unique((np.concatenate(grams) >> 16).view(np.int32), return_counts=True)
+        grams.append(hashes[:_WINDOW])
+    return (np.concatenate(grams) >> 16).view(np.int32)
 
 
 @cache

@@ -33,6 +33,7 @@ def scan_licenses(
     A licence file that matches no template passes on ``NOASSERTION``, hiding those above it. Of
     several in a directory the best match counts; ties go to the licence that sorts first. A null or
     empty text has no notice, and a file with a null path neither inherits nor passes anything on.
+    Repeated rows repeat, and other columns are ignored.
     """
     templates = builtin_templates(files.sparkSession) if templates is None else templates
     parts = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")

@@ -45,7 +45,7 @@ class PpmModel:
         """Per row: ``doc_id``, ``text_key``, the log10 probability as ``score``, ``bits_per_byte``.
 
         The end of a text is predicted like a byte, so a null or empty text has a score too. A model
-        that saw no text takes 8 bits for each.
+        that saw no text takes 8 bits for each. Repeated rows repeat, and other columns are ignored.
         """
         deepest = self.edges.where(F.col("depth") == self.order)
         frequent = (

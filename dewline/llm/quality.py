@@ -49,7 +49,11 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-sum(votes, F.lit(self.intercept))))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``STATISTICS`` and ``score``, the chance of label 1. Empty texts are scored too."""
+        """Add ``STATISTICS`` and ``score``, the chance of label 1, replacing such columns.
+
+        A null or empty text has all statistics 0 and is scored like any other. Equal texts get
+        equal scores, and repeated rows repeat.
+        """
         return with_statistics(docs).withColumn("score", self.probability())
 
 

@@ -57,7 +57,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
     The kind is one of ``SHAPES``, or ``random`` with the span's ``encoding`` and ``p_value``. Spans
     of different kinds may overlap; they are ordered by start and then by kind as named here. A null
-    or empty text has none. The corpus is read twice and not shuffled.
+    or empty text has none, repeated rows repeat, and a column named ``secrets`` is replaced. The
+    corpus is read twice and not shuffled.
     """
     marks = fit_pass_marks(docs, false_discovery_rate)
     return annotate(

@@ -1,6 +1,7 @@
 """Near-duplicate detection: documents whose SimHash fingerprints differ in few bits."""
 
-from itertools import islice, repeat
+import re
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ from dewline.sources.scratch import materialize
 
 SEED = 42
 
-_VOTES_AT_ONCE = np.iinfo(np.uint16).max
+# Whole words, too few to overflow a 16-bit count or to take much memory.
+_STRETCH = re.compile(rb"(?s).{1,100000}\S*")
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -26,15 +28,17 @@ def simhash(text: bytes, shingle_words: int) -> int:
     A-Z are lower-cased and words end at ASCII white space. Repeated shingles count each time. A
     text shorter than a shingle is one shingle, and a text without words has the fingerprint 0.
     """
-    words = text.lower().split()
-    shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted, strict=False))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _VOTES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
+    votes, total, words = np.zeros(64, np.int64), 0, []
+    for stretch in _STRETCH.finditer(text):
+        words += stretch[0].lower().split()
+        shifted = (words[skip:] for skip in range(shingle_words))
+        shingles = map(b" ".join, zip(*shifted, strict=False))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        total, words = total + len(hashes), words[len(hashes) :]
+    if words and not total:
+        return np.uint64(xxh64_intdigest(b" ".join(words), SEED)).view(np.int64).item()
+    return np.packbits(2 * votes > total).view(np.int64).item()
 
 
 def group_near_duplicates(
@@ -45,7 +49,7 @@ def group_near_duplicates(
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the
     least id that links reach, or null if no row of the group has one. Texts without words share the
     fingerprint 0 and link like any other. No text is shuffled, and any number of copies enter the
-    search as one fingerprint.
+    search as one fingerprint. Repeated rows repeat, and other columns are ignored.
     """
 
     def fingerprints(texts: pa.Array) -> list[tuple]:

@@ -32,7 +32,8 @@ def encode(docs: DataFrame, model_path: str, verify: bool = False, threads: int
     every word of the text, and ``round_trip``, whether the ids decode to the text. A text that
     holds the marker U+2581 does not come back, since that decodes to a space.
 
-    Each Python worker encodes on ``threads`` threads, a number that is fixed at its first call.
+    Repeated rows repeat, and the new columns replace any of their names. Each Python worker encodes
+    on ``threads`` threads, a number that is fixed at its first call.
     """
     codec = _shared_codec(docs, model_path, threads)
     fields = "token_ids array<int>, n_tokens long" + verify * ", parity boolean, round_trip boolean"

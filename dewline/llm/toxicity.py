@@ -51,7 +51,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``FEATURES``, the trees' ``margin``, and ``score``, the chance of label 1.
 
-        A text without words has all features 0 and is scored like any other.
+        A null text, or one without words, has all features 0 and is scored like any other. Equal
+        texts get equal scores, repeated rows repeat, and the new columns replace any of their
+        names.
         """
         terms, weights = self.terms, self.weights
 

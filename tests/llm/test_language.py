@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from dewline.llm import queries
+from dewline.llm import language, queries
 from dewline.llm.language import count_grams, fit_languages
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -91,3 +91,9 @@ def test_grams_ignore_case_digits_and_punctuation():
     grams, counts = count_grams("ab ab")
     assert sorted(counts) == [1] * 3 + [2] * 8 + [3]
     assert np.array_equal(count_grams("12 AB,\n\tAb!"), (grams, counts))
+
+
+def test_a_long_text_is_counted_the_same_in_windows(monkeypatch):
+    whole = count_grams(prose(1, 500))
+    monkeypatch.setattr(language, "_WINDOW", 7)
+    assert np.array_equal(count_grams(prose(1, 500)), whole)
