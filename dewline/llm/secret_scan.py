@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from dewline.llm.batches import annotate
 from dewline.llm.randomness import infer_encoding, randomness
@@ -88,19 +89,29 @@ def redact_secrets(
 def fit_pass_marks(docs: DataFrame, false_discovery_rate: float) -> dict[Stratum, float]:
     """Per stratum, the lowest pass mark whose estimated share of false alarms is within the rate.
 
-    Only counts per stratum and mark are collected: a few thousand at most.
+    A token counts once however often it was copied, or a much-leaked key would raise the mark above
+    itself. Only digests are shuffled, and only counts per stratum and mark are collected: a few
+    thousand at most.
     """
 
-    def marks_reached(texts: pa.Array) -> list[tuple]:
-        reached = [([],) for _ in range(len(texts))]
-        for row, span in _random_tokens(texts):
-            reached[row][0].extend((*span.stratum, m) for m in PASS_MARKS if span.p_value >= m)
-        return reached
-
-    fields = "reached array<struct<encoding: string, band: int, mark: double>>"
-    tokens = annotate(docs.select("text"), fields, marks_reached).select(F.inline("reached"))
+    def tested(texts: pa.Array) -> list[tuple]:
+        found = [([],) for _ in range(len(texts))]
+        for row, span, token in _random_tokens(texts):
+            found[row][0].append((*span.stratum, span.p_value, xxh64_digest(token.encode())))
+        return found
+
+    fields = "tokens array<struct<encoding: string, band: int, p_value: double, digest: binary>>"
+    reached = (
+        annotate(docs.select("text"), fields, tested)
+        .select(F.inline("tokens"))
+        .distinct()
+        .withColumn("mark", F.explode(F.lit(list(PASS_MARKS))))
+        .where("p_value >= mark")
+        .groupBy("encoding", "band", "mark")
+        .count()
+    )
     passing = defaultdict(lambda: dict.fromkeys(PASS_MARKS, 0))
-    for encoding, band, mark, count in tokens.groupBy(*tokens.columns).count().collect():
+    for encoding, band, mark, count in reached.collect():
         passing[encoding, band][mark] = count
     return {key: lowest_pass_mark(counts, false_discovery_rate) for key, counts in passing.items()}
 
@@ -109,11 +120,11 @@ def lowest_pass_mark(passing: Mapping[float, int], false_discovery_rate: float)
     """Choose a mark from the number of tokens that reach each.
 
     Random tokens have evenly spread p-values, so those above the highest mark tell how many there
-    are (Storey, 2002), give or take two standard errors. Any excess at a lower mark is false
+    are (Storey, 2002), with an allowance for chance. Any excess at a lower mark is false
     alarms.
     """
     highest = PASS_MARKS[-1]
-    random_tokens = (passing[highest] + math.sqrt(passing[highest]) + 1) / (1 - highest)
+    random_tokens = (passing[highest] + math.sqrt(passing[highest]) + 3) / (1 - highest)
     return next(
         mark
         for mark in PASS_MARKS
@@ -127,7 +138,7 @@ def _scan(texts: pa.Array, marks: Mapping[Stratum, float]) -> list[list[Span]]:
         for row, match in _matches(texts, pattern):
             if len(match[match.lastindex]) >= least:
                 spans[row].append(Span(kind, *match.span(match.lastindex)))
-    for row, span in _random_tokens(texts):
+    for row, span, _ in _random_tokens(texts):
         if span.p_value >= marks.get(span.stratum, PASS_MARKS[0]):
             spans[row].append(span)
     return [sorted(found, key=lambda span: span.start) for found in spans]
@@ -140,14 +151,14 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
             yield row, match
 
 
-def _random_tokens(texts: pa.Array) -> Iterator[tuple[int, Span]]:
+def _random_tokens(texts: pa.Array) -> Iterator[tuple[int, Span, str]]:
     """Tokens that reach the lowest mark; failing that, their parts, as of a prefixed key."""
     for row, token in _matches(texts, _TOKEN):
         if span := _tested(token):
-            yield row, span
+            yield row, span, token[0]
         elif not token[0].isalnum():
-            parts = map(_tested, _TOKEN_PART.finditer(token.string, *token.span()))
-            yield from ((row, span) for span in parts if span)
+            parts = _TOKEN_PART.finditer(token.string, *token.span())
+            yield from ((row, span, part[0]) for part in parts if (span := _tested(part)))
 
 
 def _tested(match: re.Match) -> Span | None:

@@ -71,6 +71,11 @@ def test_random_tokens_are_found_without_any_keyword():
     ]
 
 
+def test_a_much_copied_key_does_not_hide_itself():
+    assert randomness(KEY, "base62") < PASS_MARKS[-1]
+    assert spans_of(*[KEY] * 500) == [[("random", 0, 32)]] * 500
+
+
 def test_words_names_and_patterns_are_left_alone():
     harmless = [
         "Donaudampfschifffahrtsgesellschaft",
