@@ -1,6 +1,7 @@
 """Gateway documents and the requests for them. The documents are made up, broken ones included."""
 
 import json
+from types import SimpleNamespace
 
 import pytest
 
@@ -52,6 +53,17 @@ def test_any_file_name_and_content_survives_the_folder(spark, tmp_path):
     assert dict(values(found, "name", "raw")) == {**documents, "binary": "\ufffd"}
 
 
+def test_a_path_without_a_scheme_lies_on_sparks_default_file_system(spark, monkeypatch):
+    hadoop = spark._jvm.org.apache.hadoop.conf.Configuration()
+    hadoop.set("fs.defaultFS", "viewfs://shared")
+    hadoop.set("fs.viewfs.mounttable.shared.link./documents", "file:///nowhere")
+    cluster = SimpleNamespace(
+        _jvm=spark._jvm, _jsc=SimpleNamespace(hadoopConfiguration=lambda: hadoop)
+    )
+    monkeypatch.setattr(config_folder.arrow_fs, "FileSystem", SimpleNamespace(from_uri=str))
+    assert config_folder._open(cluster, "/documents/a b") == "viewfs://shared/documents/a%20b"
+
+
 def test_audit_lists_every_violation():
     cases = {
         **dict.fromkeys(["", "{} x", "null", "false", "0", "-0e3", '""'], {"$": "invalid_json"}),
