@@ -9,11 +9,11 @@ from dewline.operators.relational import lookup
 from dewline.sources.scratch import materialize, materialize_counted
 
 _FIRST_WAVE = 16
-_WAVE_GROWTH = 2
+_WAVE_GROWTH = 4
 
 
 class OverlapSearch:
-    """Sets given as distinct ``(owner, member)`` rows. ``compared`` counts the pairs examined."""
+    """Sets given as distinct ``(owner, member)`` rows. ``compared`` counts the pairs shuffled."""
 
     def __init__(self, memberships: DataFrame):
         self.compared = 0
@@ -47,24 +47,28 @@ class OverlapSearch:
         """``(owner, other, overlap)`` for each owner that shares a member; ties go to the least.
 
         Candidates come in growing waves, least first, so a later one must beat the best overlap so
-        far. It can only if, at their rarest shared member, both sets have more than that many left.
-        That bound is exact, and an owner whose whole set is matched drops out of the search.
+        far. Two exact bounds say whether it can. At their rarest shared member, both sets must have
+        more than that many left, so an owner whose whole set is matched drops out of the search.
+        And each bit that the candidate's 64-bit signature lacks is a member that is not shared.
         """
         candidates, count = self._candidates()
-        best = self._entries.where("left = 1").selectExpr(
-            "owner", "owner AS other", "0L AS overlap"
+        sets = self._bitmaps.groupBy("owner").agg(
+            F.expr("bit_or(bits) AS signature"), F.expr("sum(bit_count(bits)) AS size")
         )
+        entries = materialize(lookup(self._entries, sets, "owner"))
+        best = sets.selectExpr("owner", "owner AS other", "0L AS overlap")
         start, end = 0, _FIRST_WAVE
         while start < count:
-            hopeful = self._entries.join(best.drop("other"), "owner").where("left > overlap")
+            hopeful = entries.join(best.drop("other"), "owner").where("left > overlap")
             wave = (
                 candidates.where(f"rank > {start} AND rank <= {end}")
-                .join(self._entries, "owner")
-                .selectExpr("owner AS other", "number", "left AS room")
+                .join(entries, "owner")
+                .selectExpr("owner AS other", "number", "left AS room", "signature AS offered")
             )
             pairs, compared = materialize_counted(
                 lookup(hopeful, wave, "number", "inner")
-                .where("room > overlap AND other != owner")
+                .where("least(room, size - bit_count(signature & ~offered)) > overlap")
+                .where("other != owner")
                 .select("owner", "other")
                 .distinct()
             )
