@@ -22,8 +22,9 @@ BY_PARSER = "parsed"
 
 # Spark's parser refuses 1000 levels of nesting and numbers of 1000 digits, and its writer puts a
 # number that overflows a double in quotes. Such a value is parsed as a *stand-in*: an array of one
-# string, which holds the value's text in hex between two of these arbitrary marks.
-_MARK = "stand-in:3b1f6c0e9a7d4e52:"
+# string, in which marks that no other text holds spell the value's ends, quotes and backslashes.
+_MARK = "stand-in-3b1f6c0e9a7d4e52"
+_OPEN, _CLOSE, _QUOTE, _BACKSLASH = f'["{_MARK}(', f'{_MARK})"]', f"{_MARK}q", f"{_MARK}b"
 _LAYER_DEPTH = 100
 _LONG_NUMBER = r"\d{200}"
 _HUGE_NUMBER = r'(?<![\w"])\d[\d.]*+[eE]\+?+\d{3}'
@@ -38,18 +39,17 @@ def parse_strict(text: str, keep_overflows: bool = False) -> str:
     them.
     """
     suspect = f"{_LONG_NUMBER}|{_HUGE_NUMBER}" if keep_overflows else _LONG_NUMBER
-    too_deep = rf"direct IS NULL AND regexp_count({text}, r'[\[{{]') > {_LAYER_DEPTH}"
-    careful = let("layered", _with_stand_ins(text, keep_overflows), _parse_whole("layered"))
-    either = f"IF({too_deep} OR {text} RLIKE r'{suspect}', {careful}, direct)"
-    return let("direct", _parse_whole(text), either)
+    too_deep = rf"""length({text}) > 1000 AND regexp_count({text}, r'[\[{{]') > 900
+        AND try_parse_json('[' || {text} || ']') IS NULL"""
+    fitting = _with_stand_ins(text, keep_overflows)
+    source = f"IF({text} RLIKE r'{suspect}' OR {too_deep}, {fitting}, {text})"
+    return let("source", source, _parse_whole("source"))
 
 
 def json_text(value: str) -> str:
     """Compact JSON for a value from ``parse_strict``, with its stand-ins restored."""
-    pieces = rf"""split(written, r'\["{_MARK}|{_MARK}"\]')"""
-    restored = f"transform({pieces}, (piece, nth) -> IF(nth % 2 = 1, string(unhex(piece)), piece))"
-    either = f"IF(contains(written, '{_MARK}'), array_join({restored}, ''), written)"
-    return let("written", f"to_json({value})", either)
+    unwrapped = _unwrapped(f"to_json({value})")
+    return rf"""replace(replace({unwrapped}, '{_QUOTE}', '"'), '{_BACKSLASH}', '\\')"""
 
 
 def _parse_whole(text: str) -> str:
@@ -63,8 +63,8 @@ def _parse_whole(text: str) -> str:
     return let("wrapped", wrapped, f"IF({intact}, variant_get(wrapped, '$[0]'), NULL)")
 
 
-def _stand_in(text: str) -> str:
-    return f"""'["{_MARK}' || hex({text}) || '{_MARK}"]'"""
+def _unwrapped(text: str) -> str:
+    return f"replace(replace({text}, '{_OPEN}'), '{_CLOSE}')"
 
 
 def _with_stand_ins(text: str, keep_overflows: bool) -> str:
@@ -74,20 +74,22 @@ def _with_stand_ins(text: str, keep_overflows: bool) -> str:
     begun, which Spark parses by itself when it closes. The innermost layer is the first.
     """
     nearest = "replace(string(try_cast(token AS DOUBLE)), 'Infinity', '1e999')"
-    overflow = _stand_in(nearest) if keep_overflows else nearest
+    overflow = f"'{_OPEN}' || {nearest} || '{_CLOSE}'" if keep_overflows else nearest
     shortened = rf"""CASE WHEN NOT token RLIKE r'\A-?\d' THEN token
-        WHEN endswith({nearest}, '1e999') THEN {overflow}
+        WHEN abs(try_cast(token AS DOUBLE)) = double('inf') THEN {overflow}
         WHEN length(token) >= 200 THEN {nearest} ELSE token END"""
-    at_layer = f"greatest(read.depth, read.depth + step) % {_LAYER_DEPTH} = 0"
-    closed = _stand_in(json_text("try_parse_json(read.layers[0] || token)"))
-    outer = "slice(read.layers, {}, size(read.layers))".format
-    layers = f"""CASE WHEN step > 0 AND {at_layer} THEN concat(array(token), read.layers)
-        WHEN step < 0 AND {at_layer} THEN concat(array(get(read.layers, 1) || {closed}), {outer(3)})
-        ELSE concat(array(read.layers[0] || {shortened}), {outer(2)}) END"""
-    step = "int(token IN ('[', '{')) - int(token IN (']', '}'))"
+    layer = _unwrapped("to_json(try_parse_json(read.layers[0] || token))")
+    escaped = rf"""replace(replace({layer}, '\\', '{_BACKSLASH}'), '"', '{_QUOTE}')"""
+    closed = f"get(read.layers, 1) || '{_OPEN}' || {escaped} || '{_CLOSE}'"
+    opens, closes = "token IN ('[', '{')", "token IN (']', '}')"
+    layers = f"""CASE
+        WHEN {opens} AND (read.depth + 1) % {_LAYER_DEPTH} = 0 THEN array(token) || read.layers
+        WHEN {closes} AND read.depth % {_LAYER_DEPTH} = 0
+            THEN array({closed}) || slice(read.layers, 3, size(read.layers))
+        ELSE array(read.layers[0] || {shortened}) || slice(read.layers, 2, size(read.layers)) END"""
     return f"""aggregate(regexp_extract_all({text}, r'{_TOKEN}', 0),
-        (0 AS depth, array(nullif('', '-')) AS layers),
-        (read, token) -> {let("step", step, f"(read.depth + step AS depth, {layers} AS layers)")},
+        (0 AS depth, array('') AS layers),
+        (read, token) -> (read.depth + int({opens}) - int({closes}) AS depth, {layers} AS layers),
         read -> IF(read.depth = 0, read.layers[0], NULL))"""
 
 
@@ -118,7 +120,8 @@ def member_texts(text: str, usual: Mapping[str, str]) -> Column:
     All other text takes the full parser.
 
     Element 0 is ``BY_PATTERN`` or ``BY_PARSER``, and the keys follow with ``''`` for a missing one.
-    The array is empty for JSON that is no object, and null for text that is not JSON.
+    The array is empty for JSON that is no object, and null for text that is not JSON. Arrays and
+    objects may hold stand-ins.
     """
     pairs = "".join(
         rf'(?:"{re.escape(key)}":({value})(?:,(?=")|(?=\}})))?+' for key, value in usual.items()
@@ -127,8 +130,11 @@ def member_texts(text: str, usual: Mapping[str, str]) -> Column:
     groups = r"\t".join(f"${number}" for number in range(1, len(usual) + 2))
     by_pattern = rf"split(regexp_replace(json, r'{pattern}', '{groups}'), '\t')"
 
+    # A member is itself a stand-in only if it is a number.
+    number = rf"\A\Q{_OPEN}\E(.*)\Q{_CLOSE}\E\z"
+    value_text = f"coalesce(regexp_replace(to_json(found[key]), r'{number}', '$1'), '')"
     keys = ", ".join(f"'{key}'" for key in usual)
-    texts = f"transform(array({keys}), key -> coalesce({json_text('found[key]')}, ''))"
+    texts = f"transform(array({keys}), key -> {value_text})"
     marked = f"IF(found IS NULL, array(), concat(array('{BY_PARSER}'), {texts}))"
     of_root = f"IF(root IS NULL, NULL, {let('found', members('root'), marked)})"
     root = parse_strict("json", keep_overflows=True)

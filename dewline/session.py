@@ -22,6 +22,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every job, and every adaptive re-plan, describes its plan to listeners in this mode.
+    "spark.sql.ui.explainMode": "simple",
     # One ingested batch generates more classes than the default of 100, so each would recompile.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
