@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 
 from dewline.operators.counters import ingest_counters
 from dewline.operators.readings import ingest_messages
-from dewline.operators.registry import (
-    note_sightings,
-    register_new_pairs,
-    resolve_device_keys,
-    upsert_devices,
-)
+from dewline.operators.registry import register_devices, resolve_device_keys, upsert_devices
 from dewline.parallel import side_by_side, spread
 from dewline.schemas import COUNTERS
 from dewline.settings import IngestSettings
@@ -75,16 +70,12 @@ def ingest_batch(
 def _store_readings(
     readings: DataFrame, batch: Batch, warehouse: Warehouse, streamed: bool
 ) -> None:
-    def append() -> None:
-        keyed = resolve_device_keys(readings, warehouse.devices.read(), "inner")
-        warehouse.measurements.append(keyed.withColumnRenamed("message_id", "id"), batch)
-
     if streamed:
-        register_new_pairs(warehouse.devices, readings)
-        side_by_side(warehouse.spark, append, lambda: note_sightings(warehouse, readings, batch))
+        register_devices(warehouse, readings, batch)
     else:
         upsert_devices(warehouse.devices, readings, batch)
-        append()
+    keyed = resolve_device_keys(readings, warehouse.devices.read(), "inner")
+    warehouse.measurements.append(keyed.withColumnRenamed("message_id", "id"), batch)
 
 
 def total_counters(counters: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from dewline.sources.table import Batch, Table
 from dewline.sources.warehouse import Warehouse
 
 _PAIR = ["_tag", "_gateway"]
+_LAST_MESSAGE = "struct(received_at, message_id, device_name, gateway_name)"
 
 # Even one clash of two 63-bit hashes is rare. If new seeds do not help, stored ids repeat.
 _SEEDS = range(4)
@@ -25,7 +26,7 @@ def _seen_pairs(readings: DataFrame) -> DataFrame:
         _with_pair(readings)
         .groupBy(*_PAIR)
         .agg(
-            F.expr("max(struct(received_at, message_id, device_name, gateway_name)) AS newest"),
+            F.expr(f"max({_LAST_MESSAGE}) AS newest"),
             F.expr("min(received_at) AS earliest"),
         )
     )
@@ -57,7 +58,7 @@ def _store_merged(
             ids = ids.union(others.select("id").join(ids, "id", "left_semi"))
             (most_uses,) = ids.groupBy("id").count().agg(F.max("count")).first()
             if most_uses == 1:
-                store(merged.hint("rebalance"))
+                store(merged)
             if most_uses in (None, 1):
                 return
     raise ValueError("the registry's device ids are not unique")
@@ -81,23 +82,23 @@ def upsert_devices(registry: Table, readings: DataFrame, batch: Batch | None = N
         _store_merged(store, registry.read(parts), _seen_pairs(readings), registry.read([]))
 
 
-def register_new_pairs(registry: Table, readings: DataFrame) -> None:
-    """Append the pairs of storable readings that the registry lacks, and rewrite nothing."""
-    devices, seen = registry.read(), _seen_pairs(readings)
+def register_devices(warehouse: Warehouse, readings: DataFrame, batch: Batch) -> None:
+    """Take note of a batch's storable readings, writing one row per pair that it holds.
+
+    New pairs join the registry at once. The names and ``last_seen`` of known ones wait among the
+    sightings for ``fold_sightings``; ``merge_devices`` on the two tables shows them sooner.
+    """
+    registry, sightings = warehouse.devices, warehouse.sightings
+    if sightings.has_applied(batch):
+        return
+    flat = "_tag AS device_id", "_gateway AS gateway_id", "newest.*", "earliest"
+    change = sightings.stage(_seen_pairs(readings).selectExpr(*flat))
+    devices, staged = registry.read(), _with_pair(sightings.staged(change))
+    seen = staged.selectExpr(*_PAIR, f"{_LAST_MESSAGE} AS newest", "earliest")
     # A semi join streams the registry past a small batch; an anti join would shuffle it.
     new = seen.join(_with_pair(devices).join(seen, _PAIR, "left_semi"), _PAIR, "left_anti")
     _store_merged(registry.append, registry.read([]), new, devices)
-
-
-def note_sightings(warehouse: Warehouse, readings: DataFrame, batch: Batch) -> None:
-    """Keep the last reading of each registered pair in a batch, for ``fold_sightings``.
-
-    Until then, ``merge_devices`` on registry and sightings shows the new names and ``last_seen``.
-    """
-    last = _seen_pairs(readings).selectExpr(
-        "_tag AS device_id", "_gateway AS gateway_id", "newest.*"
-    )
-    warehouse.sightings.append(last, batch)
+    sightings.commit(change, batch=batch)
 
 
 def fold_sightings(warehouse: Warehouse) -> None:

@@ -26,7 +26,7 @@ def stream_ingest(
     """The measurements that continuous ingestion of the log stores."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, output).import_tables(devices=data.devices)
-    replay(data.messages, ingest.stream_ingest, warehouse, names=data.names, settings=settings)
+    replay(data.log, ingest.stream_ingest, warehouse, names=data.names, settings=settings)
     tidy_up(warehouse)
     return stored_measurements(warehouse)
 

@@ -24,8 +24,8 @@ LABELS = {
 
 DEVICES = {"id": "bigint", **LABELS, "first_seen": "timestamp", "last_seen": "timestamp"}
 
-# A pair's last message in a batch, until maintenance folds it into the registry.
-SIGHTINGS = {**LABELS, "received_at": "timestamp", "message_id": "bigint"}
+# A pair's last message and earliest arrival in a batch, until they are folded into the registry.
+SIGHTINGS = {**LABELS, "received_at": "timestamp", "message_id": "bigint", "earliest": "timestamp"}
 
 # What became of the messages of one batch, or of several added up.
 COUNTERS = dict.fromkeys(("processed", "invalid", "uncounted", "messages", "quarantined"), "bigint")

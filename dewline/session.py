@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a flooding device's share of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merge the small partitions of cached rows too, or each would become a file.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Pre-aggregate session windows before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -10,7 +10,7 @@ from dewline.operators.readings import project_readings
 from dewline.operators.registry import (
     fold_sightings,
     merge_devices,
-    register_new_pairs,
+    register_devices,
     upsert_devices,
 )
 from dewline.plans import ingestion, streams
@@ -94,12 +94,15 @@ def test_a_known_pair_keeps_its_identity_and_takes_the_last_names():
     assert records(merge_devices(merged, readings), "id") == records(merged, "id")
 
 
-@pytest.mark.parametrize("register", [upsert_devices, register_new_pairs])
-def test_a_new_pair_whose_id_is_taken_gets_another(warehouse, register):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_new_pair_whose_id_is_taken_gets_another(warehouse, streamed):
     readings = project_readings(log({"ts": 1}))
     (wanted,) = values(merge_devices(devices(), readings), "id")
     warehouse.import_tables(devices=frame(schemas.DEVICES, [device(wanted, "00", "00")]))
-    register(warehouse.devices, readings)
+    if streamed:
+        register_devices(warehouse, readings, BATCH)
+    else:
+        upsert_devices(warehouse.devices, readings)
     old, new = values(warehouse.devices.read(), "id", by="device_id")
     assert old == wanted and new != wanted
 
