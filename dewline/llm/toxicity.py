@@ -88,7 +88,8 @@ def fit_toxicity(
     sample = labelled_sample(docs, labels, label, sample_size)
     terms = candidate_terms(sample, max_terms, max_mentions)
     marks, style, mentions = _describe(sample, terms)
-    numbers = np.arange(len(marks))
+    # Rows are dealt into folds class by class, so that every fold gets its share of toxic ones.
+    numbers = np.argsort(np.argsort(marks, kind="stable"))
 
     learned = np.zeros((len(marks), len(LEXICON_FEATURES)))
     for fold in range(_LEXICON_FOLDS):
