@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.llm import decontamination, language, secret_scan, simhash, tokenization
+from dewline.llm.batches import configure_for_texts
 from dewline.llm.queries import default_piece_model, read_table
 from dewline.parallel import spread
-from dewline.session import configure
 from dewline.sources.scratch import materialize
 
 
@@ -19,14 +19,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document whose ``lang`` is null teaches nothing, but is judged like any other.
     """
-    configure(spark)
+    configure_for_texts(spark)
     rows = docs.select("text", F.struct("*").alias("document"))
     return language.fit_languages(docs).identify(rows).where("NOT rejected").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each SimHash group, and a repeated row once."""
-    configure(spark)
+    configure_for_texts(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -37,13 +37,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a placeholder and count ``n_chars`` anew. A null text stays null."""
-    configure(spark)
+    configure_for_texts(spark)
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, token_ids)`` by SentencePiece. A null or empty text has no ids."""
-    configure(spark)
+    configure_for_texts(spark)
     encoded = tokenization.encode(docs, default_piece_model())
     return encoded.select("doc_id", "n_tokens", "token_ids")
 

@@ -7,14 +7,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from dewline.operators.relational import with_computed_once
+from dewline.session import configure
 
 CHUNK_SIZE = 2 << 20
+BATCH_BYTES = 7 << 20
+
+
+def configure_for_texts(spark: SparkSession) -> SparkSession:
+    """``configure``, and hand Python workers their rows in batches of few bytes, however long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return configure(spark)
 
 
 def whole_text(column: str = "text") -> Column:
@@ -49,6 +57,7 @@ def annotate(
             as_rows(compute(*(column[rows] for column in columns)))
             for rows in chunks(columns[0], chunk_size)
         ]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts or [as_rows([])])
 
     holder = f"computed_{uuid.uuid4().hex}"

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.llm import secret_scan, tokenization
+from dewline.llm.batches import configure_for_texts
 from dewline.llm.decontamination import find_contamination
 from dewline.llm.fingerprints import with_fingerprints
 from dewline.llm.language import fit_languages
@@ -21,13 +22,12 @@ from dewline.llm.toxicity import fit_toxicity
 from dewline.llm.unigram import fit_unigrams
 from dewline.operators.relational import lookup
 from dewline.parallel import side_by_side, spread
-from dewline.session import configure
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return configure_for_texts(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
