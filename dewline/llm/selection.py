@@ -45,11 +45,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     return materialize(
         docs.select("doc_id", whole_text().alias("text"))
         .join(chosen, "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.min("text").alias("text"))
-        .repartition(tasks, "text")
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+        .repartition(tasks, "doc_id")
+        .groupBy("doc_id")
+        .agg(F.min("text").alias("text"), F.max("label").alias("label"))
     )
 
 
