@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.llm.selection import without_ids
+from dewline.llm.selection import select_by_key, text_key
 from dewline.operators.relational import lookup
 from dewline.sources.scratch import materialize
 
@@ -27,15 +27,16 @@ def find_contamination(
     shingle_words: int = 5,
     min_containment: float = 1.0,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_words``, ``n_hit``, the hit ``spans`` and their ``item_ids``.
+    """Per row: ``doc_id``, ``text_key``, ``n_words``, ``n_hit``, hit ``spans`` and ``item_ids``.
 
     ``benchmark`` has ``item_id`` and ``text``; an item shorter than a window is one window. A
     window occurs where a stretch of as many document words has ``min_containment`` of its shingles
     in place; at 1, word for word. Spans are merged ranges of word positions, end exclusive.
 
     A null text has no words, and an item without words matches nothing. An item with a null id hits
-    words but is not listed. Repeated items count once; rows that share a ``doc_id`` share their
-    hits. The corpus is read once, and only the surroundings of benchmark shingles are shuffled.
+    words but is not listed. Repeated items count once. Texts that share a ``doc_id``, or have none,
+    are judged each by itself. The corpus is read once, and only the surroundings of benchmark
+    shingles are shuffled.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
@@ -54,6 +55,7 @@ def find_contamination(
     hits = _spans(occurrences).join(items, "doc")
     return lookup(scanned.where("opens_text"), hits, "doc").selectExpr(
         "doc.doc_id",
+        "doc AS text_key",
         "bigint(n_words) AS n_words",
         "coalesce(n_hit, 0) AS n_hit",
         "coalesce(spans, array()) AS spans",
@@ -63,7 +65,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents in which ``find_contamination`` hits no word, with all their columns."""
-    return without_ids(docs, find_contamination(docs, benchmark, **options).where("n_hit > 0"))
+    contaminated = find_contamination(docs, benchmark, **options).where("n_hit > 0")
+    return select_by_key(docs, contaminated, listed=False)
 
 
 def _words() -> Column:
@@ -116,8 +119,7 @@ def _scan(docs: DataFrame, shingles: DataFrame, window_words: int) -> DataFrame:
     margin = window_words - widths[-1]
     context = f"slice(words, context_start + 1, {margin + window_words})"
     return (
-        # In a struct, a null id joins like any other.
-        docs.select(F.struct("doc_id").alias("doc"), _words())
+        docs.select(text_key().alias("doc"), _words())
         .selectExpr("*", "posexplode_outer(words) AS (at, word)")
         .selectExpr("*", f"posexplode(array({', '.join(map(hashed, widths))})) AS (nth, shingle)")
         .join(
@@ -159,10 +161,12 @@ def _verified(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _spans(occurrences: DataFrame) -> DataFrame:
+    """Repeats are merged first, so a window holds the hits of one text however often it comes."""
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         occurrences.select("doc", "start", "end")
+        .distinct()
         .withColumn("opens_span", F.col("start") > reached)
         .withColumn("span", F.count_if("opens_span").over(in_order))
         .groupBy("doc", "span")

@@ -1,4 +1,4 @@
-"""Choosing documents: bounded samples to fit on, and removal by id."""
+"""Choosing documents: bounded samples to fit on, and removal by key."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,13 +53,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     )
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among ``ids``; a null id matches a null id.
+def text_key() -> Column:
+    """The id with a hash of the text, which tells apart the texts that share an id or have none.
 
-    Up to ``MAX_BROADCAST_IDS`` ids are broadcast, so that no text moves. More are joined by
+    As a struct it joins and groups by equality even where the id is null.
+    """
+    return F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("text_key")
+
+
+def select_by_key(docs: DataFrame, keys: DataFrame, listed: bool) -> DataFrame:
+    """The documents whose ``text_key`` is ``listed`` among ``keys``, or those whose key is not.
+
+    Up to ``MAX_BROADCAST_IDS`` keys are broadcast, so that no text moves. More are joined by
     shuffle.
     """
-    unwanted, count = materialize_counted(ids.select("doc_id").distinct())
+    known, count = materialize_counted(keys.select("text_key.*").distinct())
+    if not count:
+        return docs.limit(0) if listed else docs
     if count <= MAX_BROADCAST_IDS:
-        unwanted = F.broadcast(unwanted)
-    return docs.join(unwanted, docs["doc_id"].eqNullSafe(unwanted["doc_id"]), "left_anti")
+        known = F.broadcast(known)
+    same = docs["doc_id"].eqNullSafe(known["doc_id"]) & (F.xxhash64(docs["text"]) == known["hash"])
+    return docs.join(known, same, "left_semi" if listed else "left_anti")

@@ -5,13 +5,13 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from dewline.llm.batches import annotate, whole_text
+from dewline.llm.batches import annotate
 from dewline.llm.hamming_join import close_pairs
-from dewline.llm.selection import without_ids
+from dewline.llm.selection import select_by_key, text_key
 from dewline.operators.components import connected_components
 from dewline.operators.relational import lookup
 from dewline.sources.scratch import materialize
@@ -51,43 +51,50 @@ def group_near_duplicates(
     fingerprint 0 and link like any other. No text is shuffled, and any number of copies enter the
     search as one fingerprint. Repeated rows repeat, and other columns are ignored.
     """
+    return _grouped(docs, shingle_words, max_distance).selectExpr(
+        "text_key.doc_id", "fingerprint", "first.doc_id AS component_id"
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
+    """Keep exactly one row of each group, with all its columns: that with the least id.
+
+    A row without an id stays only if no row of its group has one. Between texts of one group that
+    share an id, their hashes decide. Texts of different groups never displace each other.
+    """
+    surplus = materialize(
+        _grouped(docs, shingle_words, max_distance)
+        .groupBy("text_key", F.expr("text_key <=> first AS stays"))
+        .count()
+        .where("NOT stays OR count > 1")
+    )
+    single = select_by_key(docs, surplus, listed=False)
+    repeated = select_by_key(docs, surplus.where("stays"), listed=True)
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Per row: its ``text_key`` and ``fingerprint``, and the ``first`` key of its group."""
 
     def fingerprints(texts: pa.Array) -> list[tuple]:
         return [(simhash(text, shingle_words),) for text in texts.cast(pa.binary()).to_pylist()]
 
     prints = materialize(
-        annotate(docs, "fingerprint long", fingerprints).select("doc_id", "fingerprint")
+        annotate(docs, "fingerprint long", fingerprints).select(text_key(), "fingerprint")
     )
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    distinct = materialize(prints.groupBy("fingerprint").agg(_first("text_key").alias("own")))
     components = connected_components(close_pairs(distinct, max_distance, spanning=True))
     linked = materialize(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
-    least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
-    renamed = lookup(linked, least, "component").select("fingerprint", "least_id")
+    least = linked.groupBy("component").agg(_first("own").alias("least"))
+    renamed = lookup(linked, least, "component").select("fingerprint", "least")
     groups = distinct.join(renamed, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least_id", "first_id").alias("component_id")
+        "fingerprint", F.coalesce("least", "own").alias("first")
     )
-    return lookup(prints, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return lookup(prints, groups, "fingerprint")
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
-) -> DataFrame:
-    """Keep the document with the least id of each group, with all its columns.
-
-    Rows that share an id, or have none, count as one document, of which the least text stays.
-    """
-    ids = materialize(
-        group_near_duplicates(docs, shingle_words, max_distance)
-        .groupBy("doc_id")
-        .agg(F.expr("bool_or(doc_id <=> component_id) AS stays"), F.expr("count(*) AS n_rows"))
-        .where("NOT stays OR n_rows > 1")
-    )
-    single, repeated = without_ids(docs, ids), ids.where("stays")
-    if repeated.isEmpty():
-        return single
-    firsts = (
-        docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi")
-        .groupBy("doc_id")
-        .agg(F.min_by(F.struct("*"), whole_text()).alias("first"))
-    )
-    return single.union(firsts.select("first.*"))
+def _first(key: str) -> Column:
+    """The least text key, where those without an id come last."""
+    return F.expr(f"min_by({key}, struct({key}.doc_id IS NULL, {key}))")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.llm.batches import annotate, chunks, whole_text
+from dewline.llm.selection import text_key
 from dewline.operators.relational import lookup
 from dewline.sources.scratch import materialize
 
@@ -73,8 +74,7 @@ def sum_scores(
         return {"n_units": sizes, "score": sums, "rare": lists}
 
     unit_type = frequent.schema["unit"].dataType.simpleString()
-    key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
-    keyed = docs.select("text", key.alias("text_key"))
+    keyed = docs.select("text", text_key())
     settled = materialize(
         annotate(keyed, f"n_units long, score double, rare array<{unit_type}>", settle).drop("text")
     )

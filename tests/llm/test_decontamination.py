@@ -100,3 +100,13 @@ def test_a_stock_phrase_is_never_joined(monkeypatch):
 def test_an_empty_benchmark_hits_nothing():
     found = find_contamination(documents("some words", None), frame(BENCHMARK, []))
     assert values(found, "n_words", "n_hit", "item_ids", by="doc_id") == [(2, 0, []), (0, 0, [])]
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_under_one_id_are_judged_each_by_itself(doc_id):
+    item, clean = prose(1, 12, "br"), prose(2, 30)
+    docs = frame(DOCUMENTS, [(doc_id, text) for text in (item, item, clean, f"{clean} {item}")])
+    benchmark = frame(BENCHMARK, [(0, item)])
+    found = values(find_contamination(docs, benchmark), "n_words", "n_hit")
+    assert found == [(12, 12), (12, 12), (30, 0), (42, 12)]
+    assert values(drop_contaminated(docs, benchmark), "text") == [clean]

@@ -75,4 +75,6 @@ def test_too_many_ids_to_broadcast_are_removed_by_a_shuffle(monkeypatch, set_con
     monkeypatch.setattr(selection, "MAX_BROADCAST_IDS", 1)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     docs = documents("a", "b", "c")
-    assert values(selection.without_ids(docs, docs.where("text != 'b'")), "text") == ["b"]
+    keys = docs.where("text != 'b'").select(selection.text_key())
+    assert values(selection.select_by_key(docs, keys, listed=False), "text") == ["b"]
+    assert values(selection.select_by_key(docs, keys, listed=True), "text") == ["a", "c"]
