@@ -95,14 +95,15 @@ def _with_stand_ins(text: str, keep_overflows: bool) -> str:
 
 def json_type(value: str) -> str:
     """A variant's JSON type: object, array, string, number, boolean or the word null."""
+    overflows = ", ".join(f"'{_OPEN}{sign}1e999{_CLOSE}'" for sign in ("", "-"))
     return let(
         "sql_type",
         f"schema_of_variant({value})",
-        """CASE WHEN sql_type = 'STRING' THEN 'string'
+        f"""CASE WHEN sql_type = 'STRING' THEN 'string'
                 WHEN sql_type = 'BOOLEAN' THEN 'boolean'
                 WHEN sql_type = 'VOID' THEN 'null'
                 WHEN sql_type LIKE 'OBJECT%' THEN 'object'
-                WHEN sql_type LIKE 'ARRAY%' THEN 'array'
+                WHEN sql_type LIKE 'ARRAY%' AND to_json({value}) NOT IN ({overflows}) THEN 'array'
                 WHEN sql_type IS NOT NULL THEN 'number' END""",
     )
 

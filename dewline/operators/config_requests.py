@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.macs import normalized_mac, slug
-from dewline.functions.strict_json import json_text, members, parse_strict
+from dewline.functions.strict_json import json_text
 from dewline.functions.times import EPOCH, micros, utc
 from dewline.operators.configs import FALLBACK_NAME, check_documents, valid_documents
 from dewline.operators.names import normalize_macs
@@ -87,13 +87,13 @@ def render_gateway_configs(
     The body is the document without defaults. If it names no gateway, the asking gateway's MAC is
     filled in. Each document is parsed and serialised once, however many requests it answers.
     """
-    as_written = members(parse_strict("raw", keep_overflows=True))
-    others = json_text(f"map_filter({as_written}, (member, _) -> member != 'gw_mac')")
+    own_mac = "document['gw_mac']"
+    others = json_text("map_filter(document, (member, _) -> member != 'gw_mac')")
     replies = check_documents(configs, rules).selectExpr(
         "name AS config_name",
         "status",
-        "string(document['gw_mac']) AS own_mac",
-        "to_json(document['gw_mac']) AS own_mac_json",
+        f"string({own_mac}) AS own_mac",
+        f"{json_text(own_mac)} AS own_mac_json",
         f"substring({others}, 2) AS other_members",
     )
     stamp = "mac IS NOT NULL AND coalesce(own_mac, '') = ''"

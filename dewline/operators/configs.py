@@ -25,7 +25,8 @@ _IS_EMPTY = """root_type IN ('unparsable', 'null')
     OR to_json(root) IN ('false', '""', '0', '0.0', '-0.0')"""
 
 _MISMATCH = """CASE
-    WHEN actual = 'number' AND rule.json_type = 'integer' THEN IF(double(own) % 1 = 0, NULL, 'type')
+    WHEN actual = 'number' AND rule.json_type = 'integer'
+        THEN IF(try_cast(own AS DOUBLE) % 1 = 0, NULL, 'type')
     WHEN actual != rule.json_type THEN 'type'
     WHEN actual = 'string' AND NOT exists(rule.allowed, word -> word <=> string(own)) THEN 'enum'
     END"""
@@ -46,7 +47,7 @@ def _as_text(value: str, kind: str) -> str:
         format_string('%.0f', try_cast({value} AS DOUBLE)))"""
     return f"""CASE WHEN {value} IS NULL OR {kind} = 'object' THEN NULL
         WHEN {kind} = 'integer' THEN {digits}
-        WHEN {kind} = 'array' THEN {json_text(value)} ELSE string({value}) END"""
+        WHEN {kind} IN ('array', 'number') THEN {json_text(value)} ELSE string({value}) END"""
 
 
 def _rule_list(rules: DataFrame) -> str:
@@ -67,7 +68,7 @@ def _rule_list(rules: DataFrame) -> str:
 
 def parse_documents(configs: DataFrame) -> DataFrame:
     """Add ``root`` (a variant), ``root_type``, and ``document``, the members of an object root."""
-    parsed = with_computed_once(configs, "root", F.expr(parse_strict("raw")))
+    parsed = with_computed_once(configs, "root", F.expr(parse_strict("raw", keep_overflows=True)))
     return with_computed_once(parsed, "document", F.expr(members("root"))).selectExpr(
         "*",
         f"IF(document IS NULL, coalesce({json_type('root')}, 'unparsable'), 'object') AS root_type",

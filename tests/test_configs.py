@@ -105,6 +105,20 @@ def test_defaults_fill_only_what_is_missing_under_present_parents():
     ]
 
 
+def test_a_number_too_large_for_a_double_stays_a_number():
+    documents, rules = with_rules(
+        {
+            "inside": '{"scan_filter_list":[1e999, "Infinity", [-2E+400]]}',
+            "instead": '{"scan_filter_list":-1e999}',
+            "root": "1e999",
+        }
+    )
+    own = configs.apply_config_defaults(documents, rules).where("NOT is_default")
+    assert values(own, "name", "value") == [("inside", '[1e999,"Infinity",[-1e999]]')]
+    types = values(configs.parse_documents(documents), "root_type", by="name")
+    assert types == ["object", "object", "number"]
+
+
 def test_drift_needs_a_valid_baseline():
     documents = {"gw_cfg": '{"gw_mac":"x"}', "other": '{"port":1883.0,"transport":"SSL"}'}
     drift = configs.config_drift(*with_rules(documents))
