@@ -40,14 +40,23 @@ def default_piece_model() -> str:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets as ``kind:start:end`` spans, with counts and a digest of those of a known shape."""
+    """Secrets as ``kind:start:end`` spans, with counts and a digest of those of a known shape.
+
+    A span is the whole match, so that of an assignment begins with the name.
+    """
     found = secret_scan.find_secrets(read_documents(spark, data_dir))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        words = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        placed = F.transform(
+            spans, lambda span, n: F.struct(span.match_start.alias("at"), n, span.alias("span"))
+        )
+        words = F.transform(
+            F.sort_array(placed)["span"],
+            lambda span: F.concat_ws(":", span.kind, span.match_start, span.end),
+        )
         return F.array_join(words, ",")
 
     return found.select(

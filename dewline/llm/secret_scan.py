@@ -35,7 +35,8 @@ PASS_MARKS = (0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.25)
 
 _TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 _TOKEN_PART = re.compile(r"[A-Za-z0-9]{20,}")
-_SPANS = "array<struct<kind: string, start: long, end: long, encoding: string, p_value: double>>"
+_SPANS = """array<struct<
+    kind: string, start: long, end: long, match_start: long, encoding: string, p_value: double>>"""
 
 Stratum = tuple[str, int]
 
@@ -44,6 +45,7 @@ class Span(NamedTuple):
     kind: str
     start: int
     end: int
+    match_start: int
     encoding: str | None = None
     p_value: float | None = None
 
@@ -60,6 +62,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     of different kinds may overlap; they are ordered by start and then by kind as named here. A null
     or empty text has none, repeated rows repeat, and a column named ``secrets`` is replaced. The
     corpus is read twice and not shuffled.
+
+    ``start`` is where the secret itself begins and ``match_start`` where its whole match does. They
+    differ only for an assignment, whose match begins with the name that is assigned to.
     """
     marks = fit_pass_marks(docs, false_discovery_rate)
     return annotate(
@@ -137,7 +142,7 @@ def _scan(texts: pa.Array, marks: Mapping[Stratum, float]) -> list[list[Span]]:
     for kind, (pattern, least) in SHAPES.items():
         for row, match in _matches(texts, pattern):
             if len(match[match.lastindex]) >= least:
-                spans[row].append(Span(kind, *match.span(match.lastindex)))
+                spans[row].append(Span(kind, *match.span(match.lastindex), match.start()))
     for row, span, _ in _random_tokens(texts):
         if span.p_value >= marks.get(span.stratum, PASS_MARKS[0]):
             spans[row].append(span)
@@ -167,7 +172,8 @@ def _tested(match: re.Match) -> Span | None:
     if is_word or token.isdigit() or not (encoding := infer_encoding(token)):
         return None
     p_value = randomness(token, encoding)
-    return Span(RANDOM, *match.span(), encoding, p_value) if p_value >= PASS_MARKS[0] else None
+    span = Span(RANDOM, *match.span(), match.start(), encoding, p_value)
+    return span if p_value >= PASS_MARKS[0] else None
 
 
 def _cover(text: str, spans: list[Span], placeholder: str) -> str:

@@ -38,9 +38,7 @@ def test_known_shapes_match_a_plain_search(spark, medium_data):
     for doc, row in zip(table_rows(medium_data, "documents"), report, strict=True):
         text = doc["text"]
         found = {
-            "assign": [
-                m.span(2) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12
-            ],
+            "assign": [m.span() for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12],
             "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18],
             "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
         }
@@ -54,6 +52,16 @@ def test_known_shapes_match_a_plain_search(spark, medium_data):
         assert listed or not row["spans"]
 
 
+def test_the_report_lists_whole_matches_in_order_of_their_start(spark, tmp_path):
+    texts = ["😀 API_KEY': 'aaaaaaaaaaaaaaaa'", f"{'0' * 16}apikey=zzzzzzzzzzzz", None]
+    documents(*texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.secret_report(spark, str(tmp_path))
+    assert values(report, "spans", "base_sha256", by="doc_id") == [
+        (spans, sha256(spans.encode()).hexdigest())
+        for spans in ("assign:2:29,hex:13:29", "hex:0:17,assign:16:35", "")
+    ]
+
+
 def test_spans_count_code_points_and_short_matches_are_dropped():
     assert spans_of(
         "😀 API_KEY': 'aaaaaaaaaaaaaaaa'",
