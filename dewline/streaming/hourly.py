@@ -1,19 +1,22 @@
 """Hourly statistics from the stream of measurements."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dewline.functions.times import HOUR, elapsed, micros, session_gap
-from dewline.operators.rollup import DEVICE_HOUR, hourly_statistics, rollup_inputs
-from dewline.schemas import HOURLY
+from dewline.functions.times import EPOCH, HOUR, current_hour, micros, ts_hour
+from dewline.operators.rollup import closed_rows, hourly_rollup
+from dewline.schemas import HOURLY, MEASUREMENTS
 from dewline.settings import Trigger
-from dewline.sources.scratch import cached
+from dewline.sources.files import Folder
 from dewline.sources.table import Batch, Table, no_rows
 from dewline.sources.warehouse import Warehouse
-from dewline.streaming.runner import start_stream
+from dewline.streaming.runner import report_discarded, start_stream
+
+_NOT_ROLLED_UP = "id", "tx_power", "measurement_sequence_number", "data_format"
+_WAITING = {name: kind for name, kind in MEASUREMENTS.items() if name not in _NOT_ROLLED_UP}
 
 
 def final_hours_table(warehouse: Warehouse) -> Table:
@@ -21,21 +24,21 @@ def final_hours_table(warehouse: Warehouse) -> Table:
     return warehouse.table("final_hours", HOURLY, "ts_hour", ("device_fk", "ts_hour"))
 
 
-def final_hours(measurements: DataFrame, lateness: timedelta = 6 * HOUR) -> DataFrame:
-    """A stream of each device-hour's statistics, emitted once ``lateness`` has passed after it.
+def _before_deadline(lateness: timedelta) -> Column:
+    return F.unix_micros("received_at") - F.unix_micros(ts_hour()) < micros(HOUR + lateness)
+
+
+def final_hours(
+    measurements: DataFrame, reached: datetime, lateness: timedelta = 6 * HOUR
+) -> DataFrame:
+    """The statistics of the device-hours that are final once arrivals have ``reached`` this time.
 
-    The watermark follows arrival time, because one gateway with a fast clock would otherwise make
-    all other rows late. To tie an hour's state to that watermark, each row opens a session that
-    lasts from its arrival to its hour's deadline. An hour's sessions all end there and so merge;
-    a row that arrives at or after the deadline opens none.
+    An hour's deadline is ``lateness`` after its end, and only rows that arrived before it count.
+    The result is partitioned in ranges of time.
     """
-    time_left = elapsed("received_at", "ts_hour") + micros(HOUR + lateness)
-    return (
-        rollup_inputs(measurements.withWatermark("received_at", "0 seconds"))
-        .groupBy(*DEVICE_HOUR, F.session_window("received_at", session_gap(time_left)))
-        .agg(*hourly_statistics())
-        .drop("session_window")
-    )
+    rows = closed_rows(measurements.where(_before_deadline(lateness)), reached - lateness)
+    size = rows.count()
+    return hourly_rollup(rows, reached, size) if size else no_rows(rows.sparkSession, HOURLY)
 
 
 def stream_hourly(
@@ -44,16 +47,44 @@ def stream_hourly(
     trigger: Trigger = Trigger(),
     lateness: timedelta = 6 * HOUR,
 ) -> StreamingQuery:
-    """Append each final hour to ``final_hours_table`` exactly once."""
-    table = final_hours_table(warehouse)
-
-    def append(rows: DataFrame, batch: Batch) -> None:
-        # Counting runs the whole batch, which saves its state even if nothing is appended.
-        with cached(rows) as hours:
-            if hours.count():
-                # A stateful stream's session has no adaptive execution to size the files. The
-                # union hands the write to the table's session, which does.
-                table.append(no_rows(table.spark, HOURLY).union(hours), batch)
-
-    hours = final_hours(measurements, lateness)
-    return start_stream(hours, append, warehouse.checkpoint("final_hours"), trigger)
+    """Append each final hour to ``final_hours_table`` exactly once.
+
+    Time follows the arrivals, because one gateway with a fast clock would otherwise make all other
+    rows late. The rows of open hours wait in a table. Spark's own state would hold all of a batch's
+    hours in a fixed number of partitions, however long the backlog.
+    """
+    table, waiting = final_hours_table(warehouse), warehouse.table("open_hours", _WAITING)
+    checkpoint = warehouse.checkpoint("final_hours")
+    progress = Folder(warehouse.spark, checkpoint)
+
+    def first_open_hour(reached: datetime | None) -> datetime | None:
+        return reached and current_hour(reached - lateness)
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        if waiting.has_applied(batch):
+            return
+        saved = progress.read_text(f"reached/{batch.number - 1}") if batch.number else ""
+        before = datetime.fromisoformat(saved) if saved else None
+        in_time = _before_deadline(lateness)
+        is_open = F.col("ts") >= first_open_hour(before) if before else F.lit(True)
+        newest, discarded = rows.agg(
+            F.unix_micros(F.greatest(F.max("received_at"), F.lit(before))),
+            F.count_if(in_time & ~is_open),
+        ).first()
+        reached = None if newest is None else EPOCH + timedelta(microseconds=newest)
+        progress.publish_text(f"reached/{batch.number}", reached.isoformat() if reached else "")
+        report_discarded(batch, discarded)
+
+        counted = rows.where(in_time & is_open).select(*_WAITING)
+        if first_open_hour(reached) == first_open_hour(before):
+            waiting.append(counted, batch)
+            return
+        parts = waiting.parts()
+        counted = waiting.read(parts).union(counted)
+        # The output goes first: until the state moves on, a retry computes the same output.
+        if not table.has_applied(batch):
+            hours = final_hours(counted, reached, lateness)
+            table.commit(table.stage(hours, in_time_ranges=True), batch=batch)
+        waiting.replace(parts, counted.where(F.col("ts") >= first_open_hour(reached)), batch)
+
+    return start_stream(measurements, apply, checkpoint, trigger)

@@ -1,5 +1,6 @@
 """Starting streams whose batches go to warehouse tables, and waiting for them."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable
 
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,9 @@ from dewline.settings import Trigger
 from dewline.sources.files import Folder
 from dewline.sources.table import Batch
 
+# Per query id, the rows that ``await_all`` has yet to report.
+_discarded: Counter[str] = Counter()
+
 
 def start_stream(
     rows: DataFrame,
@@ -52,10 +56,15 @@ def _require_order(rows: DataFrame, number: int, progress: Folder) -> None:
     progress.publish_text(f"arrivals/{number}", str(last))
 
 
+def report_discarded(batch: Batch, rows: int) -> None:
+    """Have ``await_all`` report rows that came too far out of order. The stream goes on."""
+    _discarded[batch.source] += rows
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until every query has ended, and only then raise the first one's failure.
 
-    Rows that a watermark discarded count as a failure too: their file came out of order.
+    Rows that a watermark or a job discarded count as a failure too: their file came out of order.
     """
     failures = []
     for query in queries:
@@ -64,7 +73,8 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
         except StreamingQueryException as failure:
             failures.append(failure)
         states = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        by_watermark = sum(state.numRowsDroppedByWatermark for state in states)
+        if dropped := by_watermark + _discarded.pop(query.id, 0):
             failures.append(ValueError(f"{dropped} rows were too far out of order to be used"))
     if failures:
         raise failures[0]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dewline import schemas
+from dewline.operators import rollup
 from dewline.plans import streams
 from dewline.service import tidy_up
 from dewline.settings import Trigger
@@ -86,6 +87,28 @@ def test_an_hour_is_emitted_once_when_arrivals_reach_its_deadline(feed, warehous
     assert values(table.read(), "ts_hour", "sample_count", "rolled_up_at") == [(at(), 3, almost)]
 
 
+def test_a_backlog_of_hours_is_rolled_up_in_tasks_of_bounded_size(feed, warehouse, monkeypatch):
+    monkeypatch.setattr(rollup, "MAX_TASK_ROWS", 50, raising=False)
+    backlog = ({"device_fk": key} for key in range(600))
+    feed(hourly.stream_hourly, measurements(*backlog, {"ts": at(hours=7)}))
+    table = hourly.final_hours_table(warehouse)
+    per_task = table.read().selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(values(per_task, "count")) <= 60
+    assert values(table.read(), "device_fk", "sample_count") == [(key, 1) for key in range(600)]
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_open_hours_outlive_a_restart(feed, warehouse, fail_once, after):
+    feed(hourly.stream_hourly, measurements({}, {"ts": at(hours=1)}))
+    fail_once("open_hours", after)
+    rows = measurements({"ts": at(hours=1), "received_at": at(hours=7)})
+    crash_and_resume(feed, hourly.stream_hourly, rows)
+    # This row is too late to count, but its arrival ends the second hour.
+    feed(hourly.stream_hourly, measurements({"received_at": at(hours=8)}))
+    found = values(hourly.final_hours_table(warehouse).read(), "ts_hour", "sample_count")
+    assert found == [(at(), 1), (at(hours=1), 2)]
+
+
 def test_a_late_row_does_not_displace_the_current_reading(feed, warehouse):
     feed(latest.stream_latest, measurements({"ts": at(hours=2), "rssi": -1}, {"device_fk": 2}))
     feed(latest.stream_latest, measurements({"id": 9}, {"id": 5, "ts": at(hours=2)}))
