@@ -10,6 +10,8 @@ This system is symmetric, and each of its rows sums to one with no positive entr
 So conjugate gradients solve it, and no offset is further out than the largest residual.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,23 +19,25 @@ from dewline.functions.sql_text import set_fingerprint
 from dewline.functions.times import ts_hour
 from dewline.operators.registry import device_pairs
 from dewline.operators.relational import lookup
-from dewline.sources.scratch import materialize
+from dewline.sources.scratch import materialize, materialize_counted
 
 # The ends of a frame's pressure range, which tags send when they have no reading.
 _PRESSURE_RANGE = (50_000, 115_535)
 
+# About how many links between a tag and a company are packed into one row.
+BLOCK_LINKS = 20_000
+
 
 def pressure_calibration(
     measurements: DataFrame, devices: DataFrame, tolerance_pa: float = 0.05, max_steps: int = 2000
 ) -> DataFrame:
     """Each tag's ``offset_pa``, to within the tolerance, and its number of ``observations``.
 
-    Every step is a join and two sums over the whole cluster, so a site may be of any size. It is an
-    error if ``max_steps`` of them do not reach the tolerance.
+    Every step works on blocks of bounded size over the whole cluster, so a site may be of any size.
+    It is an error if ``max_steps`` of them do not reach the tolerance.
     """
-    return _conjugate_gradients(
-        materialize(_comparisons(measurements, devices)), tolerance_pa, max_steps
-    )
+    links = _with_blocks(*materialize_counted(_comparisons(measurements, devices)))
+    return _conjugate_gradients(links, tolerance_pa, max_steps)
 
 
 def _comparisons(measurements: DataFrame, devices: DataFrame) -> DataFrame:
@@ -61,22 +65,70 @@ def _comparisons(measurements: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def _with_blocks(links: DataFrame, size: int) -> DataFrame:
+    """Add ``block``. A company lies in one, and so does a gateway unless it has too many links."""
+    pieces = links.groupBy("gateway_id").agg(F.expr(f"ceil(count(*) / {BLOCK_LINKS}) AS pieces"))
+    place = "xxhash64(gateway_id, pmod(xxhash64(company), pieces))"
+    return links.join(materialize(pieces), "gateway_id").selectExpr(
+        *links.columns, f"pmod({place}, {size // BLOCK_LINKS + 1}) AS block"
+    )
+
+
+def _packed(links: DataFrame) -> DataFrame:
+    """One row per block, with its links as arrays of small numbers, which are cheap to shuffle.
+
+    A link's ``seat`` is the place of its tag among the block's, in order of ``device_id``.
+    """
+    number = "dense_rank() OVER (PARTITION BY block ORDER BY {}) - 1".format
+    return (
+        links.selectExpr(
+            "block", "hours", f"{number('company')} AS party", f"{number('device_id')} AS seat"
+        )
+        .groupBy("block")
+        .agg(F.expr("sort_array(collect_list(struct(party, seat, hours))) AS links"))
+        .selectExpr("block", "links.party AS company", "links.seat", "links.hours")
+    )
+
+
+def _pulls(blocks: DataFrame, state: DataFrame) -> DataFrame:
+    """Per tag, the sum over its hours of the mean ``direction`` of the tags that were there."""
+
+    @F.arrow_udf("array<double>")
+    def per_seat(*columns: pa.Array) -> pa.Array:
+        sums = []
+        for block in zip(*columns, strict=True):
+            direction, company, seat, hours = (cell.values.to_numpy() for cell in block)
+            means = np.bincount(company, direction[seat]) / np.bincount(company)
+            sums.append(np.bincount(seat, hours * means[company]))
+        return pa.array(sums, pa.list_(pa.float64()))
+
+    pull = per_seat("tags.direction", "company", "seat", "hours").alias("pull")
+    return (
+        state.selectExpr("explode(blocks) AS block", "device_id", "direction")
+        .groupBy("block")
+        .agg(F.expr("sort_array(collect_list(struct(device_id, direction))) AS tags"))
+        .join(blocks, "block")
+        .select("tags.device_id", pull)
+        .selectExpr("inline(arrays_zip(device_id, pull)) AS (device_id, pull)")
+        .groupBy("device_id")
+        .agg(F.expr("sum(pull) AS pull"))
+    )
+
+
 def _conjugate_gradients(links: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
     """The vectors are columns of a table with one row per tag; only five numbers are collected."""
-    state = (
+    blocks = materialize(_packed(links))
+    state = materialize(
         links.groupBy("device_id")
-        .agg(F.expr("1 + sum(hours) AS diagonal"), F.expr("sum(excess) AS residual"))
+        .agg(
+            F.expr("collect_set(block) AS blocks"),
+            F.expr("1 + sum(hours) AS diagonal"),
+            F.expr("sum(excess) AS residual"),
+        )
         .selectExpr("*", "0D AS offset_pa", "residual / diagonal AS direction")
     )
     for _ in range(max_steps):
-        means = (
-            links.join(state, "device_id").groupBy("company").agg(F.expr("avg(direction) AS mean"))
-        )
-        pulls = (
-            lookup(links, means, "company", "inner")
-            .groupBy("device_id")
-            .agg(F.expr("sum(hours * mean) AS pull"))
-        )
+        pulls = _pulls(blocks, state)
         state = materialize(
             state.join(pulls, "device_id").selectExpr("*", "diagonal * direction - pull AS image")
         )
@@ -94,6 +146,7 @@ def _conjugate_gradients(links: DataFrame, tolerance: float, max_steps: int) ->
         residual = f"(residual - {step!r}D * image)"
         state = state.selectExpr(
             "device_id",
+            "blocks",
             "diagonal",
             f"{residual} AS residual",
             f"offset_pa + {step!r}D * direction AS offset_pa",

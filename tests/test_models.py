@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewline import schemas
+from dewline.models import calibration
 from dewline.models.battery import battery_life_forecast
 from dewline.models.calibration import pressure_calibration
 from dewline.models.climates import cluster_climates
@@ -105,6 +106,29 @@ def test_offsets_carry_across_gateways_and_too_few_steps_are_an_error():
         pressure_calibration(rows, devices(*pairs), max_steps=1)
 
 
+def test_a_busy_gateway_is_solved_in_blocks_without_shuffling_its_links(
+    monkeypatch, set_conf, written_plans
+):
+    monkeypatch.setattr(calibration, "BLOCK_LINKS", 4, raising=False)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    pick, tags = random.Random(4), "DBEAC"
+    heard = [
+        (tag, hour, 100_000 + 50 * ord(tag) + pick.randrange(9))
+        for hour in range(30)
+        for tag in pick.sample(tags, 3)
+    ]
+    rows = measurements(
+        *(
+            {"device_fk": tags.index(tag) + 1, "ts": at(hours=hour), "pressure": pressure}
+            for tag, hour, pressure in heard
+        )
+    )
+    found = pressure_calibration(rows, devices(*((tag, "G") for tag in tags)))
+    expected = ridge_offsets([(tag, f"G@{hour}", pressure) for tag, hour, pressure in heard])
+    assert dict(values(found, "device_id", "offset_pa")) == pytest.approx(expected, abs=0.05)
+    assert "hashpartitioning(company" not in written_plans[-1]
+
+
 def test_placement_is_learnt_without_the_held_out_labels(spark, large_data):
     data = Dataset(spark, large_data)
     result = classify_placement(data.measurements, data.devices, data.placements)
