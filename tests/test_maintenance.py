@@ -1,5 +1,6 @@
 """Rolling up, repairing, compacting and expiring."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -92,6 +93,23 @@ def test_compaction_spares_other_devices_and_hours_with_missed_rows(warehouse):
     assert values(raw.read(), "id") == [4]
 
 
+def wide_shuffles(plans: list[str]) -> int:
+    return len(re.findall(r"\) Exchange\nInput .*(?:humidity|sum#)", "".join(plans)))
+
+
+def test_new_days_are_rolled_up_and_stored_with_one_shuffle(warehouse, set_conf, written_plans):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    raw, hourly = warehouse.measurements, warehouse.hourly
+    raw.append(measurements({}, {}, {"ts": at(days=-2)}))
+    written_plans.clear()
+    assert maintenance.append_closed_hours(raw.read(), hourly, NOW) == 2
+    assert wide_shuffles(written_plans) == 1
+
+    raw.append(measurements({}, {"ts": at(hours=1)}, {"ts": at(days=-1)}, {"ts": NOW}))
+    assert maintenance.append_closed_hours(raw.read(), hourly, NOW) == 2
+    assert values(hourly.read(), "sample_count", by="ts_hour") == [1, 1, 2, 1]
+
+
 def test_expiry_is_strict_and_zero_days_means_all_or_nothing(warehouse):
     raw, hourly = warehouse.measurements, warehouse.hourly
     times = [at(days=-9), at(hours=-11.5, milliseconds=-1), at(hours=-11.5), at(), NOW]
