@@ -110,6 +110,20 @@ def test_new_days_are_rolled_up_and_stored_with_one_shuffle(warehouse, set_conf,
     assert values(hourly.read(), "sample_count", by="ts_hour") == [1, 1, 2, 1]
 
 
+def test_compaction_shuffles_only_the_rows_that_it_keeps(warehouse, set_conf, written_plans):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "8k")
+    raw, hourly = warehouse.measurements, warehouse.hourly
+    fleet = ({"device_fk": key, "received_at": at(seconds=key)} for key in range(5000))
+    raw.append(measurements(*fleet))
+    maintenance.append_closed_hours(raw.read(), hourly, NOW)
+    late, keyless = {"id": -3, "received_at": at(hours=9)}, {"id": -2, "device_fk": None}
+    raw.append(measurements(late, keyless, {"id": -1, "ts": NOW}))
+    written_plans.clear()
+    assert maintenance.compact_raw(raw, hourly.read(), NOW) == 5000
+    assert values(raw.read(), "id") == [-3, -2, -1]
+    assert wide_shuffles(written_plans) == 1
+
+
 def test_expiry_is_strict_and_zero_days_means_all_or_nothing(warehouse):
     raw, hourly = warehouse.measurements, warehouse.hourly
     times = [at(days=-9), at(hours=-11.5, milliseconds=-1), at(hours=-11.5), at(), NOW]
