@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dewline.operators.counters import ingest_counters
 from dewline.operators.readings import ingest_messages
 from dewline.operators.registry import register_devices, resolve_device_keys, upsert_devices
-from dewline.parallel import side_by_side, spread
+from dewline.parallel import side_by_side, spread_evenly
 from dewline.schemas import COUNTERS
 from dewline.settings import IngestSettings
 from dewline.sources.names import NameMaps
@@ -45,7 +45,8 @@ def ingest_batch(
     A whole log is merged into the registry at once. A ``streamed`` batch is one of very many, so it
     writes only its own pairs and leaves the merge to maintenance.
     """
-    with cached(ingest_messages(spread(messages, "message_id"), names, settings)) as decided:
+    messages = spread_evenly(messages, "message_id")
+    with cached(ingest_messages(messages, names, settings)) as decided:
         *counts, rejected = ingest_counters(decided, F.expr("count(reason) AS rejected")).first()
         counters = Counters(*counts)
 

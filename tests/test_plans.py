@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline import parallel
 from dewline.functions.times import covering_days
-from dewline.operators import catalog
+from dewline.operators import catalog, ingest
 from dewline.operators.ordered import BLOCK_ROWS_SETTING, Ordering
 from dewline.operators.relational import lookup
 from dewline.plans import dashboards, lifecycle, messages, monitoring, network, sample_week
 from dewline.sources.dataset import Dataset
+from dewline.sources.table import Batch
 from tests.compare import explained
+from tests.rows import at, log, name_maps
 
 # The JVM leaves methods with more bytecode than this to its interpreter.
 JIT_LIMIT = 8000
@@ -125,6 +128,27 @@ def largest_partition(rows: DataFrame) -> int:
     return max(Counter(row[0] for row in placed).values())
 
 
+def test_a_period_cut_from_a_large_log_is_parsed_by_all_cores(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(parallel, "_SMALLEST_SPLIT_BYTES", 1)
+    parse, shares = ingest.ingest_messages, []
+
+    def watched_parse(rows, *arguments):
+        shares.append(largest_partition(rows))
+        return parse(rows, *arguments)
+
+    monkeypatch.setattr(ingest, "ingest_messages", watched_parse)
+    log(*[{"ts": 1}] * 5000).coalesce(1).write.parquet(str(tmp_path / "log"))
+    period = spark.read.parquet(str(tmp_path / "log")).where(F.col("received_at") < at(hours=1))
+    ingest.ingest_batch(period, Batch("log", 0), name_maps(), warehouse)
+    assert warehouse.measurements.read().count() == 3600
+    assert max(shares) <= 2 * 3600 / spark.sparkContext.defaultParallelism
+
+    even = spark.range(100_000)
+    assert parallel.spread_evenly(even, "id") is even
+
+
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.shuffle.partitions", 64)
